@@ -58,7 +58,9 @@ def flush_every(
         ranked = ranked.withColumn("_seg", F.floor((F.col("_pos") - 1) / n).cast("long"))
     in_seg = F.lit(True) if include_trigger else ~F.col("_trig")
     outputs = [fn(F.when(in_seg, value)).alias(name) for name, (fn, value) in aggs.items()]
-    trig = [F.max(F.when(F.col("_trig"), F.col(c))).alias(f"trigger_{c}") for c in order]
+    trig = [
+        F.max(F.when(F.col("_trig"), F.col(c))).alias(f"trigger_{c}") for c in order if c != "pos"
+    ]
     return (
         ranked.groupBy(key, "_seg")
         .agg(*trig, F.max(F.when(F.col("_trig"), F.col("_pos"))).alias("trigger_pos"), *outputs)

@@ -59,7 +59,7 @@ def snapshot_counts(
     rows = stage(rows)
 
     triggers = rows.where("_trig").select(
-        key, "_epoch", F.col("_pos").alias("trigger_pos"),
+        key, "_epoch", F.col("_pos").alias("trigger_pos"), F.col(time).alias("_trigger_time"),
         *[F.col(c).alias(f"trigger_{c}") for c in order],
     )
     counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count", stage=stage)
@@ -80,7 +80,7 @@ def snapshot_counts(
         .where(F.col("_epoch") <= F.col("_stop"))
         .select(key, category, "_last", F.explode(F.sequence("_epoch", "_stop")).alias("_epoch"))
     )
-    live = (F.col(f"trigger_{time}") - F.col("_last.t")) < F.lit(ttl)
+    live = (F.col("_trigger_time") - F.col("_last.t")) < F.lit(ttl)
     return (
         triggers.join(filled, [key, "_epoch"])
         .where(live)
