@@ -1,0 +1,179 @@
+"""A keyed, ordered fold over a stream: the streaming form of a keyed stateful function.
+
+``OrderedFold`` runs inside ``transformWithStateInPandas``. For each key it
+keeps a JSON fold state (counters, open windows, waiting rows) and hands the
+key's new rows, sorted by the order columns, to a small ``step`` function
+that updates the state and returns output rows.
+
+Two arrival disciplines are supported:
+
+* in order (``event_time=None``): rows of a key arrive in order across
+  micro-batches; a row at or before the last folded position is a redelivered
+  copy and is dropped;
+* out of order (``event_time`` set): rows wait in list state until the
+  event-time watermark passes them, so a late row is still folded in its
+  place. An event-time timer at the earliest waiting row flushes the key when
+  the watermark moves on, even if the key gets no new rows.
+
+State survives restarts through the query checkpoint, and the JSON state can
+be read back as a table with the state data source.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StringType, StructField, StructType
+
+Step = Callable[[Any, dict, pd.DataFrame], tuple[dict, pd.DataFrame]]
+
+FOLD_STATE = "fold"
+BUFFER_STATE = "buffer"
+STATE_SCHEMA = StructType([StructField("json", StringType())])
+
+
+class OrderedFold(StatefulProcessor):
+    """Fold each key's rows in order with ``step(key, state, rows) -> (state, output)``.
+
+    ``columns``/``input_schema`` describe the rows the processor receives,
+    ``output_columns`` the frame ``step`` returns. ``order`` columns sort a
+    key's rows; ``dedup`` names the record key that identifies copies.
+    ``event_time`` (epoch milliseconds column) switches on watermark
+    buffering. ``initial(key, row) -> state`` seeds state from an initial
+    state frame.
+    """
+
+    def __init__(
+        self,
+        step: Step,
+        input_schema: StructType,
+        output_columns: Sequence[str],
+        order: Sequence[str],
+        dedup: str | None = None,
+        event_time: str | None = None,
+        initial: Callable[[Any, pd.DataFrame], dict] | None = None,
+        start: dict | None = None,
+        key_column: str | None = None,
+    ):
+        self.step = step
+        self.input_schema = input_schema
+        self.output_columns = list(output_columns)
+        self.order = list(order)
+        self.dedup = dedup
+        self.event_time = event_time
+        self.initial = initial
+        self.start = start or {}
+        self.key_column = key_column
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.fold = handle.getValueState(FOLD_STATE, STATE_SCHEMA)
+        if self.event_time is not None:
+            self.buffer = handle.getListState(BUFFER_STATE, self.input_schema)
+
+    # -- state helpers --------------------------------------------------
+    def _load(self) -> dict:
+        if self.fold.exists():
+            return json.loads(self.fold.get()[0])
+        return json.loads(json.dumps(self.start))
+
+    def _save(self, state: dict) -> None:
+        self.fold.update((json.dumps(state),))
+
+    def _empty(self) -> pd.DataFrame:
+        return pd.DataFrame({c: pd.Series(dtype="object") for c in self.output_columns})
+
+    def _fold(self, key: Any, state: dict, rows: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
+        rows = rows.sort_values(self.order, kind="mergesort")
+        if self.dedup is not None:
+            rows = rows.drop_duplicates(subset=[self.dedup])
+        last = state.get("_last")
+        if last is not None and len(rows):
+            # Rows at or before the last folded position were folded already.
+            keys = list(zip(*[rows[c] for c in self.order]))
+            keep = [tuple(k) > tuple(last) for k in keys]
+            rows = rows[keep]
+        if not len(rows):
+            return state, self._empty()
+        if self.key_column is not None:
+            key = _plain(rows[self.key_column].iloc[0])
+        state, out = self.step(key, state, rows.reset_index(drop=True))
+        # Steps name their columns for themselves; the output schema is positional.
+        out = out.set_axis(self.output_columns, axis=1)
+        tail = rows.iloc[-1]
+        state["_last"] = [_plain(tail[c]) for c in self.order]
+        return state, out
+
+    # -- callbacks -----------------------------------------------------
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        if self.initial is not None:
+            self._save(self.initial(key[0] if isinstance(key, tuple) else key, initialState))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=self.input_schema.names)
+        k = key[0] if isinstance(key, tuple) else key
+        state = self._load()
+        if self.event_time is None:
+            state, out = self._fold(k, state, new)
+            self._save(state)
+            yield out
+            return
+        yield self._flush(k, state, new, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        k = key[0] if isinstance(key, tuple) else key
+        empty = pd.DataFrame(columns=self.input_schema.names)
+        yield self._flush(k, self._load(), empty, timerValues.getCurrentWatermarkInMs())
+
+    def _flush(self, key, state: dict, new: pd.DataFrame, watermark: int) -> pd.DataFrame:
+        waiting = [new] if len(new) else []
+        if self.buffer.exists():
+            held = pd.DataFrame(list(self.buffer.get()), columns=self.input_schema.names)
+            if len(held):
+                waiting.insert(0, held)
+        rows = pd.concat(waiting, ignore_index=True) if waiting else new
+        if not len(rows):
+            self._save(state)
+            return self._empty()
+        ready = rows[rows[self.event_time] <= watermark]
+        later = rows[rows[self.event_time] > watermark]
+        state, out = self._fold(key, state, ready)
+        self._save(state)
+        self.buffer.clear()
+        if len(later):
+            self.buffer.put(later[self.input_schema.names])
+            self.handle.registerTimer(int(later[self.event_time].min()))
+        return out
+
+    def close(self) -> None:
+        pass
+
+
+def _plain(value: Any) -> Any:
+    """A JSON-friendly copy of a pandas/numpy scalar."""
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return None
+    if hasattr(value, "item"):
+        value = value.item()
+        if isinstance(value, float) and value.is_integer():
+            return int(value)
+        return value
+    if isinstance(value, pd.Timestamp):
+        return value.value
+    return value
+
+
+def state_rows(spark, checkpoint: str, operator_id: int = 0) -> "pd.DataFrame":
+    """Read the JSON fold state of every key from a stopped query's checkpoint."""
+    return (
+        spark.read.format("statestore")
+        .option("path", checkpoint)
+        .option("operatorId", operator_id)
+        .option("stateVarName", FOLD_STATE)
+        .load()
+    )

@@ -1,0 +1,217 @@
+"""Fold steps for ``OrderedFold``: the per-key state machines of the streaming jobs.
+
+Each step receives one key's new rows in order and its JSON state, and
+returns the new state and the rows to emit. They mirror the batch operators
+row by row, so a stream and the batch plan agree on the same input.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+import pandas as pd
+
+
+def _val(v: Any) -> Any:
+    """A plain Python value; pandas turns nullable integers into floats, so whole floats become ints."""
+    if v is None:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    v = v.item() if hasattr(v, "item") else v
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
+def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=columns) if rows else pd.DataFrame({c: pd.Series(dtype="object") for c in columns})
+
+
+def _trunc_div(total: int, count: int) -> int:
+    q = abs(total) // count
+    return q if total >= 0 else -q
+
+
+def count_window_avg(n: int, value: str, end: str):
+    """Integer mean of each run of ``n`` consecutive rows of the key; open windows carry over."""
+
+    def step(key, state, rows):
+        window = state.get("window", [])
+        out = []
+        for r in rows.itertuples(index=False):
+            window.append(_val(getattr(r, value)))
+            if len(window) == n:
+                vals = [v for v in window if v is not None]
+                avg = _trunc_div(sum(vals), len(vals)) if vals else None
+                out.append((key, _val(getattr(r, end)), avg))
+                window = []
+        state["window"] = window
+        return state, _frame(out, ["key", f"end_{end}", "avg"])
+
+    return step
+
+
+def flush_every(n: int, key_col: str, value: str, order: str, whole_stream: bool):
+    """Reducing flush: at every n-th row of the lane, the sum of the row's key buffer (trigger dropped)."""
+
+    def step(lane, state, rows):
+        pos = state.get("pos", 0)
+        open_ = state.get("open", {})
+        out = []
+        for r in rows.itertuples(index=False):
+            pos += 1
+            k = _val(getattr(r, key_col))
+            slot = json.dumps(k)
+            if pos % n == 0:
+                total, seen = open_.pop(slot, [0, 0])
+                out.append((k, _val(getattr(r, order)), pos, total if seen else None))
+            else:
+                v = _val(getattr(r, value))
+                total, seen = open_.get(slot, [0, 0])
+                open_[slot] = [total + (v or 0), seen + (v is not None)]
+        state["pos"], state["open"] = pos, open_
+        return state, _frame(out, [key_col, f"trigger_{order}", "trigger_pos", "total"])
+
+    return step
+
+
+def running_count(columns: list[str]):
+    """Running count of the lane, continuing from the state's ``pos`` (seeded from saved counts)."""
+
+    def step(lane, state, rows):
+        pos = state.get("pos", 0)
+        out = []
+        for r in rows.itertuples(index=False):
+            pos += 1
+            out.append(tuple(_val(getattr(r, c)) for c in columns) + (pos,))
+        state["pos"] = pos
+        return state, _frame(out, [*columns, "running_count"])
+
+    return step
+
+
+def chunks(size: int, columns: list[str]):
+    """Threshold sink: release chunks of exactly ``size`` rows; hold the rest in state."""
+
+    def step(lane, state, rows):
+        held = state.get("held", [])
+        chunk = state.get("chunk", 0)
+        out = []
+        for r in rows.itertuples(index=False):
+            held.append([_val(getattr(r, c)) for c in columns])
+            if len(held) == size:
+                out.extend(tuple(h) + (chunk,) for h in held)
+                held, chunk = [], chunk + 1
+        state["held"], state["chunk"] = held, chunk
+        return state, _frame(out, [*columns, "chunk_id"])
+
+    return step
+
+
+def match_rules(rules: list[dict], symbol: str, order: list[str], active: str, payload: list[str]):
+    """"A then B": per rule, every waiting a-row meets the first later b-row; emitting precedes buffering."""
+
+    def step(key, state, rows):
+        waiting = state.get("waiting", {})
+        out = []
+        for r in rows.itertuples(index=False):
+            s = _val(getattr(r, symbol))
+            at = _val(getattr(r, active))
+            here = [_val(getattr(r, c)) for c in payload]
+            for rule in rules:
+                if at < rule["active_from"]:
+                    continue
+                rid = str(rule["rule_id"])
+                if s == rule["second_symbol"]:
+                    for first in waiting.pop(rid, []):
+                        out.append((rule["rule_id"], key, *first, *here))
+                if s == rule["first_symbol"]:
+                    waiting.setdefault(rid, []).append(here)
+        state["waiting"] = waiting
+        cols = ["rule_id", "key", *[f"first_{c}" for c in payload], *[f"second_{c}" for c in payload]]
+        return state, _frame(out, cols)
+
+    return step
+
+
+def ttl_counts(category: str, time: str, ttl: int, columns: list[str]):
+    """Expiring per-category counters of the key; each row gets its count after it is applied."""
+
+    def step(key, state, rows):
+        counters = state.get("counters", {})
+        out = []
+        for r in rows.itertuples(index=False):
+            c = str(_val(getattr(r, category)))
+            t = _val(getattr(r, time))
+            count, last = counters.get(c, [0, None])
+            count = 1 if last is None or t - last >= ttl else count + 1
+            counters[c] = [count, t]
+            out.append(tuple(_val(getattr(r, x)) for x in columns) + (count,))
+        state["counters"] = counters
+        return state, _frame(out, [*columns, "count"])
+
+    return step
+
+
+def snapshot(category: str, time: str, ttl: int, n: int, columns: list[str]):
+    """Expiring per-category counters with a report of the live ones at every n-th row of the lane."""
+
+    def step(key, state, rows):
+        counters = state.get("counters", {})
+        pos = state.get("pos", 0)
+        out = []
+        for r in rows.itertuples(index=False):
+            c = str(_val(getattr(r, category)))
+            t = _val(getattr(r, time))
+            count, last = counters.get(c, [0, None])
+            count = 1 if last is None or t - last >= ttl else count + 1
+            counters[c] = [count, t]
+            pos += 1
+            if pos % n == 0:
+                head = tuple(_val(getattr(r, x)) for x in columns)
+                for cat, (cnt, seen) in counters.items():
+                    if t - seen < ttl:
+                        out.append((key, pos, *head, int(cat), cnt))
+        state["counters"], state["pos"] = counters, pos
+        return state, _frame(out, ["key", "trigger_pos", *[f"trigger_{x}" for x in columns], category, "count"])
+
+    return step
+
+
+def ttl_lookup(write_flag: str, read_flag: str, time: str, value: str, ttl: int, columns: list[str]):
+    """Expiring value: writes store ``value`` at ``time``; each read gets it while younger than ``ttl``."""
+
+    def step(key, state, rows):
+        stored = state.get("stored")
+        out = []
+        for r in rows.itertuples(index=False):
+            t = _val(getattr(r, time))
+            if bool(getattr(r, read_flag)):
+                live = stored is not None and t - stored[0] < ttl
+                out.append(tuple(_val(getattr(r, x)) for x in columns) + ((stored[1] if live else None),))
+            if bool(getattr(r, write_flag)):
+                stored = [t, _val(getattr(r, value))]
+        state["stored"] = stored
+        return state, _frame(out, [*columns, "state_value"])
+
+    return step
+
+
+def previous_value(time: str, ttl: int, values: list[str], columns: list[str]):
+    """Single value with a TTL: each row reads the previous row's values if younger than ``ttl``, then writes."""
+
+    def step(key, state, rows):
+        stored = state.get("stored")
+        out = []
+        for r in rows.itertuples(index=False):
+            t = _val(getattr(r, time))
+            live = stored is not None and t - stored[0] < ttl
+            seen = stored[1] if live else [None] * len(values)
+            out.append(tuple(_val(getattr(r, x)) for x in columns) + tuple(seen))
+            stored = [t, [_val(getattr(r, v)) for v in values]]
+        state["stored"] = stored
+        return state, _frame(out, [*columns, *[f"state_{v}" for v in values]])
+
+    return step
