@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderstate.functions.scalar import canonical_behavior, canonical_upper, is_behavior, rain_grade, shape_match_text
 from orderstate.operators.ordering import resume_offsets
@@ -21,9 +21,9 @@ from orderstate.plans.common import read
 from orderstate.session import ship_package
 from orderstate.sources.cleaning import parsed_readings
 from orderstate.sources.replay import Replay, replay_table
-from orderstate.sources.sinks import read_batches, read_last_batch, write_batch, write_chunks
+from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
 from orderstate.streaming import steps
-from orderstate.streaming.fold import OrderedFold
+from orderstate.streaming.fold import OrderedFold, finish_fold
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SLICES = 3
@@ -251,3 +251,237 @@ def shape_match_stream(spark: SparkSession, base: str) -> DataFrame:
         F.col("second_item_seq").alias("second_seq"),
         shape_match_text(F.col("first_shape"), F.col("second_shape"), F.col("key")).alias("text"),
     )
+
+
+# --- ordered folds over event-time streams (late rows wait for the watermark) ---
+
+LATENESS = "3 days"
+
+
+def _time_fold(
+    spark, base, table_name, order, dedup, event_ms, key_expr, step, schema, columns, name,
+    prepare=None, rules_for=None, lateness=LATENESS, arrival=None,
+):
+    """Replay a table in arrival order through an event-time ordered fold.
+
+    Rows wait in state until the watermark (latest event time minus
+    ``lateness``) passes them, so late rows are folded in their place. When
+    the replay ends, rows still waiting are folded by ``finish_fold`` from
+    the saved state, in a batch job over all keys. ``rules_for(i)`` gives
+    the fold step for slice ``i`` (a rule table may grow between restarts).
+    """
+    _prepare(spark)
+    table = read(spark, base, table_name)
+    if prepare is not None:
+        table = prepare(table)
+    fields = {f.name: f for f in table.schema.fields}
+    input_schema = StructType(
+        [fields[c] for c in columns] + [StructField("fold_key", StringType()), StructField("event_ms", LongType())]
+    )
+    outputs = [f.split(" ")[0] for f in schema.split(", ")]
+
+    def processor_for(fold_step):
+        proc = OrderedFold(fold_step, input_schema, outputs, order, dedup=dedup, event_time="event_ms")
+        proc.key_column = "fold_key"
+        return proc
+
+    slice_no = {"i": 0}
+
+    def build(stream: DataFrame, replay: Replay):
+        rows = (
+            stream.withColumn("event_ms", event_ms)
+            .withColumn("event_time", F.timestamp_millis("event_ms"))
+            .withWatermark("event_time", lateness)
+            .withColumn("fold_key", key_expr)
+            .where(F.col("fold_key").isNotNull())
+            .select(*columns, "fold_key", "event_ms", "event_time")
+        )
+        fold_step = rules_for(slice_no["i"]) if rules_for is not None else step
+        slice_no["i"] += 1
+        out = rows.groupBy("fold_key").transformWithStateInPandas(
+            statefulProcessor=processor_for(fold_step), outputStructType=schema, outputMode="Append",
+            timeMode="EventTime",
+        )
+        return out.writeStream.foreachBatch(write_batch(replay.output))
+
+    replay = replay_table(spark, table, arrival or dedup, build, name, SLICES)
+    final_step = rules_for(SLICES) if rules_for is not None else step
+    rest = finish_fold(spark, replay.checkpoint, processor_for(final_step), schema)
+    return replay, read_batches(spark, replay.output, schema).unionByName(rest), processor_for(final_step)
+
+
+def _actions_fold(spark, base, key_expr, step, schema, columns, name, rules_for=None):
+    def prepare(table: DataFrame) -> DataFrame:
+        return table.withColumn("behavior", canonical_behavior(F.col("behavior")))
+
+    return _time_fold(
+        spark, base, "user_actions", ["ts", "action_id"], "action_id", F.col("ts") * 1000, key_expr,
+        step, schema, columns, name, prepare=prepare, rules_for=rules_for,
+    )
+
+
+def ttl_category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Expiring (behaviour, category) counters over a stream with late rows; each action's count once."""
+    schema = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT, count BIGINT"
+    cols = ["action_id", "behavior", "category_id", "ts"]
+    valid = is_behavior(F.col("behavior")) & F.col("category_id").isNotNull()
+    key = F.when(valid, F.concat_ws("|", F.col("behavior"), F.col("category_id").cast("string")))
+    _, out, _ = _actions_fold(
+        spark, base, key, steps.ttl_counts("category_id", "ts", 604_800, cols), schema, cols, "ttl-counts-stream"
+    )
+    return out
+
+
+def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship click statistics as a restartable stream, each snapshot row emitted once."""
+    schema = (
+        "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_ts BIGINT, "
+        "category_id INT, count BIGINT"
+    )
+    cols = ["action_id", "behavior", "category_id", "ts"]
+    valid = is_behavior(F.col("behavior")) & F.col("category_id").isNotNull()
+    step = steps.snapshot("category_id", "ts", 604_800, 100, ["action_id", "ts"])
+    _, out, _ = _actions_fold(spark, base, F.when(valid, F.col("behavior")), step, schema, cols, "click-stats-stream")
+    return out
+
+
+def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Expiring last-purchase lookup at each page view over a stream of actions."""
+    schema = "action_id BIGINT, user_id BIGINT, ts BIGINT, last_item BIGINT"
+    cols = ["action_id", "user_id", "item_id", "ts", "behavior"]
+    key = F.when(F.col("behavior").isin("pv", "buy"), F.col("user_id").cast("string"))
+    step = steps.symbol_lookup("behavior", "buy", "pv", "ts", "item_id", 86_400, ["action_id", "user_id", "ts"])
+    _, out, _ = _actions_fold(spark, base, key, step, schema, cols, "last-buy-stream")
+    return out
+
+
+MATCH_SCHEMA = (
+    "rule_id INT, user_id BIGINT, first_action_id BIGINT, first_ts BIGINT, "
+    "second_action_id BIGINT, second_ts BIGINT"
+)
+
+
+def _behavior_match(spark, base, name, rules_for=None):
+    cols = ["action_id", "user_id", "behavior", "ts"]
+    rules = _static_rules(spark, base, "behavior")
+    key = F.when(is_behavior(F.col("behavior")), F.col("user_id").cast("string"))
+
+    def step_with(rule_rows):
+        return steps.match_rules(rule_rows, "behavior", ["ts", "action_id"], "ts", ["action_id", "ts"])
+
+    chooser = (lambda i: step_with(rules_for(i, rules))) if rules_for is not None else None
+    return _actions_fold(spark, base, key, step_with(rules), MATCH_SCHEMA, cols, name, rules_for=chooser)
+
+
+def _matches_out(out: DataFrame) -> DataFrame:
+    return out.select("rule_id", "user_id", "first_action_id", "second_action_id", "first_ts", "second_ts")
+
+
+def behavior_match_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Behaviour-rule matching over a stream of actions with a fixed rule table per run."""
+    _, out, _ = _behavior_match(spark, base, "behavior-match-stream")
+    return _matches_out(out)
+
+
+def keyed_rule_process(spark: SparkSession, base: str) -> DataFrame:
+    """A generic keyed fold with a read-only rule side input: per user, rows folded in order against all rules.
+
+    The fold is ``OrderedFold`` with the rule-matching step; it yields the
+    behaviour-rule matches.
+    """
+    return behavior_match_stream(spark, base)
+
+
+def behavior_match_rule_update(spark: SparkSession, base: str) -> DataFrame:
+    """Behaviour matching that gains rules on a restart; waiting rows survive the restart."""
+
+    def rules_for(i: int, rules: list[dict]) -> list[dict]:
+        return [r for r in rules if r["rule_id"] < 8] if i == 0 else rules
+
+    _, out, _ = _behavior_match(spark, base, "behavior-match-update", rules_for=rules_for)
+    return _matches_out(out)
+
+
+def pending_matches_state(spark: SparkSession, base: str) -> DataFrame:
+    """The waiting partial matches, read from the matching stream's saved state after its last batch."""
+    replay, _, processor = _behavior_match(spark, base, "pending-matches")
+    states = finish_fold(spark, replay.checkpoint, processor, "fold_key STRING, json STRING", states=True)
+    waiting = F.from_json("json", "struct<waiting: map<string, array<array<bigint>>>>")
+    return (
+        states.select(F.col("fold_key").cast("long").alias("user_id"), F.explode(waiting.getField("waiting")).alias("rule", "rows"))
+        .select("user_id", F.col("rule").cast("int").alias("rule_id"), F.explode("rows").alias("row"))
+        .select("rule_id", "user_id", F.col("row")[0].alias("first_action_id"), F.col("row")[1].alias("first_ts"))
+    )
+
+
+def expiring_value_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Single-key value with a one-second event-time TTL over a stream of counter values."""
+    schema = "seq BIGINT, state_counter INT, state_value INT"
+    cols = ["seq", "written_counter", "value", "emitted_us"]
+
+    def prepare(table: DataFrame) -> DataFrame:
+        return table.withColumn("emitted_us", F.unix_micros("emitted_at")).withColumnRenamed("counter", "written_counter")
+
+    step = steps.previous_value("emitted_us", 1_000_000, ["written_counter", "value"], ["seq"])
+    _, out, _ = _time_fold(
+        spark, base, "counter_values", ["emitted_us", "seq"], "seq", F.floor(F.col("emitted_us") / 1000),
+        F.lit("all"), step, schema, cols, "expiring-value-stream", prepare=prepare, lateness="1 minute",
+    )
+    return out
+
+
+def keyed_process(spark: SparkSession, base: str) -> DataFrame:
+    """A generic keyed stateful fold: per counter, rows folded in seq order with user state.
+
+    The user step here closes a window every two records and emits its
+    truncated mean; any ``step(key, state, rows)`` plugs in the same way.
+    Running it over a replay keeps each key's memory to one micro-batch.
+    """
+    schema = "counter INT, end_seq BIGINT, avg BIGINT"
+    replay = _seq_fold(
+        spark, base, "counter_values", "counter", steps.count_window_avg(2, "value", "seq"),
+        schema, ["seq", "counter", "value"], "keyed-process",
+    )
+    return read_batches(spark, replay.output, schema)
+
+
+def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Hand released 500-row chunks to user delivery code, batch by batch, retried idempotently.
+
+    The delivery function writes one JSON file per chunk, named by the chunk
+    id, so a retried or replayed delivery replaces the same file. Returns the
+    delivered rows as read back from the delivery folder.
+    """
+    import json
+    import os
+
+    schema = "seq BIGINT, letter STRING, number INT, chunk_id BIGINT"
+
+    def sink(replay: Replay):
+        target = replay.output[len("file:"):] if replay.output.startswith("file:") else replay.output
+
+        def handler(rows) -> None:
+            by_chunk: dict[int, list] = {}
+            for r in rows:
+                by_chunk.setdefault(r.chunk_id, []).append(r.asDict())
+            os.makedirs(target, exist_ok=True)
+            for chunk, items in by_chunk.items():
+                path = f"{target}/chunk-{chunk:012d}.json"
+                with open(path + ".part", "w", encoding="utf-8") as f:
+                    for item in items:
+                        f.write(json.dumps(item) + "\n")
+                os.replace(path + ".part", path)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            deliver(batch.repartition("chunk_id"), handler)
+
+        return write
+
+    replay = _seq_fold(
+        spark, base, "letter_numbers", "_lane", steps.chunks(500, ["seq", "letter", "number"]),
+        schema, ["seq", "letter", "number"], "custom-sink", sink=sink,
+    )
+    try:
+        return spark.read.schema(schema).json(replay.output)
+    except Exception:
+        return spark.createDataFrame([], schema)

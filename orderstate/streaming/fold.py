@@ -133,7 +133,7 @@ class OrderedFold(StatefulProcessor):
     def _flush(self, key, state: dict, new: pd.DataFrame, watermark: int) -> pd.DataFrame:
         waiting = [new] if len(new) else []
         if self.buffer.exists():
-            held = pd.DataFrame(list(self.buffer.get()), columns=self.input_schema.names)
+            held = pd.DataFrame([tuple(row) for row in self.buffer.get()], columns=self.input_schema.names)
             if len(held):
                 waiting.insert(0, held)
         rows = pd.concat(waiting, ignore_index=True) if waiting else new
@@ -146,7 +146,9 @@ class OrderedFold(StatefulProcessor):
         self._save(state)
         self.buffer.clear()
         if len(later):
-            self.buffer.put(later[self.input_schema.names])
+            self.buffer.put(
+                [tuple(_plain(v) for v in row) for row in later[self.input_schema.names].itertuples(index=False, name=None)]
+            )
             self.handle.registerTimer(int(later[self.event_time].min()))
         return out
 
@@ -177,3 +179,60 @@ def state_rows(spark, checkpoint: str, operator_id: int = 0) -> "pd.DataFrame":
         .option("stateVarName", FOLD_STATE)
         .load()
     )
+
+
+def finish_fold(
+    spark, checkpoint: str, processor: OrderedFold, output_schema: str, operator_id: int = 0, states: bool = False
+):
+    """Fold the rows still waiting in a stopped query's state, as a batch job over all keys.
+
+    A bounded replay ends before the watermark passes its last rows. Their
+    keys' fold state and waiting rows are read back from the checkpoint with
+    the state data source and finished by the same step, grouped by key, so
+    no key's rows pass through the driver. With ``states`` the result is
+    each key's final fold state (``fold_key, json``) instead of its output.
+    """
+    from pyspark.sql import functions as F
+
+    def read_state(var: str):
+        return (
+            spark.read.format("statestore")
+            .option("path", checkpoint)
+            .option("operatorId", operator_id)
+            .option("stateVarName", var)
+            .load()
+        )
+
+    names = processor.input_schema.names
+    folds = read_state(FOLD_STATE)
+    fold_col = [c for c in folds.columns if c not in ("key", "partition_id")][0]
+    folds = folds.select(F.col("key").alias("grp"), F.col(f"{fold_col}.json").alias("fold_json"))
+    try:
+        buffer = read_state(BUFFER_STATE)
+        value_col = [c for c in buffer.columns if c not in ("key", "partition_id")][0]
+        waiting = buffer.select(F.col("key").alias("grp"), *[F.col(f"{value_col}.{c}").alias(c) for c in names])
+    except Exception:
+        waiting = None
+    if waiting is None:
+        if states:
+            return folds.select(F.col("grp").getField(folds.schema["grp"].dataType.names[0]).alias("fold_key"), F.col("fold_json").alias("json"))
+        return spark.createDataFrame([], output_schema)
+    # Keys with waiting rows get them folded; others keep their state as is.
+    rows = folds.join(waiting, "grp", "left")
+
+    def finish(frame):
+        first = frame["fold_json"].iloc[0]
+        state = json.loads(first) if first is not None else dict(processor.start)
+        pending = frame[names].dropna(how="all")
+        key = frame[processor.key_column].iloc[0] if processor.key_column else None
+        if len(pending):
+            state, out = processor._fold(key, state, pending)
+        else:
+            out = processor._empty()
+        if states:
+            return pd.DataFrame({"fold_key": [str(frame["grp_key"].iloc[0])], "json": [json.dumps(state)]})
+        return out
+
+    key_name = folds.schema["grp"].dataType.names[0]
+    rows = rows.withColumn("grp_key", F.col("grp").getField(key_name))
+    return rows.groupBy("grp").applyInPandas(finish, output_schema)

@@ -215,3 +215,23 @@ def previous_value(time: str, ttl: int, values: list[str], columns: list[str]):
         return state, _frame(out, [*columns, *[f"state_{v}" for v in values]])
 
     return step
+
+
+def symbol_lookup(symbol: str, write: str, read: str, time: str, value: str, ttl: int, columns: list[str]):
+    """Expiring value keyed by symbol: ``write`` rows store ``value``, ``read`` rows look it up."""
+
+    def step(key, state, rows):
+        stored = state.get("stored")
+        out = []
+        for r in rows.itertuples(index=False):
+            s = getattr(r, symbol)
+            t = _val(getattr(r, time))
+            if s == read:
+                live = stored is not None and t - stored[0] < ttl
+                out.append(tuple(_val(getattr(r, x)) for x in columns) + ((stored[1] if live else None),))
+            elif s == write:
+                stored = [t, _val(getattr(r, value))]
+        state["stored"] = stored
+        return state, _frame(out, [*columns, "value"])
+
+    return step
