@@ -417,12 +417,12 @@ def pending_matches_state(spark: SparkSession, base: str) -> DataFrame:
 def expiring_value_stream(spark: SparkSession, base: str) -> DataFrame:
     """Single-key value with a one-second event-time TTL over a stream of counter values."""
     schema = "seq BIGINT, state_counter INT, state_value INT"
-    cols = ["seq", "written_counter", "value", "emitted_us"]
+    cols = ["seq", "counter", "value", "emitted_us"]
 
     def prepare(table: DataFrame) -> DataFrame:
-        return table.withColumn("emitted_us", F.unix_micros("emitted_at")).withColumnRenamed("counter", "written_counter")
+        return table.withColumn("emitted_us", F.unix_micros("emitted_at"))
 
-    step = steps.previous_value("emitted_us", 1_000_000, ["written_counter", "value"], ["seq"])
+    step = steps.previous_value("emitted_us", 1_000_000, ["counter", "value"], ["seq"])
     _, out, _ = _time_fold(
         spark, base, "counter_values", ["emitted_us", "seq"], "seq", F.floor(F.col("emitted_us") / 1000),
         F.lit("all"), step, schema, cols, "expiring-value-stream", prepare=prepare, lateness="1 minute",

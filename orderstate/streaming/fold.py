@@ -22,6 +22,7 @@ be read back as a table with the state data source.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -157,16 +158,22 @@ class OrderedFold(StatefulProcessor):
 
 
 def _plain(value: Any) -> Any:
-    """A JSON-friendly copy of a pandas/numpy scalar."""
-    if value is None or (isinstance(value, float) and pd.isna(value)):
+    """A JSON- and Arrow-friendly copy of a pandas/numpy scalar.
+
+    pandas turns integer columns with nulls into floats, so whole floats
+    become ints again (an INT state field would not accept 3.0).
+    """
+    if value is None:
         return None
+    if isinstance(value, pd.Timestamp):
+        return value.value
     if hasattr(value, "item"):
         value = value.item()
-        if isinstance(value, float) and value.is_integer():
+    if isinstance(value, float):
+        if math.isnan(value):
+            return None
+        if value.is_integer():
             return int(value)
-        return value
-    if isinstance(value, pd.Timestamp):
-        return value.value
     return value
 
 
