@@ -14,10 +14,12 @@ non-decreasing function of the order) and works in two levels:
 2. a per-range summary (one row per lane and range, so small) is prefixed
    over the ranges of a lane, and joined back to add what came before.
 
-The rows are shuffled on ``(lane, bucket)``; the summary branch shuffles
-only the narrow columns it needs, and its join back is a broadcast when
-adaptive execution measures it small, else a sort-merge join that moves only
-the summary (the rows already sit on the join keys). Redelivered copies of a
+The rows are shuffled on ``(lane, bucket)``. The summary is a partial
+aggregation of the input (combined before a small shuffle); when copies must
+be dropped first it reuses the window over the narrow columns it needs. Its
+join back is a broadcast when adaptive execution measures it small, else a
+sort-merge join that moves only the summary (the rows already sit on the join
+keys). Redelivered copies of a
 record share lane and bucket, so the same window also drops them without a
 separate de-duplication shuffle. Scans that feed each other should be
 separated by ``stage`` so the lineage stays linear.
@@ -190,7 +192,10 @@ def scan(
     if not summary:
         return data.drop(_LANE)
 
-    per_bucket = data.groupBy(*parts).agg(*summary)
+    # Without copies to drop, the per-range totals need no window: they are
+    # a partial aggregation of the input, combined before its small shuffle.
+    source = data if dedup_key is not None else df.withColumn(_LANE, _lane_key(lane))
+    per_bucket = source.groupBy(*parts).agg(*summary)
     wl = Window.partitionBy(_LANE).orderBy(bucket)
     wl_desc = Window.partitionBy(_LANE).orderBy(F.col(bucket).desc())
     before = wl.rowsBetween(_UNB, -1)

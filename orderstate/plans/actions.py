@@ -49,8 +49,16 @@ def user_actions_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 # --- click statistics ---------------------------------------------------------
 
+COUNTER_COLUMNS = ["action_id", "behavior", "category_id", "ts"]
+
+
+def _counter_rows(raw: DataFrame) -> DataFrame:
+    # Only the columns the counters need travel through shuffles and stages.
+    return behavior_rows(raw).select(*COUNTER_COLUMNS)
+
+
 def _click_snapshots(spark: SparkSession, base: str, ttl: int, whole_stream: bool) -> DataFrame:
-    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw))
+    rows = _bucketed(spark, base, _counter_rows)
     return snapshot_counts(
         rows, "behavior", "category_id", ORDER, BUCKET, "ts", ttl, n=100,
         whole_stream=whole_stream, dedup_key="action_id", stage=stager(spark, "click-stats"),
@@ -88,7 +96,7 @@ def snapshot_counts_short_ttl(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ttl_category_counts(spark: SparkSession, base: str, ttl: int) -> DataFrame:
-    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw))
+    rows = _bucketed(spark, base, _counter_rows)
     counted = ttl_counts(
         rows, ["behavior", "category_id"], ORDER, BUCKET, "ts", ttl,
         dedup_key="action_id", stage=stager(spark, "ttl-counts"),
@@ -122,14 +130,14 @@ def category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def behavior_running_count(spark: SparkSession, base: str) -> DataFrame:
     """Position of each action within its behaviour lane in event-time order."""
-    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw, need_category=False))
+    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw, need_category=False).select(*ORDER, "behavior"))
     out = running_count(rows, ORDER, BUCKET, lane=["behavior"], dedup_key="action_id")
     return out.select("action_id", "behavior", "running_count")
 
 
 def user_action_flush_counts(spark: SparkSession, base: str) -> DataFrame:
     """Every 7th action of the stream: how many actions its user made since that user's last flush."""
-    rows = _bucketed(spark, base, lambda raw: raw)
+    rows = _bucketed(spark, base, lambda raw: raw.select("action_id", "user_id", "ts"))
     out = flush_every(
         rows, "user_id", ORDER, BUCKET, 7,
         {"records": (F.count, F.lit(1))},
@@ -143,7 +151,7 @@ def user_action_flush_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def chunks_pending(spark: SparkSession, base: str) -> DataFrame:
     """Actions a 500-row chunking sink per behaviour lane still holds at the end."""
-    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw, need_category=False))
+    rows = _bucketed(spark, base, lambda raw: behavior_rows(raw, need_category=False).select(*ORDER, "behavior"))
     out = chunk_rows(rows, ORDER, BUCKET, size=500, lane=["behavior"], dedup_key="action_id")
     return out.where(~F.col("complete")).select("behavior", "action_id", "pos")
 
