@@ -111,3 +111,21 @@ def count_window_avg(
         key, f"end_{last}",
         F.when(F.col("_cnt") > 0, F.expr("_sum div _cnt")).alias("avg"),
     )
+
+
+def fold_values(order: str, value: Column, zero: Column, merge, finish=None) -> Agg:
+    """A user reducer or accumulator as a flush aggregate.
+
+    The segment's values are folded in ``order`` with ``merge(acc, x)`` from
+    ``zero``, then ``finish(acc)``; nulls are skipped. Segments are bounded
+    by the flush period, so the list a fold walks is short.
+    """
+
+    def run(masked: Column) -> Column:
+        items = F.array_sort(F.collect_list(F.when(masked.getField("v").isNotNull(), F.struct(F.col(order).alias("o"), masked.getField("v").alias("v")))))
+        values = F.transform(items, lambda x: x.getField("v"))
+        if finish is None:
+            return F.aggregate(values, zero, merge)
+        return F.aggregate(values, zero, merge, finish)
+
+    return run, F.struct(value.alias("v"))

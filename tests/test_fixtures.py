@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderstate.operators.flush import count_window_avg, flush_every
+from orderstate.operators.flush import count_window_avg, flush_every, fold_values
 from orderstate.operators.ordering import chunk_rows, resume_offsets, running_count
 from orderstate.operators.patterns import match_rules
 from orderstate.operators.snapshot import snapshot_counts
@@ -115,3 +115,16 @@ def test_running_count_resume_and_chunks(spark):
     chunks = chunk_rows(rows, ["seq"], "b", size=500)
     summary = chunks.groupBy("complete").count().collect()
     assert {r.complete: r["count"] for r in summary} == {True: 1000, False: 203}
+
+
+def test_user_reducer_and_accumulator(spark):
+    df = _bucketed(spark, FLUSH_ROWS + [(10, "a", None), (11, "a", 5), (12, "b", 1)], "o long, k string, v int", "o")
+    largest = fold_values("o", F.col("v"), F.lit(None).cast("int"), lambda acc, x: F.greatest(acc, x))
+    mean = fold_values(
+        "o", F.col("v"), F.struct(F.lit(0).cast("long").alias("s"), F.lit(0).cast("long").alias("n")),
+        lambda acc, x: F.struct((acc.getField("s") + x).alias("s"), (acc.getField("n") + 1).alias("n")),
+        lambda acc: F.when(acc.getField("n") > 0, acc.getField("s") / acc.getField("n")),
+    )
+    aggs = {"largest": largest, "mean": mean, "check_max": (F.max, F.col("v")), "check_avg": (F.avg, F.col("v"))}
+    out = flush_every(df, "k", ["o"], "b", 3, aggs, whole_stream=True).collect()
+    assert out and all(r.largest == r.check_max and r.mean == r.check_avg for r in out)

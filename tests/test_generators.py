@@ -1,0 +1,35 @@
+"""Generated tables are deterministic, in range, and feed the jobs unchanged."""
+
+from pyspark.sql import functions as F
+
+from orderstate.operators.scan import range_bucket
+from orderstate.operators.state import ttl_counts
+from orderstate.sources import generators
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = generators.user_actions(spark, 2000, seed=7, partitions=1).collect()
+    b = generators.user_actions(spark, 2000, seed=7, partitions=9).collect()
+    assert sorted(a) == sorted(b)
+    c = generators.user_actions(spark, 2000, seed=8, partitions=3).collect()
+    assert sorted(a) != sorted(c)
+
+
+def test_ranges(spark):
+    letters = generators.letter_numbers(spark, 5000, seed=1)
+    row = letters.agg(F.min("number"), F.max("number"), F.count_distinct("letter")).first()
+    assert 0 <= row[0] and row[1] <= 999 and row[2] == 26
+    rain = generators.rainfall_readings(spark, 3000, seed=1)
+    row = rain.agg(F.min("mm"), F.max("mm"), F.count_distinct("city"), F.min("reading_time")).first()
+    assert 0 <= row[0] and row[1] <= 269 and row[2] == 7 and len(row[3]) == 19
+    counters = generators.counter_values(spark, 100, seed=1)
+    assert counters.agg(F.max("value")).first()[0] <= 19
+
+
+def test_jobs_run_on_generated_rows(spark):
+    acts = generators.user_actions(spark, 3000, seed=3)
+    acts = acts.withColumn("_bucket", range_bucket(spark, acts, F.col("ts"), rows_per_bucket=500))
+    counted = ttl_counts(acts, ["behavior", "category_id"], ["ts", "action_id"], "_bucket", "ts", 604_800)
+    # Events one second apart never expire within a week: counts are 1, 2, 3, ... per pair.
+    per_pair = counted.groupBy("behavior", "category_id").agg(F.max("count").alias("m"), F.count("*").alias("n"))
+    assert per_pair.where("m != n").count() == 0
