@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstate.operators.scan import LastSeen, Prev, Rank, scan
@@ -107,17 +107,18 @@ def ttl_lookup(
     )
 
 
-def live_at_end(counts: DataFrame, key: Sequence[str], order: Sequence[str], time: str, count: str, ttl: int) -> DataFrame:
-    """Counters still live at the end: per key, the last row's count if younger than ``ttl`` at the last time seen.
+def live_at_end(
+    counts: DataFrame, key: Sequence[str], order: Sequence[str], time: str, count: str, ttl: int, end_time: int
+) -> DataFrame:
+    """Counters still live at ``end_time``: per key, the last row's count if younger than ``ttl``.
 
-    The end time is the largest time over all keys, taken from the per-key
-    table (one row per key), not from the rows.
+    The last row per key comes from a partially aggregated ``max_by``, so a
+    hot key costs one row per task before the shuffle.
     """
     last = F.max_by(F.struct(F.col(count).alias("c"), F.col(time).alias("t")), F.struct(*[F.col(c) for c in order]))
-    per_key = counts.groupBy(*key).agg(last.alias("_last"))
-    end = F.max("_last.t").over(Window.partitionBy())
     return (
-        per_key.withColumn("_end", end)
-        .where((F.col("_end") - F.col("_last.t")) < F.lit(ttl))
+        counts.groupBy(*key)
+        .agg(last.alias("_last"))
+        .where((F.lit(end_time) - F.col("_last.t")) < F.lit(ttl))
         .select(*key, F.col("_last.c").alias(count), F.col("_last.t").alias(f"last_{time}"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstate.functions.scalar import action_match_text, millis_text, utc_day
 from orderstate.operators.flush import flush_every
+from orderstate.operators.histogram import category_counts as keyed_counts
 from orderstate.operators.ordering import chunk_rows, running_count
 from orderstate.operators.patterns import match_rules
 from orderstate.operators.snapshot import snapshot_counts, snapshot_report
@@ -116,14 +117,20 @@ def ttl_category_counts_short(spark: SparkSession, base: str) -> DataFrame:
 
 def final_live_counts(spark: SparkSession, base: str) -> DataFrame:
     """The (behaviour, category) counters still live at the end of the stream."""
+    # The end of the stream is the largest event time among used rows; copies
+    # do not change a maximum, so one partially aggregated pass over the raw
+    # table gives it as a single number.
+    end = _counter_rows(_actions(spark, base)).agg(F.max("ts")).first()[0]
     counts = _ttl_category_counts(spark, base, WEEK)
-    return live_at_end(counts, ["behavior", "category_id"], ORDER, "ts", "count", WEEK)
+    if end is None:
+        return counts.select("behavior", "category_id", "count", F.col("ts").alias("last_ts"))
+    return live_at_end(counts, ["behavior", "category_id"], ORDER, "ts", "count", WEEK, int(end))
 
 
 def category_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid actions per (behaviour, category), without expiry."""
     rows = behavior_rows(_actions(spark, base)).dropDuplicates(["action_id"])
-    return rows.groupBy("behavior", "category_id").agg(F.count(F.lit(1)).alias("actions"))
+    return keyed_counts(rows, ["behavior"], "category_id", count="actions")
 
 
 # --- running counts, flushes and chunks ---------------------------------------

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.functions.scalar import rain_grade
+from orderstate.functions.scalar import RAIN_EDGES, RAIN_LABELS, rain_grade
+from orderstate.operators.histogram import bucket_histogram
 from orderstate.plans.common import read
 from orderstate.sources.cleaning import clean_readings, quarantine_readings
 
@@ -37,13 +38,14 @@ def rainfall_grade_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def rainfall_grade_job(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings per (year, grade); city is ignored."""
-    rows = rainfall_grade_rows(spark, base)
-    return rows.groupBy("year", "grade").agg(F.count(F.lit(1)).alias("readings"))
+    rows = clean_readings(_readings(spark, base), need_city=False)
+    return bucket_histogram(rows, ["year"], F.col("mm"), RAIN_EDGES, RAIN_LABELS, bucket="grade", count="readings")
 
 
 def rainfall_grades_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings per (city, year, grade); cities compared case-insensitively, shown lower-cased."""
     rows = clean_readings(_readings(spark, base), need_city=True)
-    return rows.groupBy(
-        F.lower("city").alias("city"), "year", rain_grade(F.col("mm")).alias("grade")
-    ).agg(F.count(F.lit(1)).alias("readings"))
+    return bucket_histogram(
+        rows, [F.lower("city").alias("city"), "year"], F.col("mm"), RAIN_EDGES, RAIN_LABELS,
+        bucket="grade", count="readings",
+    )
