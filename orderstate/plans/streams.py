@@ -23,6 +23,7 @@ from orderstate.sources.cleaning import parsed_readings
 from orderstate.sources.replay import Replay, replay_table
 from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
 from orderstate.streaming import steps
+from orderstate.streaming.carry import chunk_batches, flush_batches, running_count_batches
 from orderstate.streaming.fold import OrderedFold, finish_fold
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -176,41 +177,53 @@ def flush_per_key_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_flush_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Whole-stream reducing flush every 1000 letter records, over a stream."""
+    """Whole-stream reducing flush every 1000 letter records, over a stream.
+
+    Each micro-batch is ranked in parallel after the carried count; open
+    per-letter buffers carry to the next batch.
+    """
+    _prepare(spark)
+    table = read(spark, base, "letter_numbers")
     schema = "letter STRING, trigger_seq BIGINT, trigger_pos BIGINT, total BIGINT"
-    replay = _seq_fold(
-        spark, base, "letter_numbers", "_lane", steps.flush_every(1000, "letter", "number", "seq", True),
-        schema, ["seq", "letter", "number"], "letter-flush-stream",
-    )
+
+    def build(stream: DataFrame, replay: Replay):
+        return stream.writeStream.foreachBatch(flush_batches(spark, f"{replay.root}/carried", replay.output, 1000))
+
+    replay = replay_table(spark, table, "seq", build, "letter-flush-stream", SLICES)
     return read_batches(spark, replay.output, schema)
 
 
 def running_count_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Whole-stream running count seeded from the saved whole-stream offset, across restarts."""
+    """Whole-stream running count seeded from the saved whole-stream offset, across restarts.
+
+    Each micro-batch is ranked in parallel and offset by the count carried
+    from the batch before; the first batch starts from the saved counts.
+    """
+    _prepare(spark)
     offsets = resume_offsets(read(spark, base, "saved_counts")).where(F.col("lane").isNull())
-    initial = offsets.select(F.lit(0).alias("_lane"), F.col("offset")).groupBy("_lane")
+    # At most one row: the whole-stream lane.
+    row = offsets.select("offset").first()
+    start = int(row["offset"]) if row is not None and row["offset"] is not None else 0
+    table = read(spark, base, "letter_numbers")
     schema = "seq BIGINT, letter STRING, running_count BIGINT"
-    replay = _seq_fold(
-        spark, base, "letter_numbers", "_lane", steps.running_count(["seq", "letter"]),
-        schema, ["seq", "letter"], "running-count-stream", initial=initial,
-    )
+
+    def build(stream: DataFrame, replay: Replay):
+        return stream.writeStream.foreachBatch(running_count_batches(spark, f"{replay.root}/carried", replay.output, start))
+
+    replay = replay_table(spark, table, "seq", build, "running-count-stream", SLICES)
     return read_batches(spark, replay.output, schema)
 
 
 def chunk_sink_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Threshold sink as a stream: full 500-row chunks written once per chunk id; the rest held in state."""
+    """Threshold sink as a stream: full 500-row chunks written once per chunk id; the rest carried."""
+    _prepare(spark)
+    table = read(spark, base, "letter_numbers")
     schema = "seq BIGINT, letter STRING, number INT, chunk_id BIGINT"
 
-    def sink(replay: Replay):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            write_chunks(batch, replay.output)
-
-        return write
+    def build(stream: DataFrame, replay: Replay):
+        return stream.writeStream.foreachBatch(chunk_batches(spark, f"{replay.root}/carried", replay.output, 500))
 
-    replay = _seq_fold(
-        spark, base, "letter_numbers", "_lane", steps.chunks(500, ["seq", "letter", "number"]),
-        schema, ["seq", "letter", "number"], "chunk-sink-stream", sink=sink,
-    )
+    replay = replay_table(spark, table, "seq", build, "chunk-sink-stream", SLICES)
     return read_batches(spark, replay.output, schema)
 
 
@@ -455,9 +468,11 @@ def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:
     import json
     import os
 
+    _prepare(spark)
+    table = read(spark, base, "letter_numbers")
     schema = "seq BIGINT, letter STRING, number INT, chunk_id BIGINT"
 
-    def sink(replay: Replay):
+    def build(stream: DataFrame, replay: Replay):
         target = replay.output[len("file:"):] if replay.output.startswith("file:") else replay.output
 
         def handler(rows) -> None:
@@ -472,15 +487,14 @@ def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:
                         f.write(json.dumps(item) + "\n")
                 os.replace(path + ".part", path)
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            deliver(batch.repartition("chunk_id"), handler)
+        def release(rows: DataFrame) -> None:
+            deliver(rows.repartition("chunk_id"), handler)
 
-        return write
+        return stream.writeStream.foreachBatch(
+            chunk_batches(spark, f"{replay.root}/carried", replay.output, 500, release=release)
+        )
 
-    replay = _seq_fold(
-        spark, base, "letter_numbers", "_lane", steps.chunks(500, ["seq", "letter", "number"]),
-        schema, ["seq", "letter", "number"], "custom-sink", sink=sink,
-    )
+    replay = replay_table(spark, table, "seq", build, "custom-sink", SLICES)
     try:
         return spark.read.schema(schema).json(replay.output)
     except Exception:
