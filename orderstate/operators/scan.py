@@ -39,7 +39,8 @@ ROWS_PER_BUCKET_CONF = "orderstate.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS_CONF = "orderstate.scan.minBuckets"
 
-_LANE = "_scan_lane"
+LANE = "_scan_lane"
+_LANE = LANE
 _UNB = Window.unboundedPreceding
 
 
@@ -126,6 +127,29 @@ def _lane_key(lane: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in lane])
 
 
+def lane_window(
+    df: DataFrame, lane: Sequence[str], order: Sequence[str], bucket: str, dedup_key: str | None = None
+) -> tuple[DataFrame, Window]:
+    """Add the lane key column and return the window over ``(lane, bucket)`` in ``order``.
+
+    With ``dedup_key`` (the last order column) redelivered copies, which sit
+    next to each other in that window, are dropped.
+    """
+    order = list(order)
+    if dedup_key is not None and order[-1] != dedup_key:
+        raise ValueError("dedup_key must be the last order column")
+    data = df.withColumn(LANE, _lane_key(lane))
+    w = Window.partitionBy(LANE, bucket).orderBy(*[F.col(c) for c in order])
+    if dedup_key is not None:
+        same = F.lag(dedup_key).over(w) == F.col(dedup_key)
+        data = (
+            data.withColumn("_scan_copy", F.coalesce(same, F.lit(False)))
+            .where(~F.col("_scan_copy"))
+            .drop("_scan_copy")
+        )
+    return data, w
+
+
 def scan(
     df: DataFrame,
     lane: Sequence[str],
@@ -143,21 +167,11 @@ def scan(
     then be the last order column.
     """
     order = list(order)
-    if dedup_key is not None and order[-1] != dedup_key:
-        raise ValueError("dedup_key must be the last order column")
     parts = [_LANE, bucket]
-    data = df.withColumn(_LANE, _lane_key(lane))
+    data, w = lane_window(df, lane, order, bucket, dedup_key)
     base_columns = [c for c in df.columns if c != _LANE]
     ordering = [F.col(c) for c in order]
-    w = Window.partitionBy(*parts).orderBy(*ordering)
     w_desc = Window.partitionBy(*parts).orderBy(*[F.col(c).desc() for c in order])
-    if dedup_key is not None:
-        same = F.lag(dedup_key).over(w) == F.col(dedup_key)
-        data = (
-            data.withColumn("_scan_copy", F.coalesce(same, F.lit(False)))
-            .where(~F.col("_scan_copy"))
-            .drop("_scan_copy")
-        )
 
     order_struct = F.struct(*ordering)
     local: list[Column] = []

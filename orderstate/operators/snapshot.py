@@ -62,7 +62,7 @@ def snapshot_counts(
         key, "_epoch", F.col("_pos").alias("trigger_pos"), F.col(time).alias("_trigger_time"),
         *[F.col(c).alias(f"trigger_{c}") for c in order],
     )
-    counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count", stage=stage)
+    counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count")
 
     last = F.max_by(
         F.struct(F.col("_count").alias("count"), F.col(time).alias("t")),

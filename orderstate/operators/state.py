@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstate.operators.scan import LastSeen, Prev, Rank, scan
+from orderstate.operators.scan import LANE, LastSeen, Prev, Rank, lane_window, scan
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -36,24 +36,64 @@ def ttl_counts(
     ttl: int,
     name: str = "count",
     dedup_key: str | None = None,
-    stage: Stage | None = None,
 ) -> DataFrame:
     """Expiring counter per key, renewed by every row: each row's count after it is applied.
 
     The count restarts at 1 on a key's first row and whenever the gap to the
     key's previous row is at least ``ttl``; otherwise it is the previous
     count plus 1. This is not a sliding-window count.
+
+    One ordered pass over ``(key, bucket)`` finds restarts inside each
+    range. A per-range summary (rows, first and last time, where its last
+    inner restart leaves the count) is carried over the ranges of a key with
+    window functions on that small table: a range's first row restarts when
+    the previous range's last time is ``ttl`` or more behind, and the count
+    at the end of a range is either what follows its last restart or the
+    previous range's end count plus its rows. Joining that back completes
+    every row without a second pass over the rows.
     """
-    first = scan(df, key, order, bucket, [Rank("_p"), Prev("_prev_t", F.col(time))], dedup_key=dedup_key)
-    first = first.withColumn(
-        "_restart", F.col("_prev_t").isNull() | ((F.col(time) - F.col("_prev_t")) >= F.lit(ttl))
+    order = list(order)
+    ordering = F.struct(*[F.col(c) for c in order])
+    data, w = lane_window(df, key, order, bucket, dedup_key)
+    gap = F.col(time) - F.lag(time).over(w)
+    data = (
+        data.withColumn("_i", F.row_number().over(w))
+        .withColumn("_inner", F.coalesce(gap >= F.lit(ttl), F.lit(False)))
+        .withColumn("_lr", F.last(F.when(F.col("_inner"), F.col("_i")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    if stage is not None:
-        first = stage(first)
-    second = scan(first, key, order, bucket, [LastSeen("_start", F.when(F.col("_restart"), F.col("_p")))])
-    return second.withColumn(name, (F.col("_p") - F.col("_start") + 1).cast("long")).drop(
-        "_p", "_prev_t", "_restart", "_start"
+    per_range = data.groupBy(LANE, bucket).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.col(time), ordering).alias("_first_t"),
+        F.max_by(F.col(time), ordering).alias("_last_t"),
+        F.max("_lr").alias("_last_inner"),
+    )
+    wl = Window.partitionBy(LANE).orderBy(bucket)
+    upto = wl.rowsBetween(Window.unboundedPreceding, 0)
+    prev_t = F.lag("_last_t").over(wl)
+    ranges = (
+        per_range.withColumn("_head", prev_t.isNull() | ((F.col("_first_t") - prev_t) >= F.lit(ttl)))
+        .withColumn("_rows", F.sum("_n").over(upto))
+        .withColumn(
+            "_reset",
+            F.when(F.col("_last_inner").isNotNull(), F.col("_n") - F.col("_last_inner") + 1).when(
+                F.col("_head"), F.col("_n")
+            ),
+        )
+    )
+    # Count at a range's end = value at the last reset range + rows added since.
+    base = F.last(F.when(F.col("_reset").isNotNull(), F.col("_reset") - F.col("_rows")), ignorenulls=True).over(upto)
+    ranges = ranges.withColumn("_end", base + F.col("_rows"))
+    ranges = ranges.select(
+        LANE, bucket, "_head", F.coalesce(F.lag("_end").over(wl), F.lit(0)).alias("_before")
+    )
+    joined = data.join(ranges, [LANE, bucket])
+    count = (
+        F.when(F.col("_lr").isNotNull(), F.col("_i") - F.col("_lr") + 1)
+        .when(F.col("_head"), F.col("_i"))
+        .otherwise(F.col("_before") + F.col("_i"))
     )
+    keep = [c for c in df.columns if c not in (LANE, name)]
+    return joined.select(*keep, count.cast("long").alias(name))
 
 
 def ttl_lookup(

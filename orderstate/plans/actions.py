@@ -99,8 +99,7 @@ def snapshot_counts_short_ttl(spark: SparkSession, base: str) -> DataFrame:
 def _ttl_category_counts(spark: SparkSession, base: str, ttl: int) -> DataFrame:
     rows = _bucketed(spark, base, _counter_rows)
     counted = ttl_counts(
-        rows, ["behavior", "category_id"], ORDER, BUCKET, "ts", ttl,
-        dedup_key="action_id", stage=stager(spark, "ttl-counts"),
+        rows, ["behavior", "category_id"], ORDER, BUCKET, "ts", ttl, dedup_key="action_id"
     )
     return counted.select("action_id", "behavior", "category_id", "ts", "count")
 

@@ -55,3 +55,24 @@ def test_whole_stream_lane(spark):
     df = df.withColumn("b", F.floor(F.col("k") / 64))
     out = scan(df, [], ["k"], "b", [Rank("pos")])
     assert {r.k: r.pos for r in out.collect()} == {k: k for k in range(1, 1001)}
+
+
+@pytest.mark.parametrize("width", [1, 3, 50, 10_000])
+def test_ttl_counts_match_model_across_ranges(spark, width):
+    from orderstate.operators.state import ttl_counts
+
+    rnd = random.Random(100 + width)
+    rows, t = [], 0
+    for i in range(400):
+        t += rnd.choice([0, 1, 4, 5, 6, 10])  # gaps below, at and above a TTL of 5
+        rows.append((i, rnd.choice(["x", "y", None]), t))
+    rows += [rows[3], rows[200]]  # redelivered copies
+    df = spark.createDataFrame(rows, "k long, lane string, t long").withColumn("b", F.floor(F.col("k") / width))
+    got = {r.k: r["count"] for r in ttl_counts(df, ["lane"], ["k"], "b", "t", 5, dedup_key="k").collect()}
+    expected, state = {}, {}
+    for k, lane, t in sorted(set(rows)):
+        count, last = state.get(lane, (0, None))
+        count = 1 if last is None or t - last >= 5 else count + 1
+        state[lane] = (count, t)
+        expected[k] = count
+    assert got == expected
