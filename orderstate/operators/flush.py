@@ -117,8 +117,10 @@ def fold_values(order: str, value: Column, zero: Column, merge, finish=None) ->
     """A user reducer or accumulator as a flush aggregate.
 
     The segment's values are folded in ``order`` with ``merge(acc, x)`` from
-    ``zero``, then ``finish(acc)``; nulls are skipped. Segments are bounded
-    by the flush period, so the list a fold walks is short.
+    ``zero``, then ``finish(acc)``; nulls are skipped. The fold walks the
+    segment as one list: with one lane per key a segment holds at most
+    ``n - 1`` rows, but a whole-stream segment of a rare key can be long, so
+    prefer built-in aggregates (which combine partially) there.
     """
 
     def run(masked: Column) -> Column:

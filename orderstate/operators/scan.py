@@ -231,11 +231,11 @@ def scan(
                 .over(wl_desc.rowsBetween(_UNB, -1))
                 .alias(tmp(op, "o"))
             )
+    # The summary grows with the number of ranges (and lanes), so it is not
+    # broadcast blindly: adaptive execution measures it at run time and
+    # broadcasts it under its threshold, else joins by sort-merge, where only
+    # the summary moves because the rows already sit on the join keys.
     offsets_df = per_bucket.select(*parts, *offsets)
-    if not lane:
-        # One lane: the summary has one row per bucket, a count fixed by the
-        # bucket width, so it is safe to broadcast.
-        offsets_df = F.broadcast(offsets_df)
     joined = data.join(offsets_df, parts)
 
     out = []
