@@ -37,26 +37,22 @@ def _prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def _fold(stream: DataFrame, key: str, processor: OrderedFold, schema: str, event_time: bool = False, initial=None):
+def _fold(stream: DataFrame, key: str, processor: OrderedFold, schema: str, event_time: bool = False):
     # Python stateful grouping mishandles null keys, so a key is carried as a
     # never-null pair (is null, value or a default); the step reads the real
     # key from its rows.
-    if key == "_lane":
-        group = ["_lane"]
-    else:
-        dtype = stream.schema[key].dataType.simpleString()
-        default = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
-        stream = stream.withColumn("_key_null", F.col(key).isNull()).withColumn(
-            "_key_value", F.coalesce(F.col(key), default)
-        )
-        group = ["_key_null", "_key_value"]
-        processor.key_column = key
+    dtype = stream.schema[key].dataType.simpleString()
+    default = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+    stream = stream.withColumn("_key_null", F.col(key).isNull()).withColumn(
+        "_key_value", F.coalesce(F.col(key), default)
+    )
+    group = ["_key_null", "_key_value"]
+    processor.key_column = key
     return stream.groupBy(*group).transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=schema,
         outputMode="Append",
         timeMode="EventTime" if event_time else "None",
-        initialState=initial,
     )
 
 
@@ -130,30 +126,19 @@ def latest_value_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ordered folds over seq-ordered streams ------------------------------------
 
-def _seq_fold(spark, base, table_name, key, step, schema, columns, name, initial=None, start=None, sink=None):
+def _seq_fold(spark, base, table_name, key, step, schema, columns, name):
+    """Replay a ``seq``-ordered table through a keyed ``OrderedFold``; rows of a key arrive in order."""
     _prepare(spark)
     table = read(spark, base, table_name)
-    order = "seq"
     input_schema = StructType([f for f in table.schema.fields if f.name in columns])
 
     def build(stream: DataFrame, replay: Replay):
-        rows = stream.select(*columns)
-        if key == "_lane":
-            rows = rows.withColumn("_lane", F.lit(0))
         processor = OrderedFold(
-            step, input_schema if key != "_lane" else StructType(input_schema.fields),
-            [f.split(" ")[0] for f in schema.split(", ")], [order], dedup=order,
-            initial=(lambda k, frame: {"pos": int(frame["offset"].iloc[0])}) if initial is not None else None,
-            start=start,
+            step, input_schema, [f.split(" ")[0] for f in schema.split(", ")], ["seq"], dedup="seq"
         )
-        out = _fold(rows, key, processor, schema, initial=initial)
-        writer = out.writeStream
-        if sink is not None:
-            return writer.foreachBatch(sink(replay))
-        return writer.foreachBatch(write_batch(replay.output))
+        return _appended(_fold(stream.select(*columns), key, processor, schema), replay)
 
-    replay = replay_table(spark, table, order, build, name, SLICES)
-    return replay
+    return replay_table(spark, table, "seq", build, name, SLICES)
 
 
 def count_window_avg_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -170,7 +155,7 @@ def flush_per_key_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-letter reducing flush every 10th record, over a stream."""
     schema = "letter STRING, trigger_seq BIGINT, trigger_pos BIGINT, total BIGINT"
     replay = _seq_fold(
-        spark, base, "letter_numbers", "letter", steps.flush_every(10, "letter", "number", "seq", False),
+        spark, base, "letter_numbers", "letter", steps.flush_every(10, "letter", "number", "seq"),
         schema, ["seq", "letter", "number"], "flush-per-key-stream",
     )
     return read_batches(spark, replay.output, schema)

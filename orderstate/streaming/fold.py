@@ -44,8 +44,7 @@ class OrderedFold(StatefulProcessor):
     ``output_columns`` the frame ``step`` returns. ``order`` columns sort a
     key's rows; ``dedup`` names the record key that identifies copies.
     ``event_time`` (epoch milliseconds column) switches on watermark
-    buffering. ``initial(key, row) -> state`` seeds state from an initial
-    state frame.
+    buffering. ``start`` is the state of a key seen for the first time.
     """
 
     def __init__(
@@ -56,7 +55,6 @@ class OrderedFold(StatefulProcessor):
         order: Sequence[str],
         dedup: str | None = None,
         event_time: str | None = None,
-        initial: Callable[[Any, pd.DataFrame], dict] | None = None,
         start: dict | None = None,
         key_column: str | None = None,
     ):
@@ -66,7 +64,6 @@ class OrderedFold(StatefulProcessor):
         self.order = list(order)
         self.dedup = dedup
         self.event_time = event_time
-        self.initial = initial
         self.start = start or {}
         self.key_column = key_column
 
@@ -110,10 +107,6 @@ class OrderedFold(StatefulProcessor):
         return state, out
 
     # -- callbacks -----------------------------------------------------
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        if self.initial is not None:
-            self._save(self.initial(key[0] if isinstance(key, tuple) else key, initialState))
-
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frames = [f for f in rows if len(f)]
         new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=self.input_schema.names)

@@ -53,7 +53,7 @@ def count_window_avg(n: int, value: str, end: str):
     return step
 
 
-def flush_every(n: int, key_col: str, value: str, order: str, whole_stream: bool):
+def flush_every(n: int, key_col: str, value: str, order: str):
     """Reducing flush: at every n-th row of the lane, the sum of the row's key buffer (trigger dropped)."""
 
     def step(lane, state, rows):
@@ -77,39 +77,6 @@ def flush_every(n: int, key_col: str, value: str, order: str, whole_stream: bool
     return step
 
 
-def running_count(columns: list[str]):
-    """Running count of the lane, continuing from the state's ``pos`` (seeded from saved counts)."""
-
-    def step(lane, state, rows):
-        pos = state.get("pos", 0)
-        out = []
-        for r in rows.itertuples(index=False):
-            pos += 1
-            out.append(tuple(_val(getattr(r, c)) for c in columns) + (pos,))
-        state["pos"] = pos
-        return state, _frame(out, [*columns, "running_count"])
-
-    return step
-
-
-def chunks(size: int, columns: list[str]):
-    """Threshold sink: release chunks of exactly ``size`` rows; hold the rest in state."""
-
-    def step(lane, state, rows):
-        held = state.get("held", [])
-        chunk = state.get("chunk", 0)
-        out = []
-        for r in rows.itertuples(index=False):
-            held.append([_val(getattr(r, c)) for c in columns])
-            if len(held) == size:
-                out.extend(tuple(h) + (chunk,) for h in held)
-                held, chunk = [], chunk + 1
-        state["held"], state["chunk"] = held, chunk
-        return state, _frame(out, [*columns, "chunk_id"])
-
-    return step
-
-
 def match_rules(rules: list[dict], symbol: str, order: list[str], active: str, payload: list[str]):
     """"A then B": per rule, every waiting a-row meets the first later b-row; emitting precedes buffering."""
 
@@ -180,25 +147,6 @@ def snapshot(category: str, time: str, ttl: int, n: int, columns: list[str]):
     return step
 
 
-def ttl_lookup(write_flag: str, read_flag: str, time: str, value: str, ttl: int, columns: list[str]):
-    """Expiring value: writes store ``value`` at ``time``; each read gets it while younger than ``ttl``."""
-
-    def step(key, state, rows):
-        stored = state.get("stored")
-        out = []
-        for r in rows.itertuples(index=False):
-            t = _val(getattr(r, time))
-            if bool(getattr(r, read_flag)):
-                live = stored is not None and t - stored[0] < ttl
-                out.append(tuple(_val(getattr(r, x)) for x in columns) + ((stored[1] if live else None),))
-            if bool(getattr(r, write_flag)):
-                stored = [t, _val(getattr(r, value))]
-        state["stored"] = stored
-        return state, _frame(out, [*columns, "state_value"])
-
-    return step
-
-
 def previous_value(time: str, ttl: int, values: list[str], columns: list[str]):
     """Single value with a TTL: each row reads the previous row's values if younger than ``ttl``, then writes."""
 
