@@ -63,7 +63,29 @@ def snapshot_counts(
         *[F.col(c).alias(f"trigger_{c}") for c in order],
     )
     counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count")
+    return report_live(counted, triggers, key, category, order, bucket, time, ttl)
 
+
+def report_live(
+    counted: DataFrame,
+    triggers: DataFrame,
+    key: str,
+    category: str,
+    order: Sequence[str],
+    bucket: str,
+    time: str,
+    ttl: int,
+) -> DataFrame:
+    """Join each trigger to the live counters of its key.
+
+    ``counted`` holds rows with ``_epoch`` and their counter value ``_count``;
+    ``triggers`` holds key, ``_epoch``, ``trigger_pos``, ``_trigger_time`` and
+    ``trigger_<c>`` columns. A category's last row in an epoch stays its
+    latest row for the following epochs until its next row, so each state is
+    repeated over that bounded range of epochs and equi-joined on
+    (key, epoch).
+    """
+    order = list(order)
     last = F.max_by(
         F.struct(F.col("_count").alias("count"), F.col(time).alias("t")),
         F.struct(*[F.col(c) for c in order]),

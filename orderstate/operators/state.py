@@ -36,6 +36,7 @@ def ttl_counts(
     ttl: int,
     name: str = "count",
     dedup_key: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Expiring counter per key, renewed by every row: each row's count after it is applied.
 
@@ -51,18 +52,26 @@ def ttl_counts(
     at the end of a range is either what follows its last restart or the
     previous range's end count plus its rows. Joining that back completes
     every row without a second pass over the rows.
+
+    ``weight`` (a column, default 1 per row) lets a row stand for several:
+    a carried counter enters as one row weighing its count, so a stream can
+    continue counters from an earlier micro-batch.
     """
     order = list(order)
     ordering = F.struct(*[F.col(c) for c in order])
     data, w = lane_window(df, key, order, bucket, dedup_key)
     gap = F.col(time) - F.lag(time).over(w)
+    upto_row = w.rowsBetween(Window.unboundedPreceding, 0)
+    size = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    # _i: weight so far in the range; _lr: weight before the latest restart.
     data = (
-        data.withColumn("_i", F.row_number().over(w))
+        data.withColumn("_wt", size)
+        .withColumn("_i", F.sum("_wt").over(upto_row))
         .withColumn("_inner", F.coalesce(gap >= F.lit(ttl), F.lit(False)))
-        .withColumn("_lr", F.last(F.when(F.col("_inner"), F.col("_i")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_lr", F.last(F.when(F.col("_inner"), F.col("_i") - F.col("_wt")), ignorenulls=True).over(upto_row))
     )
     per_range = data.groupBy(LANE, bucket).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.sum("_wt").alias("_n"),
         F.min_by(F.col(time), ordering).alias("_first_t"),
         F.max_by(F.col(time), ordering).alias("_last_t"),
         F.max("_lr").alias("_last_inner"),
@@ -75,7 +84,7 @@ def ttl_counts(
         .withColumn("_rows", F.sum("_n").over(upto))
         .withColumn(
             "_reset",
-            F.when(F.col("_last_inner").isNotNull(), F.col("_n") - F.col("_last_inner") + 1).when(
+            F.when(F.col("_last_inner").isNotNull(), F.col("_n") - F.col("_last_inner")).when(
                 F.col("_head"), F.col("_n")
             ),
         )
@@ -88,7 +97,7 @@ def ttl_counts(
     )
     joined = data.join(ranges, [LANE, bucket])
     count = (
-        F.when(F.col("_lr").isNotNull(), F.col("_i") - F.col("_lr") + 1)
+        F.when(F.col("_lr").isNotNull(), F.col("_i") - F.col("_lr"))
         .when(F.col("_head"), F.col("_i"))
         .otherwise(F.col("_before") + F.col("_i"))
     )

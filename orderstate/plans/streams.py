@@ -23,7 +23,7 @@ from orderstate.sources.cleaning import parsed_readings
 from orderstate.sources.replay import Replay, replay_table
 from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
 from orderstate.streaming import steps
-from orderstate.streaming.carry import chunk_batches, flush_batches, running_count_batches
+from orderstate.streaming.carry import chunk_batches, flush_batches, running_count_batches, snapshot_batches
 from orderstate.streaming.fold import OrderedFold, finish_fold
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -331,16 +331,42 @@ def ttl_category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
-    """The flagship click statistics as a restartable stream, each snapshot row emitted once."""
+    """The flagship click statistics as a restartable stream, each snapshot row emitted once.
+
+    Every micro-batch runs the batch snapshot operators in parallel over the
+    rows the event-time watermark has released, continuing from a small
+    carried state (positions, counters, waiting rows); the end of the
+    replay releases the rest.
+    """
+    _prepare(spark)
+    table = read(spark, base, "user_actions")
     schema = (
         "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_ts BIGINT, "
         "category_id INT, count BIGINT"
     )
-    cols = ["action_id", "behavior", "category_id", "ts"]
-    valid = is_behavior(F.col("behavior")) & F.col("category_id").isNotNull()
-    step = steps.snapshot("category_id", "ts", 604_800, 100, ["action_id", "ts"])
-    _, out, _ = _actions_fold(spark, base, F.when(valid, F.col("behavior")), step, schema, cols, "click-stats-stream")
-    return out
+    holder = {}
+
+    def build(stream: DataFrame, replay: Replay):
+        behavior = canonical_behavior(F.col("behavior"))
+        rows = stream.where(is_behavior(behavior) & F.col("category_id").isNotNull()).select(
+            "action_id", behavior.alias("behavior"), "category_id", "ts"
+        )
+        process = snapshot_batches(spark, f"{replay.root}/carried", replay.output, 604_800, 100)
+        holder["process"], holder["schema"] = process, rows.schema
+        return rows.writeStream.foreachBatch(process)
+
+    replay = replay_table(spark, table, "action_id", build, "click-stats-stream", SLICES)
+    last = _last_batch_id(spark, replay.output)
+    empty = spark.createDataFrame([], holder["schema"])
+    holder["process"](empty, (last if last is not None else -1) + 1, final=True)
+    return read_batches(spark, replay.output, schema)
+
+
+def _last_batch_id(spark: SparkSession, folder: str) -> int | None:
+    try:
+        return spark.read.parquet(folder).agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return None
 
 
 def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:

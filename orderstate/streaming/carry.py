@@ -204,3 +204,114 @@ def flush_batches(spark: SparkSession, root: str, output: str, n: int = 1000):
         progress.save(spark.createDataFrame([(int(count), last_seq)], PROGRESS), batch_id)
 
     return process
+
+
+def snapshot_batches(
+    spark: SparkSession, root: str, output: str, ttl: int, n: int = 100, lateness: int = 259_200
+):
+    """``foreachBatch`` function for per-behaviour click snapshots over a stream with late rows.
+
+    Input rows: ``action_id, behavior, category_id, ts`` (valid, canonical).
+    Rows wait in a carried table until the event-time watermark (largest
+    ``ts`` seen minus ``lateness`` seconds) passes them; ready rows are then
+    ranked in their behaviour lane after the carried position, counted after
+    the carried per-category counters (each enters as one row weighing its
+    count) and reported at every ``n``-th row, all with the parallel batch
+    operators. Carried between batches: the clock (largest ``ts`` and the
+    last processed position), one position per behaviour, one counter per
+    (behaviour, category) and the waiting rows.
+
+    The returned function takes ``final=True`` to process every waiting row
+    (the end of a bounded replay).
+    """
+    from orderstate.operators.scan import Rank, scan, stage
+    from orderstate.operators.snapshot import report_live
+    from orderstate.operators.state import ttl_counts
+
+    order = ["ts", "action_id"]
+    clock = CarriedState(spark, f"{root}/clock", "max_ts BIGINT, done_ts BIGINT, done_id BIGINT")
+    lanes = CarriedState(spark, f"{root}/lanes", "behavior STRING, pos BIGINT")
+    counters = CarriedState(
+        spark, f"{root}/counters", "behavior STRING, category_id INT, count BIGINT, ts BIGINT, action_id BIGINT"
+    )
+    waiting = CarriedState(spark, f"{root}/waiting", "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT")
+    columns = ["action_id", "behavior", "category_id", "ts"]
+
+    def process(batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        prev = clock.last_before(batch_id)
+        clk = scalar_state(clock.read(prev) if prev is not None else None, {"max_ts": None, "done_ts": None, "done_id": None})
+        new = batch.select(*columns)
+        rows = waiting.read(prev).unionByName(new)
+        if clk["done_ts"] is not None:
+            # Rows at or before the last processed position are copies.
+            after = (F.col("ts") > F.lit(clk["done_ts"])) | (
+                (F.col("ts") == F.lit(clk["done_ts"])) & (F.col("action_id") > F.lit(clk["done_id"]))
+            )
+            rows = rows.where(after)
+        seen = new.agg(F.max("ts")).first()[0]
+        max_ts = max(v for v in (clk["max_ts"], seen) if v is not None) if (clk["max_ts"] is not None or seen is not None) else None
+        if final:
+            ready, later = rows, rows.where(F.lit(False))
+        elif max_ts is None:
+            ready, later = rows.where(F.lit(False)), rows
+        else:
+            mark = F.lit(max_ts - lateness)
+            ready, later = rows.where(F.col("ts") <= mark), rows.where(F.col("ts") > mark)
+        waiting.save(later.dropDuplicates(["action_id"]), batch_id)
+
+        ready = stage(ready, spark, f"snapshot-ready-{batch_id}")
+        ready = bucketed(spark, ready, "ts")
+        start = lanes.read(prev).withColumnRenamed("pos", "_start")
+        ranked = scan(ready, ["behavior"], order, BUCKET, [Rank("_rank")], dedup_key="action_id")
+        ranked = (
+            ranked.join(start, "behavior", "left")
+            .withColumn("_pos", F.col("_rank") + F.coalesce(F.col("_start"), F.lit(0)))
+            .withColumn("_trig", (F.col("_pos") % n) == 0)
+            .withColumn("_epoch", F.floor((F.col("_pos") - 1) / n).cast("long"))
+        )
+        ranked = stage(ranked.drop("_rank", "_start"), spark, f"snapshot-ranked-{batch_id}")
+
+        seeds = counters.read(prev).join(start, "behavior", "left").select(
+            "action_id", "behavior", "category_id", "ts",
+            F.col("count").alias("_weight"),
+            F.floor((F.coalesce(F.col("_start"), F.lit(0)) - 1) / n).cast("long").alias("_epoch"),
+        )
+        seeds = seeds.withColumn(BUCKET, F.lit(None).cast("long"))
+        rows_in = ranked.select(*columns, F.lit(1).cast("long").alias("_weight"), "_epoch", BUCKET)
+        low = ranked.agg(F.min(BUCKET)).first()[0]
+        # Carried counters sort before every ready row; they join the lowest range.
+        seeds = seeds.withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
+        counted = ttl_counts(
+            rows_in.unionByName(seeds), ["behavior", "category_id"], order, BUCKET, "ts", ttl,
+            name="_count", weight="_weight",
+        )
+        counted = stage(counted, spark, f"snapshot-counted-{batch_id}")
+
+        triggers = ranked.where("_trig").select(
+            "behavior", "_epoch", F.col("_pos").alias("trigger_pos"), F.col("ts").alias("_trigger_time"),
+            *[F.col(c).alias(f"trigger_{c}") for c in order],
+        )
+        report = report_live(counted, triggers, "behavior", "category_id", order, BUCKET, "ts", ttl)
+        report.select(
+            "behavior", "trigger_pos", "trigger_action_id", "trigger_ts", "category_id", "count"
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+
+        last = F.max_by(F.struct(F.col("_count").alias("count"), "ts", "action_id"), F.struct(*order))
+        counters.save(
+            counted.groupBy("behavior", "category_id").agg(last.alias("_l")).select(
+                "behavior", "category_id", F.col("_l.count").alias("count"), F.col("_l.ts").alias("ts"),
+                F.col("_l.action_id").alias("action_id"),
+            ),
+            batch_id,
+        )
+        moved = ranked.groupBy("behavior").agg(F.max("_pos").alias("pos"))
+        kept = lanes.read(prev).join(moved.select("behavior"), "behavior", "left_anti")
+        lanes.save(moved.unionByName(kept), batch_id)
+        done = ranked.agg(F.max(F.struct(*order)).alias("d")).first()["d"]
+        done_ts, done_id = (done["ts"], done["action_id"]) if done is not None else (clk["done_ts"], clk["done_id"])
+        clock.save(
+            spark.createDataFrame([(max_ts, done_ts, done_id)], "max_ts BIGINT, done_ts BIGINT, done_id BIGINT"),
+            batch_id,
+        )
+
+    return process

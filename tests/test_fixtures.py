@@ -128,3 +128,11 @@ def test_user_reducer_and_accumulator(spark):
     aggs = {"largest": largest, "mean": mean, "check_max": (F.max, F.col("v")), "check_avg": (F.avg, F.col("v"))}
     out = flush_every(df, "k", ["o"], "b", 3, aggs, whole_stream=True).collect()
     assert out and all(r.largest == r.check_max and r.mean == r.check_avg for r in out)
+
+
+def test_expiring_counter_continues_from_a_weighted_row(spark):
+    # The first row stands for a carried counter of 5 at time 0.
+    rows = [(1, "k", 1, 0, 5), (2, "k", 1, 3, 1), (3, "k", 1, 20, 1), (4, "k", 1, 21, 1)]
+    df = _bucketed(spark, rows, "o long, k string, c int, t long, w long", "o")
+    out = ttl_counts(df, ["k", "c"], ["o"], "b", "t", 10, weight="w")
+    assert [r["count"] for r in out.orderBy("o").collect()] == [5, 6, 1, 2]
