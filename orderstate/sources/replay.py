@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderstate.session import work_dir
 
 RUN_TIMEOUT_SECONDS = 1800
+STATE_PARTITIONS_CONF = "orderstate.stream.statePartitions"
 
 
 class Replay:
@@ -50,18 +51,34 @@ class Replay:
     def stream(self, schema) -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(self.source)
 
+    def state_partitions(self) -> int:
+        """Partitions of a query's state: ``orderstate.stream.statePartitions``, else the cluster's cores.
+
+        A stateful query fixes this number in its checkpoint at its first
+        start; sizing it to the cores (not a session default meant for batch
+        shuffles) keeps per-partition state stores few and busy.
+        """
+        value = self.spark.conf.get(STATE_PARTITIONS_CONF, None)
+        return int(value) if value else self.spark.sparkContext.defaultParallelism
+
     def run(self, writer: DataStreamWriter) -> None:
         """Start from the checkpoint, drain what is available, stop."""
-        query = (
-            writer.option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions()))
         try:
-            if not query.awaitTermination(RUN_TIMEOUT_SECONDS):
-                raise TimeoutError(f"streaming run did not finish in {RUN_TIMEOUT_SECONDS} s")
+            query = (
+                writer.option("checkpointLocation", self.checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+            try:
+                if not query.awaitTermination(RUN_TIMEOUT_SECONDS):
+                    raise TimeoutError(f"streaming run did not finish in {RUN_TIMEOUT_SECONDS} s")
+            finally:
+                query.stop()
         finally:
-            query.stop()
+            self.spark.conf.set(key, previous)
 
 
 def replay_table(
