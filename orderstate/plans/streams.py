@@ -19,7 +19,7 @@ from orderstate.operators.ordering import resume_offsets
 from orderstate.operators.patterns import BROADCAST_RULE_ROWS
 from orderstate.plans.common import read
 from orderstate.session import ship_package
-from orderstate.sources.cleaning import parsed_readings
+from orderstate.sources.cleaning import parsed_readings, quarantine_readings
 from orderstate.sources.replay import Replay, replay_table
 from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
 from orderstate.streaming import steps
@@ -78,26 +78,27 @@ def category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rainfall_grade_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Rainfall grade histogram per year over a stream; invalid readings go to a quarantine folder."""
+    """Rainfall grade histogram per year over a stream; invalid readings go to a quarantine folder.
+
+    Two queries read the same source: the histogram (built-in streaming
+    aggregation after cross-batch de-duplication) and a stateless
+    quarantine writer that stores each batch's rejected readings with their
+    reason as they arrive.
+    """
     _prepare(spark)
     table = read(spark, base, "rainfall_readings")
 
     def build(stream: DataFrame, replay: Replay):
-        rows = parsed_readings(stream.dropDuplicates(["reading_id"]))
-        valid = rows.reading_at.isNotNull() & F.coalesce(rows.mm.between(0, 269), F.lit(False))
-        marked = rows.withColumn("_valid", valid)
         quarantine = f"{replay.root}/quarantine"
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.where(~F.col("_valid")).select("reading_id", "reading_time", "mm").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/batch_id={batch_id:012d}")
+        def write_rejects(batch: DataFrame, batch_id: int) -> None:
+            quarantine_readings(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id:012d}")
 
-        marked.writeStream.foreachBatch(write).option("checkpointLocation", f"{replay.checkpoint}-quarantine").trigger(
-            availableNow=True
-        ).start().awaitTermination()
+        replay.run(stream.writeStream.foreachBatch(write_rejects), checkpoint=f"{replay.checkpoint}-quarantine")
+        rows = parsed_readings(stream.dropDuplicates(["reading_id"]))
+        valid = rows.reading_at.isNotNull() & F.coalesce(rows.mm.between(0, 269), F.lit(False))
         counts = (
-            marked.where("_valid")
+            rows.where(valid)
             .groupBy(F.year("reading_at").alias("year"), rain_grade(F.col("mm")).alias("grade"))
             .agg(F.count(F.lit(1)).alias("readings"))
         )

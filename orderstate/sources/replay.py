@@ -61,14 +61,14 @@ class Replay:
         value = self.spark.conf.get(STATE_PARTITIONS_CONF, None)
         return int(value) if value else self.spark.sparkContext.defaultParallelism
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, checkpoint: str | None = None) -> None:
         """Start from the checkpoint, drain what is available, stop."""
         key = "spark.sql.shuffle.partitions"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, str(self.state_partitions()))
         try:
             query = (
-                writer.option("checkpointLocation", self.checkpoint)
+                writer.option("checkpointLocation", checkpoint or self.checkpoint)
                 .trigger(availableNow=True)
                 .start()
             )
