@@ -23,7 +23,13 @@ from orderstate.sources.cleaning import parsed_readings, quarantine_readings
 from orderstate.sources.replay import Replay, replay_table
 from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
 from orderstate.streaming import steps
-from orderstate.streaming.carry import chunk_batches, flush_batches, running_count_batches, snapshot_batches
+from orderstate.streaming.carry import (
+    chunk_batches,
+    flush_batches,
+    running_count_batches,
+    snapshot_batches,
+    ttl_count_batches,
+)
 from orderstate.streaming.fold import OrderedFold, finish_fold
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -320,15 +326,16 @@ def _actions_fold(spark, base, key_expr, step, schema, columns, name, rules_for=
 
 
 def ttl_category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Expiring (behaviour, category) counters over a stream with late rows; each action's count once."""
+    """Expiring (behaviour, category) counters over a stream with late rows; each action's count once.
+
+    Released rows are counted with the batch operator after the counters
+    carried from earlier micro-batches.
+    """
     schema = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT, count BIGINT"
-    cols = ["action_id", "behavior", "category_id", "ts"]
-    valid = is_behavior(F.col("behavior")) & F.col("category_id").isNotNull()
-    key = F.when(valid, F.concat_ws("|", F.col("behavior"), F.col("category_id").cast("string")))
-    _, out, _ = _actions_fold(
-        spark, base, key, steps.ttl_counts("category_id", "ts", 604_800, cols), schema, cols, "ttl-counts-stream"
+    return _released_actions(
+        spark, base, "ttl-counts-stream", schema,
+        lambda root, output: ttl_count_batches(spark, root, output, 604_800),
     )
-    return out
 
 
 def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
@@ -339,12 +346,20 @@ def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     carried state (positions, counters, waiting rows); the end of the
     replay releases the rest.
     """
-    _prepare(spark)
-    table = read(spark, base, "user_actions")
     schema = (
         "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_ts BIGINT, "
         "category_id INT, count BIGINT"
     )
+    return _released_actions(
+        spark, base, "click-stats-stream", schema,
+        lambda root, output: snapshot_batches(spark, root, output, 604_800, 100),
+    )
+
+
+def _released_actions(spark: SparkSession, base: str, name: str, schema: str, make) -> DataFrame:
+    """Replay valid user actions through an event-time micro-batch job and return what it wrote."""
+    _prepare(spark)
+    table = read(spark, base, "user_actions")
     holder = {}
 
     def build(stream: DataFrame, replay: Replay):
@@ -352,14 +367,11 @@ def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
         rows = stream.where(is_behavior(behavior) & F.col("category_id").isNotNull()).select(
             "action_id", behavior.alias("behavior"), "category_id", "ts"
         )
-        process = snapshot_batches(spark, f"{replay.root}/carried", replay.output, 604_800, 100)
-        holder["process"], holder["schema"] = process, rows.schema
-        return rows.writeStream.foreachBatch(process)
-
-    replay = replay_table(spark, table, "action_id", build, "click-stats-stream", SLICES)
-    last = _last_batch_id(spark, replay.output)
-    empty = spark.createDataFrame([], holder["schema"])
-    holder["process"](empty, (last if last is not None else -1) + 1, final=True)
+        holder["job"], holder["schema"] = make(f"{replay.root}/carried", replay.output), rows.schema
+        return rows.writeStream.foreachBatch(holder["job"])
+
+    replay = replay_table(spark, table, "action_id", build, name, SLICES)
+    holder["job"].finish(replay.output, holder["schema"])
     return read_batches(spark, replay.output, schema)
 
 

@@ -206,60 +206,89 @@ def flush_batches(spark: SparkSession, root: str, output: str, n: int = 1000):
     return process
 
 
+class EventTimeBatches:
+    """Release rows in event-time order across micro-batches, then fold them with batch operators.
+
+    Carried per batch id: the clock (largest event time seen and the last
+    processed position ``(time, record key)``) and the rows still waiting
+    for the watermark (largest time minus ``lateness``). Each batch hands
+    the released rows, copies and already processed positions removed, to
+    ``fold(ready, prev_id, batch_id)``, which writes its output and saves
+    its own carried tables under the same batch id. ``final=True`` releases
+    every waiting row (the end of a bounded replay).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: str, time: str, key: str, lateness: int, fold):
+        self.spark, self.time, self.key, self.lateness, self.fold = spark, time, key, lateness, fold
+        self.columns = StructType.fromDDL(columns).names
+        self.clock = CarriedState(spark, f"{root}/clock", "max_t BIGINT, done_t BIGINT, done_key BIGINT")
+        self.waiting = CarriedState(spark, f"{root}/waiting", columns)
+
+    def __call__(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        from orderstate.operators.scan import stage
+
+        spark, t, k = self.spark, self.time, self.key
+        prev = self.clock.last_before(batch_id)
+        clk = scalar_state(self.clock.read(prev) if prev is not None else None, {"max_t": None, "done_t": None, "done_key": None})
+        new = batch.select(*self.columns)
+        rows = self.waiting.read(prev).unionByName(new)
+        if clk["done_t"] is not None:
+            # Rows at or before the last processed position are copies.
+            rows = rows.where(
+                (F.col(t) > F.lit(clk["done_t"])) | ((F.col(t) == F.lit(clk["done_t"])) & (F.col(k) > F.lit(clk["done_key"])))
+            )
+        seen = [v for v in (clk["max_t"], new.agg(F.max(t)).first()[0]) if v is not None]
+        max_t = max(seen) if seen else None
+        if final:
+            ready, later = rows, rows.where(F.lit(False))
+        elif max_t is None:
+            ready, later = rows.where(F.lit(False)), rows
+        else:
+            mark = F.lit(max_t - self.lateness)
+            ready, later = rows.where(F.col(t) <= mark), rows.where(F.col(t) > mark)
+        self.waiting.save(later.dropDuplicates([k]), batch_id)
+        ready = stage(ready, spark, f"ready-{batch_id}")
+        self.fold(ready, prev, batch_id)
+        done = ready.agg(F.max(F.struct(t, k)).alias("d")).first()["d"]
+        done_t, done_key = (done[t], done[k]) if done is not None else (clk["done_t"], clk["done_key"])
+        self.clock.save(
+            spark.createDataFrame([(max_t, done_t, done_key)], "max_t BIGINT, done_t BIGINT, done_key BIGINT"), batch_id
+        )
+
+    def finish(self, output: str, schema: StructType) -> None:
+        """Release every waiting row as one more batch after the last one written."""
+        try:
+            last = self.spark.read.parquet(self.clock.root).agg(F.max("batch_id")).first()[0]
+        except Exception:
+            last = None
+        self(self.spark.createDataFrame([], schema), (last if last is not None else -1) + 1, final=True)
+
+
+ACTION_COLUMNS = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT"
+
+
 def snapshot_batches(
     spark: SparkSession, root: str, output: str, ttl: int, n: int = 100, lateness: int = 259_200
-):
-    """``foreachBatch`` function for per-behaviour click snapshots over a stream with late rows.
-
-    Input rows: ``action_id, behavior, category_id, ts`` (valid, canonical).
-    Rows wait in a carried table until the event-time watermark (largest
-    ``ts`` seen minus ``lateness`` seconds) passes them; ready rows are then
-    ranked in their behaviour lane after the carried position, counted after
-    the carried per-category counters (each enters as one row weighing its
-    count) and reported at every ``n``-th row, all with the parallel batch
-    operators. Carried between batches: the clock (largest ``ts`` and the
-    last processed position), one position per behaviour, one counter per
-    (behaviour, category) and the waiting rows.
-
-    The returned function takes ``final=True`` to process every waiting row
-    (the end of a bounded replay).
+) -> EventTimeBatches:
+    """Per-behaviour click snapshots over a stream with late rows, one micro-batch at a time.
+
+    Released rows are ranked in their behaviour lane after the carried
+    position, counted after the carried per-category counters (each enters
+    as one row weighing its count) and reported at every ``n``-th row, all
+    with the parallel batch operators. Carried besides the clock: one
+    position per behaviour and one counter per (behaviour, category).
     """
     from orderstate.operators.scan import Rank, scan, stage
     from orderstate.operators.snapshot import report_live
-    from orderstate.operators.state import ttl_counts
 
     order = ["ts", "action_id"]
-    clock = CarriedState(spark, f"{root}/clock", "max_ts BIGINT, done_ts BIGINT, done_id BIGINT")
     lanes = CarriedState(spark, f"{root}/lanes", "behavior STRING, pos BIGINT")
     counters = CarriedState(
         spark, f"{root}/counters", "behavior STRING, category_id INT, count BIGINT, ts BIGINT, action_id BIGINT"
     )
-    waiting = CarriedState(spark, f"{root}/waiting", "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT")
     columns = ["action_id", "behavior", "category_id", "ts"]
 
-    def process(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        prev = clock.last_before(batch_id)
-        clk = scalar_state(clock.read(prev) if prev is not None else None, {"max_ts": None, "done_ts": None, "done_id": None})
-        new = batch.select(*columns)
-        rows = waiting.read(prev).unionByName(new)
-        if clk["done_ts"] is not None:
-            # Rows at or before the last processed position are copies.
-            after = (F.col("ts") > F.lit(clk["done_ts"])) | (
-                (F.col("ts") == F.lit(clk["done_ts"])) & (F.col("action_id") > F.lit(clk["done_id"]))
-            )
-            rows = rows.where(after)
-        seen = new.agg(F.max("ts")).first()[0]
-        max_ts = max(v for v in (clk["max_ts"], seen) if v is not None) if (clk["max_ts"] is not None or seen is not None) else None
-        if final:
-            ready, later = rows, rows.where(F.lit(False))
-        elif max_ts is None:
-            ready, later = rows.where(F.lit(False)), rows
-        else:
-            mark = F.lit(max_ts - lateness)
-            ready, later = rows.where(F.col("ts") <= mark), rows.where(F.col("ts") > mark)
-        waiting.save(later.dropDuplicates(["action_id"]), batch_id)
-
-        ready = stage(ready, spark, f"snapshot-ready-{batch_id}")
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
         start = lanes.read(prev).withColumnRenamed("pos", "_start")
         ranked = scan(ready, ["behavior"], order, BUCKET, [Rank("_rank")], dedup_key="action_id")
@@ -271,22 +300,8 @@ def snapshot_batches(
         )
         ranked = stage(ranked.drop("_rank", "_start"), spark, f"snapshot-ranked-{batch_id}")
 
-        seeds = counters.read(prev).join(start, "behavior", "left").select(
-            "action_id", "behavior", "category_id", "ts",
-            F.col("count").alias("_weight"),
-            F.floor((F.coalesce(F.col("_start"), F.lit(0)) - 1) / n).cast("long").alias("_epoch"),
-        )
-        seeds = seeds.withColumn(BUCKET, F.lit(None).cast("long"))
-        rows_in = ranked.select(*columns, F.lit(1).cast("long").alias("_weight"), "_epoch", BUCKET)
-        low = ranked.agg(F.min(BUCKET)).first()[0]
-        # Carried counters sort before every ready row; they join the lowest range.
-        seeds = seeds.withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
-        counted = ttl_counts(
-            rows_in.unionByName(seeds), ["behavior", "category_id"], order, BUCKET, "ts", ttl,
-            name="_count", weight="_weight",
-        )
+        counted = _continue_counters(spark, ranked, counters.read(prev), start, n, ttl, order)
         counted = stage(counted, spark, f"snapshot-counted-{batch_id}")
-
         triggers = ranked.where("_trig").select(
             "behavior", "_epoch", F.col("_pos").alias("trigger_pos"), F.col("ts").alias("_trigger_time"),
             *[F.col(c).alias(f"trigger_{c}") for c in order],
@@ -295,23 +310,68 @@ def snapshot_batches(
         report.select(
             "behavior", "trigger_pos", "trigger_action_id", "trigger_ts", "category_id", "count"
         ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
-
-        last = F.max_by(F.struct(F.col("_count").alias("count"), "ts", "action_id"), F.struct(*order))
-        counters.save(
-            counted.groupBy("behavior", "category_id").agg(last.alias("_l")).select(
-                "behavior", "category_id", F.col("_l.count").alias("count"), F.col("_l.ts").alias("ts"),
-                F.col("_l.action_id").alias("action_id"),
-            ),
-            batch_id,
-        )
+        counters.save(_last_counters(counted, order), batch_id)
         moved = ranked.groupBy("behavior").agg(F.max("_pos").alias("pos"))
         kept = lanes.read(prev).join(moved.select("behavior"), "behavior", "left_anti")
         lanes.save(moved.unionByName(kept), batch_id)
-        done = ranked.agg(F.max(F.struct(*order)).alias("d")).first()["d"]
-        done_ts, done_id = (done["ts"], done["action_id"]) if done is not None else (clk["done_ts"], clk["done_id"])
-        clock.save(
-            spark.createDataFrame([(max_ts, done_ts, done_id)], "max_ts BIGINT, done_ts BIGINT, done_id BIGINT"),
-            batch_id,
+
+    return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold)
+
+
+def _continue_counters(spark, rows, carried, start, n, ttl, order, dedup_key=None):
+    """Expiring (behaviour, category) counts of ``rows`` continuing from ``carried`` counters.
+
+    A carried counter joins its pair's lane as one row (its last position,
+    weighing its count) in the lowest range, before every new row.
+    """
+    from orderstate.operators.state import ttl_counts
+
+    columns = ["action_id", "behavior", "category_id", "ts"]
+    epoch = []
+    if start is not None and "_epoch" in rows.columns:
+        carried = carried.join(start, "behavior", "left")
+        epoch = [F.floor((F.coalesce(F.col("_start"), F.lit(0)) - 1) / n).cast("long").alias("_epoch")]
+    low = rows.agg(F.min(BUCKET)).first()[0]
+    seeds = carried.select(
+        *columns, F.col("count").alias("_weight"), *epoch, F.lit(low if low is not None else 0).cast("long").alias(BUCKET)
+    )
+    extra = ["_epoch"] if epoch else []
+    new = rows.select(*columns, F.lit(1).cast("long").alias("_weight"), *extra, BUCKET)
+    both = new.unionByName(seeds.select(*columns, "_weight", *extra, BUCKET))
+    return ttl_counts(
+        both, ["behavior", "category_id"], order, BUCKET, "ts", ttl, name="_count", weight="_weight", dedup_key=dedup_key
+    )
+
+
+def _last_counters(counted: DataFrame, order: list[str]) -> DataFrame:
+    last = F.max_by(F.struct(F.col("_count").alias("count"), "ts", "action_id"), F.struct(*order))
+    return counted.groupBy("behavior", "category_id").agg(last.alias("_l")).select(
+        "behavior", "category_id", F.col("_l.count").alias("count"), F.col("_l.ts").alias("ts"),
+        F.col("_l.action_id").alias("action_id"),
+    )
+
+
+def ttl_count_batches(spark: SparkSession, root: str, output: str, ttl: int, lateness: int = 259_200) -> EventTimeBatches:
+    """Expiring (behaviour, category) counters over a stream with late rows; each action's count once."""
+    order = ["ts", "action_id"]
+    counters = CarriedState(
+        spark, f"{root}/counters", "behavior STRING, category_id INT, count BIGINT, ts BIGINT, action_id BIGINT"
+    )
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        from orderstate.operators.scan import stage
+
+        ready = bucketed(spark, ready, "ts")
+        # Carried counters have other action ids than the released rows, so
+        # the counting pass can drop copies of released rows itself.
+        counted = _continue_counters(
+            spark, ready, counters.read(prev), None, 1, ttl, order, dedup_key="action_id"
         )
+        counted = stage(counted, spark, f"ttl-counted-{batch_id}")
+        carried_ids = counters.read(prev).select(F.col("action_id").alias("_seed_id"))
+        counted.join(carried_ids, counted["action_id"] == carried_ids["_seed_id"], "left_anti").select(
+            "action_id", "behavior", "category_id", "ts", F.col("_count").alias("count")
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        counters.save(_last_counters(counted, order), batch_id)
 
-    return process
+    return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold)
