@@ -54,16 +54,29 @@ def match_rules(
     active: str,
     payload: Sequence[str] = (),
     dedup_key: str | None = None,
+    waiting: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with a rule's first symbol, and its match (null when still pending).
 
     Output: ``rule_id``, key, the first row's order, ``symbol`` and
-    ``payload`` columns, and ``second`` — a struct of the matching row's
-    order and payload columns, or null for a pending row.
+    ``payload`` columns, ``first_symbol``, ``second_symbol``, and ``second``
+    — a struct of the matching row's order and payload columns, or null for
+    a pending row. ``waiting`` adds pending rows carried from earlier input
+    (same columns as a pending output row, all before ``items``), so a
+    stream can continue matching across micro-batches.
     """
     order = list(order)
     sym = broadcast_if_small(rule_symbols(rules), BROADCAST_RULE_ROWS)
     joined = items.join(sym, items[symbol] == sym["symbol"]).where(F.col(active) >= F.col("active_from"))
+    if waiting is not None:
+        carried_rows = waiting.select(
+            *[c for c in waiting.columns if c != "second"],
+            F.col("first_symbol").alias("symbol"),
+            F.lit(True).alias("is_a"),
+            (F.col("first_symbol") == F.col("second_symbol")).alias("is_b"),
+            F.col(active).alias("active_from"),
+        )
+        joined = joined.unionByName(carried_rows, allowMissingColumns=True)
     carried = [*order, symbol, *[p for p in payload if p not in order]]
     second = F.when(F.col("is_b"), F.struct(*[F.col(c) for c in carried]))
     out = scan(joined, ["rule_id", key], order, bucket, [Next("second", second)], dedup_key=dedup_key)

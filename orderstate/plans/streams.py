@@ -27,6 +27,8 @@ from orderstate.streaming.carry import (
     chunk_batches,
     flush_batches,
     running_count_batches,
+    lookup_batches,
+    match_batches,
     snapshot_batches,
     ttl_count_batches,
 )
@@ -332,10 +334,11 @@ def ttl_category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     carried from earlier micro-batches.
     """
     schema = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT, count BIGINT"
-    return _released_actions(
+    out, _, _ = _released_actions(
         spark, base, "ttl-counts-stream", schema,
         lambda root, output: ttl_count_batches(spark, root, output, 604_800),
     )
+    return out
 
 
 def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
@@ -350,29 +353,44 @@ def click_stats_stream_restart(spark: SparkSession, base: str) -> DataFrame:
         "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_ts BIGINT, "
         "category_id INT, count BIGINT"
     )
-    return _released_actions(
+    out, _, _ = _released_actions(
         spark, base, "click-stats-stream", schema,
         lambda root, output: snapshot_batches(spark, root, output, 604_800, 100),
     )
+    return out
+
 
+def _released_actions(
+    spark: SparkSession, base: str, name: str, schema: str, make, keep=None, columns=None, before_slice=None
+):
+    """Replay user actions through an event-time micro-batch job; return what it wrote and the job.
 
-def _released_actions(spark: SparkSession, base: str, name: str, schema: str, make) -> DataFrame:
-    """Replay valid user actions through an event-time micro-batch job and return what it wrote."""
+    ``keep`` filters rows (default: known behaviour and category), over
+    ``columns`` (canonical behaviour). ``before_slice(i)`` runs before each
+    restart.
+    """
     _prepare(spark)
     table = read(spark, base, "user_actions")
-    holder = {}
+    holder = {"slice": 0}
+    columns = columns or ["action_id", "behavior", "category_id", "ts"]
 
     def build(stream: DataFrame, replay: Replay):
-        behavior = canonical_behavior(F.col("behavior"))
-        rows = stream.where(is_behavior(behavior) & F.col("category_id").isNotNull()).select(
-            "action_id", behavior.alias("behavior"), "category_id", "ts"
-        )
-        holder["job"], holder["schema"] = make(f"{replay.root}/carried", replay.output), rows.schema
+        if before_slice is not None:
+            before_slice(holder["slice"])
+        holder["slice"] += 1
+        rows = stream.withColumn("behavior", canonical_behavior(F.col("behavior")))
+        test = keep if keep is not None else (is_behavior(F.col("behavior")) & F.col("category_id").isNotNull())
+        rows = rows.where(test).select(*columns)
+        if "job" not in holder:
+            holder["job"] = make(f"{replay.root}/carried", replay.output)
+        holder["schema"] = rows.schema
         return rows.writeStream.foreachBatch(holder["job"])
 
     replay = replay_table(spark, table, "action_id", build, name, SLICES)
+    if before_slice is not None:
+        before_slice(SLICES)
     holder["job"].finish(replay.output, holder["schema"])
-    return read_batches(spark, replay.output, schema)
+    return read_batches(spark, replay.output, schema), holder["job"], replay
 
 
 def _last_batch_id(spark: SparkSession, folder: str) -> int | None:
@@ -385,10 +403,12 @@ def _last_batch_id(spark: SparkSession, folder: str) -> int | None:
 def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
     """Expiring last-purchase lookup at each page view over a stream of actions."""
     schema = "action_id BIGINT, user_id BIGINT, ts BIGINT, last_item BIGINT"
-    cols = ["action_id", "user_id", "item_id", "ts", "behavior"]
-    key = F.when(F.col("behavior").isin("pv", "buy"), F.col("user_id").cast("string"))
-    step = steps.symbol_lookup("behavior", "buy", "pv", "ts", "item_id", 86_400, ["action_id", "user_id", "ts"])
-    _, out, _ = _actions_fold(spark, base, key, step, schema, cols, "last-buy-stream")
+    keep = F.col("user_id").isNotNull() & F.coalesce(F.col("behavior").isin("pv", "buy"), F.lit(False))
+    out, _, _ = _released_actions(
+        spark, base, "last-buy-stream", schema,
+        lambda root, output: lookup_batches(spark, root, output, 86_400),
+        keep=keep, columns=["action_id", "user_id", "item_id", "behavior", "ts"],
+    )
     return out
 
 
@@ -399,15 +419,18 @@ MATCH_SCHEMA = (
 
 
 def _behavior_match(spark, base, name, rules_for=None):
-    cols = ["action_id", "user_id", "behavior", "ts"]
-    rules = _static_rules(spark, base, "behavior")
-    key = F.when(is_behavior(F.col("behavior")), F.col("user_id").cast("string"))
+    rules = read(spark, base, "pattern_rules").where(F.col("applies_to") == "behavior")
+    current = {"rules": rules}
 
-    def step_with(rule_rows):
-        return steps.match_rules(rule_rows, "behavior", ["ts", "action_id"], "ts", ["action_id", "ts"])
+    def before_slice(i: int) -> None:
+        current["rules"] = rules_for(i, rules) if rules_for is not None else rules
 
-    chooser = (lambda i: step_with(rules_for(i, rules))) if rules_for is not None else None
-    return _actions_fold(spark, base, key, step_with(rules), MATCH_SCHEMA, cols, name, rules_for=chooser)
+    keep = F.col("user_id").isNotNull() & is_behavior(F.col("behavior"))
+    return _released_actions(
+        spark, base, name, MATCH_SCHEMA,
+        lambda root, output: match_batches(spark, root, output, lambda: current["rules"]),
+        keep=keep, columns=["action_id", "user_id", "behavior", "ts"], before_slice=before_slice,
+    )
 
 
 def _matches_out(out: DataFrame) -> DataFrame:
@@ -415,39 +438,45 @@ def _matches_out(out: DataFrame) -> DataFrame:
 
 
 def behavior_match_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Behaviour-rule matching over a stream of actions with a fixed rule table per run."""
-    _, out, _ = _behavior_match(spark, base, "behavior-match-stream")
+    """Behaviour-rule matching over a stream of actions with a fixed rule table per run.
+
+    Each micro-batch matches the released rows with the batch operator after
+    the pending first-symbol rows carried per (rule, user).
+    """
+    out, _, _ = _behavior_match(spark, base, "behavior-match-stream")
     return _matches_out(out)
 
 
 def keyed_rule_process(spark: SparkSession, base: str) -> DataFrame:
     """A generic keyed fold with a read-only rule side input: per user, rows folded in order against all rules.
 
-    The fold is ``OrderedFold`` with the rule-matching step; it yields the
-    behaviour-rule matches.
+    The fold is ``OrderedFold`` with the rule-matching step, run by
+    ``transformWithStateInPandas``; it yields the behaviour-rule matches.
     """
-    return behavior_match_stream(spark, base)
+    cols = ["action_id", "user_id", "behavior", "ts"]
+    rules = _static_rules(spark, base, "behavior")
+    key = F.when(is_behavior(F.col("behavior")), F.col("user_id").cast("string"))
+    step = steps.match_rules(rules, "behavior", ["ts", "action_id"], "ts", ["action_id", "ts"])
+    _, out, _ = _actions_fold(spark, base, key, step, MATCH_SCHEMA, cols, "keyed-rule-process")
+    return _matches_out(out)
 
 
 def behavior_match_rule_update(spark: SparkSession, base: str) -> DataFrame:
     """Behaviour matching that gains rules on a restart; waiting rows survive the restart."""
 
-    def rules_for(i: int, rules: list[dict]) -> list[dict]:
-        return [r for r in rules if r["rule_id"] < 8] if i == 0 else rules
+    def rules_for(i: int, rules: DataFrame) -> DataFrame:
+        return rules.where(F.col("rule_id") < 8) if i == 0 else rules
 
-    _, out, _ = _behavior_match(spark, base, "behavior-match-update", rules_for=rules_for)
+    out, _, _ = _behavior_match(spark, base, "behavior-match-update", rules_for=rules_for)
     return _matches_out(out)
 
 
 def pending_matches_state(spark: SparkSession, base: str) -> DataFrame:
     """The waiting partial matches, read from the matching stream's saved state after its last batch."""
-    replay, _, processor = _behavior_match(spark, base, "pending-matches")
-    states = finish_fold(spark, replay.checkpoint, processor, "fold_key STRING, json STRING", states=True)
-    waiting = F.from_json("json", "struct<waiting: map<string, array<array<bigint>>>>")
-    return (
-        states.select(F.col("fold_key").cast("long").alias("user_id"), F.explode(waiting.getField("waiting")).alias("rule", "rows"))
-        .select("user_id", F.col("rule").cast("int").alias("rule_id"), F.explode("rows").alias("row"))
-        .select("rule_id", "user_id", F.col("row")[0].alias("first_action_id"), F.col("row")[1].alias("first_ts"))
+    _, job, _ = _behavior_match(spark, base, "pending-matches")
+    last = job.clock.last_before(1 << 62)
+    return job.pending.read(last).select(
+        "rule_id", "user_id", F.col("action_id").alias("first_action_id"), F.col("ts").alias("first_ts")
     )
 
 

@@ -375,3 +375,87 @@ def ttl_count_batches(spark: SparkSession, root: str, output: str, ttl: int, lat
         counters.save(_last_counters(counted, order), batch_id)
 
     return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold)
+
+
+def lookup_batches(spark: SparkSession, root: str, output: str, ttl: int, lateness: int = 259_200) -> EventTimeBatches:
+    """Expiring last-purchase lookup at each page view over a stream with late rows.
+
+    Released ``buy`` rows write their item and ``pv`` rows read it; the
+    latest write of each user is carried to the next micro-batch and enters
+    as a write before the released rows.
+    """
+    from orderstate.operators.scan import stage
+    from orderstate.operators.state import ttl_lookup
+
+    order = ["ts", "action_id"]
+    writes = CarriedState(spark, f"{root}/writes", "user_id BIGINT, action_id BIGINT, item_id BIGINT, ts BIGINT")
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        ready = bucketed(spark, ready, "ts")
+        low = ready.agg(F.min(BUCKET)).first()[0]
+        rows = ready.select(
+            "action_id", "user_id", "item_id", "ts", BUCKET,
+            (F.col("behavior") == "buy").alias("_write"), (F.col("behavior") == "pv").alias("_read"),
+        )
+        seeds = writes.read(prev).select(
+            "action_id", "user_id", "item_id", "ts", F.lit(low if low is not None else 0).cast("long").alias(BUCKET),
+            F.lit(True).alias("_write"), F.lit(False).alias("_read"),
+        )
+        both = stage(rows.unionByName(seeds), spark, f"lookup-rows-{batch_id}")
+        out = ttl_lookup(
+            both, ["user_id"], order, BUCKET, "ts", "item_id", "_write", "_read", ttl,
+            name="last_item", dedup_key="action_id",
+        )
+        out.select("action_id", "user_id", "ts", "last_item").write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        last = F.max_by(F.struct("action_id", "item_id", "ts"), F.struct(*order))
+        writes.save(
+            both.where("_write").groupBy("user_id").agg(last.alias("_l")).select(
+                "user_id", F.col("_l.action_id").alias("action_id"), F.col("_l.item_id").alias("item_id"),
+                F.col("_l.ts").alias("ts"),
+            ),
+            batch_id,
+        )
+
+    columns = "action_id BIGINT, user_id BIGINT, item_id BIGINT, behavior STRING, ts BIGINT"
+    return EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold)
+
+
+WAITING = (
+    "rule_id INT, user_id BIGINT, action_id BIGINT, behavior STRING, ts BIGINT, "
+    "first_symbol STRING, second_symbol STRING"
+)
+
+
+def match_batches(spark: SparkSession, root: str, output: str, rules, lateness: int = 259_200) -> EventTimeBatches:
+    """Behaviour-rule matching over a stream with late rows, one micro-batch at a time.
+
+    ``rules()`` returns the rule table to use now (it may grow between
+    restarts). Pending first-symbol rows are carried per (rule, user) as a
+    table and re-enter before the released rows; the carried table of the
+    last batch is the readable pending state.
+    """
+    from orderstate.operators.patterns import match_rules
+    from orderstate.operators.scan import stage
+
+    order = ["ts", "action_id"]
+    waiting = CarriedState(spark, f"{root}/pending", WAITING)
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        ready = bucketed(spark, ready, "ts")
+        low = ready.agg(F.min(BUCKET)).first()[0]
+        seeds = waiting.read(prev).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
+        m = match_rules(
+            ready.select("action_id", "user_id", "behavior", "ts", BUCKET), rules(), "user_id", order, BUCKET,
+            "behavior", "ts", dedup_key="action_id", waiting=seeds,
+        )
+        m = stage(m, spark, f"match-rows-{batch_id}")
+        m.where(F.col("second").isNotNull()).select(
+            "rule_id", "user_id", F.col("action_id").alias("first_action_id"), F.col("ts").alias("first_ts"),
+            F.col("second.action_id").alias("second_action_id"), F.col("second.ts").alias("second_ts"),
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        waiting.save(m.where(F.col("second").isNull()), batch_id)
+
+    columns = "action_id BIGINT, user_id BIGINT, behavior STRING, ts BIGINT"
+    job = EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold)
+    job.pending = waiting
+    return job
