@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from orderstate.functions.scalar import canonical_behavior, canonical_upper, is_behavior, rain_grade, shape_match_text
+from orderstate.functions.scalar import (
+    COLORS,
+    SHAPES,
+    canonical_behavior,
+    canonical_upper,
+    is_behavior,
+    rain_grade,
+    shape_match_text,
+)
 from orderstate.operators.ordering import resume_offsets
 from orderstate.operators.patterns import BROADCAST_RULE_ROWS
 from orderstate.plans.common import read
@@ -27,8 +35,10 @@ from orderstate.streaming.carry import (
     chunk_batches,
     flush_batches,
     running_count_batches,
+    count_window_batches,
     lookup_batches,
     match_batches,
+    shape_match_batches,
     snapshot_batches,
     ttl_count_batches,
 )
@@ -151,13 +161,19 @@ def _seq_fold(spark, base, table_name, key, step, schema, columns, name):
 
 
 def count_window_avg_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per counter, the truncated mean of each consecutive pair of records, over a stream."""
+    """Per counter, the truncated mean of each consecutive pair of records, over a stream.
+
+    Each micro-batch averages complete windows with the batch operator; the
+    unfinished window of each counter carries to the next batch.
+    """
+    _prepare(spark)
+    table = read(spark, base, "counter_values")
     schema = "counter INT, end_seq BIGINT, avg BIGINT"
-    replay = _seq_fold(
-        spark, base, "counter_values", "counter", steps.count_window_avg(2, "value", "seq"),
-        schema, ["seq", "counter", "value"], "count-window-stream",
+    return _released(
+        spark, table, "seq", "count-window-stream", schema,
+        lambda root, output: count_window_batches(spark, root, output, 2),
+        lambda stream: stream.select("seq", "counter", "value"),
     )
-    return read_batches(spark, replay.output, schema)
 
 
 def flush_per_key_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -232,31 +248,38 @@ def _static_rules(spark: SparkSession, base: str, applies_to: str, below: int |
     return [r.asDict() for r in sorted(rows, key=lambda r: r.rule_id)]
 
 
+def _released(spark, table, order, name, schema, job_for, prepare=None):
+    """Replay ``table`` in ``order`` slices through a carried micro-batch job; return what it wrote."""
+    holder = {}
+
+    def build(stream: DataFrame, replay: Replay):
+        rows = prepare(stream) if prepare is not None else stream
+        if "job" not in holder:
+            holder["job"] = job_for(f"{replay.root}/carried", replay.output)
+        holder["schema"] = rows.schema
+        return rows.writeStream.foreachBatch(holder["job"])
+
+    replay = replay_table(spark, table, order, build, name, SLICES)
+    holder["job"].finish(replay.output, holder["schema"])
+    return read_batches(spark, replay.output, schema)
+
+
 def shape_match_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Shape rule matching over a stream keyed by colour; waiting items carry over in state."""
+    """Shape rule matching over a stream keyed by colour; pending items carry over between batches."""
     _prepare(spark)
     table = read(spark, base, "shape_items")
-    rules = _static_rules(spark, base, "shape")
-    fold_schema = "rule_id INT, key STRING, first_item_seq BIGINT, first_shape STRING, second_item_seq BIGINT, second_shape STRING"
-    input_schema = StructType.fromDDL("item_seq BIGINT, shape STRING, color STRING")
+    rules = read(spark, base, "pattern_rules").where(F.col("applies_to") == "shape")
+    schema = "rule_id INT, color STRING, first_seq BIGINT, second_seq BIGINT, text STRING"
 
-    def build(stream: DataFrame, replay: Replay):
+    def prepare(stream: DataFrame) -> DataFrame:
         shape, color = canonical_upper(F.col("shape")), canonical_upper(F.col("color"))
-        rows = stream.select("item_seq", shape.alias("shape"), color.alias("color")).where(
-            F.coalesce(F.col("shape").isin("RECTANGLE", "TRIANGLE", "CIRCLE") & F.col("color").isin("RED", "GREEN", "BLUE"), F.lit(False))
+        return stream.select("item_seq", shape.alias("shape"), color.alias("color")).where(
+            F.coalesce(F.col("shape").isin(*SHAPES) & F.col("color").isin(*COLORS), F.lit(False))
         )
-        processor = OrderedFold(
-            steps.match_rules(rules, "shape", ["item_seq"], "item_seq", ["item_seq", "shape"]),
-            input_schema, [f.split(" ")[0] for f in fold_schema.split(", ")], ["item_seq"], dedup="item_seq",
-        )
-        return _appended(_fold(rows, "color", processor, fold_schema), replay)
-
-    replay = replay_table(spark, table, "item_seq", build, "shape-match-stream", SLICES)
-    m = read_batches(spark, replay.output, fold_schema)
-    return m.select(
-        "rule_id", F.col("key").alias("color"), F.col("first_item_seq").alias("first_seq"),
-        F.col("second_item_seq").alias("second_seq"),
-        shape_match_text(F.col("first_shape"), F.col("second_shape"), F.col("key")).alias("text"),
+
+    return _released(
+        spark, table, "item_seq", "shape-match-stream", schema,
+        lambda root, output: shape_match_batches(spark, root, output, lambda: rules), prepare,
     )
 
 

@@ -459,3 +459,66 @@ def match_batches(spark: SparkSession, root: str, output: str, rules, lateness:
     job = EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold)
     job.pending = waiting
     return job
+
+
+SHAPE_WAITING = "rule_id INT, color STRING, item_seq BIGINT, shape STRING, first_symbol STRING, second_symbol STRING"
+
+
+def shape_match_batches(spark: SparkSession, root: str, output: str, rules) -> EventTimeBatches:
+    """Shape rule matching keyed by colour, one micro-batch at a time.
+
+    Items arrive in ``item_seq`` order, so every new item is ready at once
+    (no lateness); pending first-shape items are carried per (rule, colour)
+    and re-enter before the new items, and the colour lanes are split into
+    ranges by the batch scan instead of one task per colour.
+    """
+    from orderstate.functions.scalar import shape_match_text
+    from orderstate.operators.patterns import match_rules
+    from orderstate.operators.scan import stage
+
+    waiting = CarriedState(spark, f"{root}/pending", SHAPE_WAITING)
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        ready = bucketed(spark, ready, "item_seq")
+        low = ready.agg(F.min(BUCKET)).first()[0]
+        seeds = waiting.read(prev).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
+        m = match_rules(
+            ready.select("item_seq", "shape", "color", BUCKET), rules(), "color", ["item_seq"], BUCKET,
+            "shape", "item_seq", dedup_key="item_seq", waiting=seeds,
+        )
+        m = stage(m, spark, f"shape-match-{batch_id}")
+        m.where(F.col("second").isNotNull()).select(
+            "rule_id", "color", F.col("item_seq").alias("first_seq"), F.col("second.item_seq").alias("second_seq"),
+            shape_match_text(F.col("shape"), F.col("second.shape"), F.col("color")).alias("text"),
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        waiting.save(m.where(F.col("second").isNull()), batch_id)
+
+    columns = "item_seq BIGINT, shape STRING, color STRING"
+    job = EventTimeBatches(spark, root, columns, "item_seq", "item_seq", 0, fold)
+    job.pending = waiting
+    return job
+
+
+def count_window_batches(spark: SparkSession, root: str, output: str, n: int = 2) -> EventTimeBatches:
+    """Count windows of ``n`` records per counter, one micro-batch at a time.
+
+    The rows of each counter's unfinished window are carried (fewer than
+    ``n`` per counter) and re-enter before the new rows; complete windows
+    are averaged by the batch operator.
+    """
+    from orderstate.operators.flush import count_window_avg
+    from orderstate.operators.scan import LaneSize, Rank, scan, stage
+
+    held = CarriedState(spark, f"{root}/open", "seq BIGINT, counter INT, value INT")
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        rows = held.read(prev).unionByName(ready.select("seq", "counter", "value"))
+        rows = stage(bucketed(spark, rows, "seq"), spark, f"count-window-{batch_id}")
+        count_window_avg(rows, "counter", ["seq"], BUCKET, "value", n=n, dedup_key="seq").write.mode(
+            "overwrite"
+        ).parquet(batch_folder(output, batch_id))
+        sized = scan(rows, ["counter"], ["seq"], BUCKET, [Rank("_pos"), LaneSize("_size")], dedup_key="seq")
+        held.save(sized.where(F.col("_pos") > F.floor(F.col("_size") / n) * n), batch_id)
+
+    columns = "seq BIGINT, counter INT, value INT"
+    return EventTimeBatches(spark, root, columns, "seq", "seq", 0, fold)
