@@ -21,7 +21,8 @@ COLORS = ("RED", "GREEN", "BLUE")
 RAIN_EDGES = (10, 25, 50, 100, 250)
 RAIN_LABELS = ("小雨", "中雨", "大雨", "暴雨", "大暴雨", "特大暴雨")
 
-_LOCAL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# \z (not $) so that a trailing line break does not pass as a match.
+_LOCAL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def canonical_behavior(col: Column) -> Column:

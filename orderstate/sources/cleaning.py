@@ -81,7 +81,8 @@ def canonical_letter(col: Column) -> Column:
 def clean_letters(raw: DataFrame) -> DataFrame:
     rows = raw.dropDuplicates(["seq"])
     letter = canonical_letter(rows.letter)
-    ok = F.coalesce(letter.rlike("^[a-z]$"), F.lit(False)) & rows.number.isNotNull()
+    single = (F.length(letter) == 1) & (letter >= F.lit("a")) & (letter <= F.lit("z"))
+    ok = F.coalesce(single, F.lit(False)) & rows.number.isNotNull()
     return rows.where(ok).select("seq", letter.alias("letter"), "number")
 
 

@@ -136,3 +136,13 @@ def test_expiring_counter_continues_from_a_weighted_row(spark):
     df = _bucketed(spark, rows, "o long, k string, c int, t long, w long", "o")
     out = ttl_counts(df, ["k", "c"], ["o"], "b", "t", 10, weight="w")
     assert [r["count"] for r in out.orderBy("o").collect()] == [5, 6, 1, 2]
+
+
+def test_strict_local_time(spark):
+    from orderstate.functions.scalar import parse_local_time
+
+    texts = ["2030-02-28 23:59:59", "2030-02-29 10:00:00", "2030-01-01 24:00:00", "2030-01-01 10:00:60",
+             "2030-01-01T10:00:00", "2030-01-01 10:00:00\n", " 2030-01-01 10:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.t is not None for r in df.select(parse_local_time(F.col("s")).alias("t")).collect()]
+    assert got == [True] + [False] * 8
