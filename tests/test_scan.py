@@ -76,3 +76,25 @@ def test_ttl_counts_match_model_across_ranges(spark, width):
         state[lane] = (count, t)
         expected[k] = count
     assert got == expected
+
+
+def test_hot_lane_spreads_over_tasks(spark):
+    """A lane holding a third of all rows is ranked by many tasks, and exactly."""
+    from orderstate.operators.ordering import running_count
+    from orderstate.operators.scan import lane_window, range_bucket
+
+    rows = spark.range(0, 30_000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("user"),
+    )
+    rows = rows.withColumn("b", range_bucket(spark, rows, F.col("seq"), rows_per_bucket=1_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        data, w = lane_window(rows, ["user"], ["seq"], "b")
+        tasks = data.withColumn("r", F.row_number().over(w)).where("user = 'hot'").select(F.spark_partition_id().alias("t"))
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    out = running_count(rows, ["seq"], "b", lane=["user"])
+    got = [r.running_count for r in out.where("user = 'hot'").orderBy("seq").collect()]
+    assert got == list(range(1, 10_001))
