@@ -14,12 +14,12 @@ non-decreasing function of the order) and works in two levels:
 2. a per-range summary (one row per lane and range, so small) is prefixed
    over the ranges of a lane, and joined back to add what came before.
 
-The rows are shuffled on ``(lane, bucket)``. The summary is a partial
-aggregation of the input (combined before a small shuffle); when copies must
-be dropped first it reuses the window over the narrow columns it needs. Its
-join back is a broadcast when adaptive execution measures it small, else a
-sort-merge join that moves only the summary (the rows already sit on the join
-keys). Redelivered copies of a
+The rows are shuffled on ``(lane, bucket)``. The summary is an aggregation
+of the input, combined partially before a small shuffle; when copies must be
+dropped it first aggregates per record key (a narrow shuffle spread by key).
+Its join back is a broadcast when adaptive execution measures it small, else
+a sort-merge join that moves only the summary (the rows already sit on the
+join keys). Redelivered copies of a
 record share lane and bucket, so the same window also drops them without a
 separate de-duplication shuffle. Scans that feed each other should be
 separated by ``stage`` so the lineage stays linear.
@@ -173,32 +173,36 @@ def scan(
     ordering = [F.col(c) for c in order]
     w_desc = Window.partitionBy(*parts).orderBy(*[F.col(c).desc() for c in order])
 
-    order_struct = F.struct(*ordering)
     local: list[Column] = []
+    # Summary inputs are evaluated on the input rows: "_o" is the order and
+    # each op's value gets its own column.
+    inputs: dict[str, Column] = {"_o": F.struct(*ordering)}
     summary: list[Column] = []
     need_count = any(isinstance(op, (Rank, LaneSize)) for op in ops)
     if need_count:
         summary.append(F.count(F.lit(1)).alias("_s_rows"))
     for op in ops:
+        value_col = tmp(op, "v")
         if isinstance(op, Rank):
             local.append(F.row_number().over(w).alias(tmp(op, "l")))
         elif isinstance(op, RunningSum):
             value = F.coalesce(op.expr, F.lit(0))
             frame = w.rowsBetween(_UNB, 0 if op.inclusive else -1)
             local.append(F.coalesce(F.sum(value).over(frame), F.lit(0)).alias(tmp(op, "l")))
-            summary.append(F.sum(value).alias(tmp(op, "b")))
+            inputs[value_col] = value
+            summary.append(F.sum(value_col).alias(tmp(op, "b")))
         elif isinstance(op, (Prev, LastSeen)):
             frame = w.rowsBetween(_UNB, -1 if isinstance(op, Prev) else 0)
             local.append(F.last(op.expr, ignorenulls=True).over(frame).alias(tmp(op, "l")))
-            summary.append(
-                F.max_by(op.expr, F.when(op.expr.isNotNull(), order_struct)).alias(tmp(op, "b"))
-            )
+            inputs[value_col] = op.expr
+            v = F.col(value_col)
+            summary.append(F.max_by(v, F.when(v.isNotNull(), F.col("_o"))).alias(tmp(op, "b")))
         elif isinstance(op, Next):
             frame = w_desc.rowsBetween(_UNB, -1)
             local.append(F.last(op.expr, ignorenulls=True).over(frame).alias(tmp(op, "l")))
-            summary.append(
-                F.min_by(op.expr, F.when(op.expr.isNotNull(), order_struct)).alias(tmp(op, "b"))
-            )
+            inputs[value_col] = op.expr
+            v = F.col(value_col)
+            summary.append(F.min_by(v, F.when(v.isNotNull(), F.col("_o"))).alias(tmp(op, "b")))
         elif not isinstance(op, LaneSize):
             raise TypeError(f"unknown scan op {op!r}")
     if local:
@@ -206,9 +210,16 @@ def scan(
     if not summary:
         return data.drop(_LANE)
 
-    # Without copies to drop, the per-range totals need no window: they are
-    # a partial aggregation of the input, combined before its small shuffle.
-    source = data if dedup_key is not None else df.withColumn(_LANE, _lane_key(lane))
+    # The per-range summary is an aggregation of the input, not of the
+    # windowed rows: no sort, and it combines partially before a small
+    # shuffle. With copies to drop, a first aggregation per record key keeps
+    # one copy (copies are equal); its shuffle spreads by key, so a hot range
+    # is split too.
+    source = df.withColumn(_LANE, _lane_key(lane)).select(
+        *parts, *([dedup_key] if dedup_key is not None else []), *[c.alias(n) for n, c in inputs.items()]
+    )
+    if dedup_key is not None:
+        source = source.groupBy(*parts, dedup_key).agg(*[F.first(n).alias(n) for n in inputs])
     per_bucket = source.groupBy(*parts).agg(*summary)
     wl = Window.partitionBy(_LANE).orderBy(bucket)
     wl_desc = Window.partitionBy(_LANE).orderBy(F.col(bucket).desc())
