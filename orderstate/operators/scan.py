@@ -16,7 +16,8 @@ non-decreasing function of the order) and works in two levels:
 
 The rows are shuffled on ``(lane, bucket)``. The summary is an aggregation
 of the input, combined partially before a small shuffle; when copies must be
-dropped it first aggregates per record key (a narrow shuffle spread by key).
+dropped, counts and sums first aggregate per record key (a narrow shuffle
+spread by key) and carried values come from the windowed rows.
 Its join back is a broadcast when adaptive execution measures it small, else
 a sort-merge join that moves only the summary (the rows already sit on the
 join keys). Redelivered copies of a
@@ -212,14 +213,21 @@ def scan(
 
     # The per-range summary is an aggregation of the input, not of the
     # windowed rows: no sort, and it combines partially before a small
-    # shuffle. With copies to drop, a first aggregation per record key keeps
-    # one copy (copies are equal); its shuffle spreads by key, so a hot range
-    # is split too.
-    source = df.withColumn(_LANE, _lane_key(lane)).select(
-        *parts, *([dedup_key] if dedup_key is not None else []), *[c.alias(n) for n, c in inputs.items()]
-    )
-    if dedup_key is not None:
-        source = source.groupBy(*parts, dedup_key).agg(*[F.first(n).alias(n) for n in inputs])
+    # shuffle. With copies to drop and only counts or sums to take, a first
+    # hash aggregation per record key keeps one copy (copies are equal).
+    # Carried values (possibly structs, which would force sort-based
+    # aggregation) are taken from the windowed rows instead, over the narrow
+    # columns they need.
+    primitive = all(isinstance(op, (Rank, LaneSize, RunningSum)) for op in ops)
+    if dedup_key is not None and not primitive:
+        source = data.select(*parts, *[c.alias(n) for n, c in inputs.items()])
+    else:
+        source = df.withColumn(_LANE, _lane_key(lane)).select(
+            *parts, *([dedup_key] if dedup_key is not None else []), *[c.alias(n) for n, c in inputs.items()]
+        )
+        if dedup_key is not None:
+            firsts = [F.first(n).alias(n) for n in inputs if n != "_o"]
+            source = source.groupBy(*parts, dedup_key).agg(F.count(F.lit(1)).alias("_copies"), *firsts)
     per_bucket = source.groupBy(*parts).agg(*summary)
     wl = Window.partitionBy(_LANE).orderBy(bucket)
     wl_desc = Window.partitionBy(_LANE).orderBy(F.col(bucket).desc())
