@@ -45,7 +45,7 @@ def flush_every(
     whole-stream flush.
     """
     lane = [] if whole_stream else [key]
-    ranked = scan(df, lane, order, bucket, [Rank("_pos")], dedup_key=dedup_key)
+    ranked = scan(df, lane, order, bucket, [Rank("_pos")], dedup_key=dedup_key, many_lanes=not whole_stream)
     ranked = ranked.withColumn("_trig", (F.col("_pos") % n) == 0)
     if whole_stream:
         if stage is not None:
@@ -53,6 +53,7 @@ def flush_every(
         ranked = scan(
             ranked, [key], ["_pos"], bucket,
             [RunningSum("_seg", F.col("_trig").cast("int"), inclusive=False)],
+            many_lanes=True,
         )
     else:
         ranked = ranked.withColumn("_seg", F.floor((F.col("_pos") - 1) / n).cast("long"))
@@ -95,7 +96,7 @@ def count_window_avg(
     Output: key, ``end_<last order column>``, ``avg``.
     """
     last = order[-1]
-    ranked = scan(df, [key], order, bucket, [Rank("_pos")], dedup_key=dedup_key)
+    ranked = scan(df, [key], order, bucket, [Rank("_pos")], dedup_key=dedup_key, many_lanes=True)
     win = F.floor((F.col("_pos") - 1) / n).cast("long")
     grouped = (
         ranked.groupBy(key, win.alias("_win"))

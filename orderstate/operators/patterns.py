@@ -79,5 +79,5 @@ def match_rules(
         joined = joined.unionByName(carried_rows, allowMissingColumns=True)
     carried = [*order, symbol, *[p for p in payload if p not in order]]
     second = F.when(F.col("is_b"), F.struct(*[F.col(c) for c in carried]))
-    out = scan(joined, ["rule_id", key], order, bucket, [Next("second", second)], dedup_key=dedup_key)
+    out = scan(joined, ["rule_id", key], order, bucket, [Next("second", second)], dedup_key=dedup_key, many_lanes=True)
     return out.where("is_a").drop("is_a", "is_b", "symbol", "active_from")

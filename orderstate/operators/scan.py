@@ -115,6 +115,39 @@ def range_bucket(
     return F.floor((key - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+RANGE = "_scan_range"
+HOT_LANES_MAX = 200_000
+
+
+def _split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> DataFrame:
+    """Add ``RANGE``: ``bucket`` for lanes above the range size, -1 for all others.
+
+    Hot lanes are counted first (a partially aggregated pass); their list is
+    at most rows / range size long and is broadcast only after checking it
+    against ``HOT_LANES_MAX``. Beyond that every lane is cut into ranges.
+    """
+    spark = df.sparkSession
+    limit = int_conf(spark, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
+    keyed = df.withColumn(LANE, _lane_key(lane))
+    hot = (
+        keyed.groupBy(LANE)
+        .agg(F.count(F.lit(1)).alias("_lane_rows"))
+        .where(F.col("_lane_rows") > limit)
+        .select(LANE, F.lit(True).alias("_hot"))
+    )
+    found = hot.limit(HOT_LANES_MAX + 1).count()
+    if found > HOT_LANES_MAX:
+        return df.withColumn(RANGE, F.col(bucket))
+    if found == 0:
+        return df.withColumn(RANGE, F.lit(-1).cast("long"))
+    whole = F.lit(-1).cast("long")
+    return (
+        keyed.join(F.broadcast(hot), LANE, "left")
+        .withColumn(RANGE, F.when(F.col("_hot"), F.col(bucket)).otherwise(whole))
+        .drop("_hot", LANE)
+    )
+
+
 def tmp(op: object, tag: str) -> str:
     return f"_s_{tag}_{op.name}"
 
@@ -158,6 +191,7 @@ def scan(
     bucket: str,
     ops: Sequence[object],
     dedup_key: str | None = None,
+    many_lanes: bool = False,
 ) -> DataFrame:
     """Add the columns described by ``ops`` to every row of ``df``.
 
@@ -166,11 +200,20 @@ def scan(
     ``bucket`` a column that never decreases along it. With ``dedup_key``,
     rows equal in that key are treated as copies and kept once; the key must
     then be the last order column.
+
+    ``many_lanes`` is for lanes such as users: most are small, a few are
+    hot. Only lanes above the range size are cut into ranges; the others
+    stay whole, so the per-range summary has about one row per lane instead
+    of one per (lane, range) a sparse lane touches.
     """
     order = list(order)
+    original_columns = [c for c in df.columns if c != _LANE]
+    if many_lanes and lane:
+        df = _split_hot_lanes(df, lane, bucket)
+        bucket = RANGE
     parts = [_LANE, bucket]
     data, w = lane_window(df, lane, order, bucket, dedup_key)
-    base_columns = [c for c in df.columns if c != _LANE]
+    base_columns = original_columns
     ordering = [F.col(c) for c in order]
     w_desc = Window.partitionBy(*parts).orderBy(*[F.col(c).desc() for c in order])
 

@@ -132,10 +132,12 @@ def ttl_lookup(
     rows = df.where(F.col(is_write) | F.col(is_read))
     write = F.when(F.col(is_write), F.struct(F.col(time).alias("t"), F.col(value).alias("v")))
     if not renew_on_read:
-        out = scan(rows, key, order, bucket, [Prev("_w", write)], dedup_key=dedup_key)
+        out = scan(rows, key, order, bucket, [Prev("_w", write)], dedup_key=dedup_key, many_lanes=True)
         live = (F.col(time) - F.col("_w.t")) < F.lit(ttl)
         return out.where(F.col(is_read)).withColumn(name, F.when(live, F.col("_w.v"))).drop("_w")
-    first = scan(rows, key, order, bucket, [Rank("_p"), Prev("_prev_t", F.col(time))], dedup_key=dedup_key)
+    first = scan(
+        rows, key, order, bucket, [Rank("_p"), Prev("_prev_t", F.col(time))], dedup_key=dedup_key, many_lanes=True
+    )
     first = first.withColumn(
         "_break", F.coalesce((F.col(time) - F.col("_prev_t")) >= F.lit(ttl), F.lit(False))
     )
@@ -145,6 +147,7 @@ def ttl_lookup(
     second = scan(
         first, key, order, bucket,
         [Prev("_w", write_at), LastSeen("_last_break", F.when(F.col("_break"), F.col("_p")))],
+        many_lanes=True,
     )
     live = F.col("_w").isNotNull() & (
         F.col("_last_break").isNull() | (F.col("_last_break") <= F.col("_w.p"))

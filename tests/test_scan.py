@@ -98,3 +98,21 @@ def test_hot_lane_spreads_over_tasks(spark):
     out = running_count(rows, ["seq"], "b", lane=["user"])
     got = [r.running_count for r in out.where("user = 'hot'").orderBy("seq").collect()]
     assert got == list(range(1, 10_001))
+
+
+@pytest.mark.parametrize("rows_per_bucket", ["100", "1000000"])
+def test_many_lanes_split_only_hot_lanes(spark, rows_per_bucket):
+    rnd = random.Random(7)
+    rows = [(i, rnd.choice(["a", "a", "a", "b", None] + [f"u{j}" for j in range(40)]), rnd.choice([None, 2, 7])) for i in range(900)]
+    rows += [rows[10], rows[500]]  # redelivered copies
+    df = spark.createDataFrame(rows, "k long, lane string, v int").withColumn("b", F.floor(F.col("k") / 13))
+    ops = [Rank("r"), LaneSize("n"), RunningSum("s", F.col("v")), RunningSum("se", F.col("v"), inclusive=False),
+           Prev("p", F.col("v")), LastSeen("ls", F.col("v")), Next("nx", F.col("v"))]
+    spark.conf.set("orderstate.scan.rowsPerBucket", rows_per_bucket)
+    try:
+        out = scan(df, ["lane"], ["k"], "b", ops, dedup_key="k", many_lanes=True)
+        got = {r.k: (r.r, r.n, r.s, r.se, r.p, r.ls, r.nx) for r in out.collect()}
+    finally:
+        spark.conf.unset("orderstate.scan.rowsPerBucket")
+    assert got == model(rows)
+    assert "_scan_range" not in out.columns
