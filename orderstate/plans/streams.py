@@ -3,9 +3,10 @@
 Every job runs as a restartable Structured Streaming query: the table is
 delivered in ordered slices, each processed by a fresh start from the same
 checkpoint, and results go to an idempotent per-batch sink. Built-in
-streaming aggregation serves the histograms and latest values; ordered,
-keyed state machines run in ``transformWithStateInPandas`` through
-``OrderedFold``.
+streaming aggregation serves the histograms and latest values. Ordered jobs
+run each micro-batch through the parallel batch operators with small carried
+state tables (``orderstate.streaming.carry``); a few keyed state machines run
+in ``transformWithStateInPandas`` through ``OrderedFold``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from orderstate.functions.scalar import (
     canonical_upper,
     is_behavior,
     rain_grade,
-    shape_match_text,
 )
 from orderstate.operators.ordering import resume_offsets
 from orderstate.operators.patterns import BROADCAST_RULE_ROWS
@@ -29,7 +29,7 @@ from orderstate.plans.common import read
 from orderstate.session import ship_package
 from orderstate.sources.cleaning import parsed_readings, quarantine_readings
 from orderstate.sources.replay import Replay, replay_table
-from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch, write_chunks
+from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch
 from orderstate.streaming import steps
 from orderstate.streaming.carry import (
     chunk_batches,
@@ -416,13 +416,6 @@ def _released_actions(
     return read_batches(spark, replay.output, schema), holder["job"], replay
 
 
-def _last_batch_id(spark: SparkSession, folder: str) -> int | None:
-    try:
-        return spark.read.parquet(folder).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        return None
-
-
 def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
     """Expiring last-purchase lookup at each page view over a stream of actions."""
     schema = "action_id BIGINT, user_id BIGINT, ts BIGINT, last_item BIGINT"

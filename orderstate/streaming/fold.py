@@ -170,17 +170,6 @@ def _plain(value: Any) -> Any:
     return value
 
 
-def state_rows(spark, checkpoint: str, operator_id: int = 0) -> "pd.DataFrame":
-    """Read the JSON fold state of every key from a stopped query's checkpoint."""
-    return (
-        spark.read.format("statestore")
-        .option("path", checkpoint)
-        .option("operatorId", operator_id)
-        .option("stateVarName", FOLD_STATE)
-        .load()
-    )
-
-
 def finish_fold(
     spark, checkpoint: str, processor: OrderedFold, output_schema: str, operator_id: int = 0, states: bool = False
 ):
