@@ -577,26 +577,17 @@ def click_stats_wallclock_ttl(spark: SparkSession, base: str) -> DataFrame:
     in processing time (the micro-batch clock), so expiry follows how long
     the job has actually been idle on a category, as a live deployment
     runs it. Every 100th arrival of a behaviour reports its live counters.
+    Each micro-batch runs the parallel snapshot operators from carried
+    positions and counters.
     """
-    _prepare(spark)
-    table = read(spark, base, "user_actions")
     schema = (
-        "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_arrived_at BIGINT, "
+        "behavior STRING, trigger_pos BIGINT, trigger_action_id BIGINT, trigger_ts BIGINT, "
         "category_id INT, count BIGINT"
     )
-    input_schema = StructType.fromDDL("action_id BIGINT, behavior STRING, category_id INT, arrived_at BIGINT")
-    step = steps.snapshot("category_id", "arrived_at", 604_800, 100, ["action_id", "arrived_at"])
-
-    def build(stream: DataFrame, replay: Replay):
-        behavior = canonical_behavior(F.col("behavior"))
-        rows = stream.where(is_behavior(behavior) & F.col("category_id").isNotNull()).select(
-            "action_id", behavior.alias("behavior"), "category_id",
-            F.unix_seconds(F.current_timestamp()).alias("arrived_at"),
-        )
-        processor = OrderedFold(
-            step, input_schema, [f.split(" ")[0] for f in schema.split(", ")], ["action_id"], dedup="action_id"
-        )
-        return _appended(_fold(rows, "behavior", processor, schema), replay)
-
-    replay = replay_table(spark, table, "action_id", build, "click-stats-wallclock", SLICES)
-    return read_batches(spark, replay.output, schema)
+    arrived = F.unix_seconds(F.current_timestamp())
+    out, _, _ = _released_actions(
+        spark, base, "click-stats-wallclock", schema,
+        lambda root, output: snapshot_batches(spark, root, output, 604_800, 100, lateness=0, release_by="action_id"),
+        columns=["action_id", "behavior", "category_id", arrived.alias("ts")],
+    )
+    return out.withColumnRenamed("trigger_ts", "trigger_arrived_at")

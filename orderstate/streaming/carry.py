@@ -268,7 +268,8 @@ ACTION_COLUMNS = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT"
 
 
 def snapshot_batches(
-    spark: SparkSession, root: str, output: str, ttl: int, n: int = 100, lateness: int = 259_200
+    spark: SparkSession, root: str, output: str, ttl: int, n: int = 100, lateness: int = 259_200,
+    release_by: str = "ts",
 ) -> EventTimeBatches:
     """Per-behaviour click snapshots over a stream with late rows, one micro-batch at a time.
 
@@ -277,6 +278,8 @@ def snapshot_batches(
     as one row weighing its count) and reported at every ``n``-th row, all
     with the parallel batch operators. Carried besides the clock: one
     position per behaviour and one counter per (behaviour, category).
+    ``release_by="action_id"`` with no lateness releases rows in arrival
+    order instead (for counters aged by the processing clock in ``ts``).
     """
     from orderstate.operators.scan import Rank, scan, stage
     from orderstate.operators.snapshot import report_live
@@ -315,7 +318,7 @@ def snapshot_batches(
         kept = lanes.read(prev).join(moved.select("behavior"), "behavior", "left_anti")
         lanes.save(moved.unionByName(kept), batch_id)
 
-    return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold)
+    return EventTimeBatches(spark, root, ACTION_COLUMNS, release_by, "action_id", lateness, fold)
 
 
 def _continue_counters(spark, rows, carried, start, n, ttl, order, dedup_key=None):

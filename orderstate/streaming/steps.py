@@ -103,50 +103,6 @@ def match_rules(rules: list[dict], symbol: str, order: list[str], active: str, p
     return step
 
 
-def ttl_counts(category: str, time: str, ttl: int, columns: list[str]):
-    """Expiring per-category counters of the key; each row gets its count after it is applied."""
-
-    def step(key, state, rows):
-        counters = state.get("counters", {})
-        out = []
-        for r in rows.itertuples(index=False):
-            c = str(_val(getattr(r, category)))
-            t = _val(getattr(r, time))
-            count, last = counters.get(c, [0, None])
-            count = 1 if last is None or t - last >= ttl else count + 1
-            counters[c] = [count, t]
-            out.append(tuple(_val(getattr(r, x)) for x in columns) + (count,))
-        state["counters"] = counters
-        return state, _frame(out, [*columns, "count"])
-
-    return step
-
-
-def snapshot(category: str, time: str, ttl: int, n: int, columns: list[str]):
-    """Expiring per-category counters with a report of the live ones at every n-th row of the lane."""
-
-    def step(key, state, rows):
-        counters = state.get("counters", {})
-        pos = state.get("pos", 0)
-        out = []
-        for r in rows.itertuples(index=False):
-            c = str(_val(getattr(r, category)))
-            t = _val(getattr(r, time))
-            count, last = counters.get(c, [0, None])
-            count = 1 if last is None or t - last >= ttl else count + 1
-            counters[c] = [count, t]
-            pos += 1
-            if pos % n == 0:
-                head = tuple(_val(getattr(r, x)) for x in columns)
-                for cat, (cnt, seen) in counters.items():
-                    if t - seen < ttl:
-                        out.append((key, pos, *head, int(cat), cnt))
-        state["counters"], state["pos"] = counters, pos
-        return state, _frame(out, ["key", "trigger_pos", *[f"trigger_{x}" for x in columns], category, "count"])
-
-    return step
-
-
 def previous_value(time: str, ttl: int, values: list[str], columns: list[str]):
     """Single value with a TTL: each row reads the previous row's values if younger than ``ttl``, then writes."""
 
@@ -163,23 +119,3 @@ def previous_value(time: str, ttl: int, values: list[str], columns: list[str]):
         return state, _frame(out, [*columns, *[f"state_{v}" for v in values]])
 
     return step
-
-
-def symbol_lookup(symbol: str, write: str, read: str, time: str, value: str, ttl: int, columns: list[str]):
-    """Expiring value keyed by symbol: ``write`` rows store ``value``, ``read`` rows look it up."""
-
-    def step(key, state, rows):
-        stored = state.get("stored")
-        out = []
-        for r in rows.itertuples(index=False):
-            s = getattr(r, symbol)
-            t = _val(getattr(r, time))
-            if s == read:
-                live = stored is not None and t - stored[0] < ttl
-                out.append(tuple(_val(getattr(r, x)) for x in columns) + ((stored[1] if live else None),))
-            elif s == write:
-                stored = [t, _val(getattr(r, value))]
-        state["stored"] = stored
-        return state, _frame(out, [*columns, "value"])
-
-    return step
