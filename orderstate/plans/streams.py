@@ -34,6 +34,7 @@ from orderstate.streaming import steps
 from orderstate.streaming.carry import (
     chunk_batches,
     flush_batches,
+    key_flush_batches,
     running_count_batches,
     count_window_batches,
     lookup_batches,
@@ -177,13 +178,19 @@ def count_window_avg_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flush_per_key_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-letter reducing flush every 10th record, over a stream."""
+    """Per-letter reducing flush every 10th record, over a stream.
+
+    Each micro-batch ranks letters in parallel after their carried counts;
+    open per-letter buffers carry to the next batch.
+    """
+    _prepare(spark)
+    table = read(spark, base, "letter_numbers")
     schema = "letter STRING, trigger_seq BIGINT, trigger_pos BIGINT, total BIGINT"
-    replay = _seq_fold(
-        spark, base, "letter_numbers", "letter", steps.flush_every(10, "letter", "number", "seq"),
-        schema, ["seq", "letter", "number"], "flush-per-key-stream",
+    return _released(
+        spark, table, "seq", "flush-per-key-stream", schema,
+        lambda root, output: key_flush_batches(spark, root, output, 10),
+        lambda stream: stream.select("seq", "letter", "number"),
     )
-    return read_batches(spark, replay.output, schema)
 
 
 def letter_flush_stream(spark: SparkSession, base: str) -> DataFrame:

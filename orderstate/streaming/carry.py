@@ -525,3 +525,64 @@ def count_window_batches(spark: SparkSession, root: str, output: str, n: int = 2
 
     columns = "seq BIGINT, counter INT, value INT"
     return EventTimeBatches(spark, root, columns, "seq", "seq", 0, fold)
+
+
+def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10) -> EventTimeBatches:
+    """Per-letter reducing flush every ``n`` records of a letter, one micro-batch at a time.
+
+    Each batch ranks its new rows within their letter after the letter's
+    carried count; segments are ``(pos - 1) div n``, and the open buffer
+    carried for a letter (one row per letter) joins that letter's first
+    segment in the batch. Letters are compared null-safe (null is a letter).
+    """
+    from orderstate.operators.scan import Rank, scan, stage
+
+    counts = CarriedState(spark, f"{root}/counts", "letter STRING, count BIGINT")
+    open_ = CarriedState(spark, f"{root}/open", "letter STRING, total BIGINT, nonnull BIGINT")
+
+    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+        rows = bucketed(spark, ready.select("seq", "letter", "number"), "seq")
+        ranked = scan(rows, ["letter"], ["seq"], BUCKET, [Rank("rank")], dedup_key="seq", many_lanes=True)
+        start = counts.read(prev).select(F.col("letter").alias("c_letter"), F.col("count").alias("c_count"))
+        ranked = (
+            ranked.join(start, ranked["letter"].eqNullSafe(start["c_letter"]), "left")
+            .withColumn("first_seg", F.floor(F.coalesce(F.col("c_count"), F.lit(0)) / n).cast("long"))
+            .withColumn("pos", F.col("rank") + F.coalesce(F.col("c_count"), F.lit(0)))
+            .withColumn("trig", (F.col("pos") % n) == 0)
+            .withColumn("seg", F.floor((F.col("pos") - 1) / n).cast("long"))
+            .drop("c_letter", "c_count", "rank")
+        )
+        ranked = stage(ranked, spark, f"key-flush-{batch_id}")
+        body = ~F.col("trig")
+        groups = ranked.groupBy("letter", "seg").agg(
+            F.max(F.when(F.col("trig"), F.col("seq"))).alias("trigger_seq"),
+            F.max(F.when(F.col("trig"), F.col("pos"))).alias("trigger_pos"),
+            F.sum(F.when(body, F.col("number"))).cast("long").alias("total"),
+            F.count(F.when(body, F.col("number"))).alias("nonnull"),
+            F.max("first_seg").alias("first_seg"),
+        )
+        carried = open_.read(prev).select(
+            F.col("letter").alias("o_letter"), F.col("total").alias("o_total"), F.col("nonnull").alias("o_nonnull")
+        )
+        on_first = groups["letter"].eqNullSafe(carried["o_letter"]) & (groups["seg"] == groups["first_seg"])
+        with_carry = groups.join(carried, on_first, "left").select(
+            "letter", "seg", "trigger_seq", "trigger_pos",
+            (F.coalesce("total", F.lit(0)) + F.coalesce("o_total", F.lit(0))).alias("total"),
+            (F.col("nonnull") + F.coalesce("o_nonnull", F.lit(0))).alias("nonnull"),
+        )
+        with_carry.where(F.col("trigger_pos").isNotNull()).select(
+            "letter", "trigger_seq", "trigger_pos", F.when(F.col("nonnull") > 0, F.col("total")).alias("total")
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        tails = with_carry.where(F.col("trigger_pos").isNull()).select("letter", "total", "nonnull")
+        seen = groups.select(F.col("letter").alias("s_letter")).distinct()
+        untouched = carried.join(seen, carried["o_letter"].eqNullSafe(seen["s_letter"]), "left_anti").select(
+            F.col("o_letter").alias("letter"), F.col("o_total").alias("total"), F.col("o_nonnull").alias("nonnull")
+        )
+        open_.save(tails.unionByName(untouched), batch_id)
+        moved = ranked.groupBy("letter").agg(F.max("pos").alias("count"))
+        kept = start.join(moved, start["c_letter"].eqNullSafe(moved["letter"]), "left_anti").select(
+            F.col("c_letter").alias("letter"), F.col("c_count").alias("count")
+        )
+        counts.save(moved.unionByName(kept), batch_id)
+
+    return EventTimeBatches(spark, root, "seq BIGINT, letter STRING, number INT", "seq", "seq", 0, fold)

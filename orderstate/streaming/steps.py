@@ -7,7 +7,6 @@ row by row, so a stream and the batch plan agree on the same input.
 
 from __future__ import annotations
 
-import json
 from typing import Any
 
 import pandas as pd
@@ -53,30 +52,6 @@ def count_window_avg(n: int, value: str, end: str):
     return step
 
 
-def flush_every(n: int, key_col: str, value: str, order: str):
-    """Reducing flush: at every n-th row of the lane, the sum of the row's key buffer (trigger dropped)."""
-
-    def step(lane, state, rows):
-        pos = state.get("pos", 0)
-        open_ = state.get("open", {})
-        out = []
-        for r in rows.itertuples(index=False):
-            pos += 1
-            k = _val(getattr(r, key_col))
-            slot = json.dumps(k)
-            if pos % n == 0:
-                total, seen = open_.pop(slot, [0, 0])
-                out.append((k, _val(getattr(r, order)), pos, total if seen else None))
-            else:
-                v = _val(getattr(r, value))
-                total, seen = open_.get(slot, [0, 0])
-                open_[slot] = [total + (v or 0), seen + (v is not None)]
-        state["pos"], state["open"] = pos, open_
-        return state, _frame(out, [key_col, f"trigger_{order}", "trigger_pos", "total"])
-
-    return step
-
-
 def match_rules(rules: list[dict], symbol: str, order: list[str], active: str, payload: list[str]):
     """"A then B": per rule, every waiting a-row meets the first later b-row; emitting precedes buffering."""
 
