@@ -33,12 +33,13 @@ from orderstate.sources.sinks import deliver, read_batches, read_last_batch, wri
 from orderstate.streaming import steps
 from orderstate.streaming.carry import (
     chunk_batches,
+    count_batches,
+    count_window_batches,
     flush_batches,
     key_flush_batches,
-    running_count_batches,
-    count_window_batches,
     lookup_batches,
     match_batches,
+    running_count_batches,
     shape_match_batches,
     snapshot_batches,
     ttl_count_batches,
@@ -82,18 +83,28 @@ def _appended(stream: DataFrame, replay: Replay):
 # --- built-in streaming aggregations ------------------------------------------
 
 def category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-behaviour category counts over a stream; redelivered actions are dropped across batches."""
+    """Per-behaviour category counts over a stream; redelivered actions are dropped across batches.
+
+    Action ids increase with arrival, so the largest id counted so far marks
+    every later copy; the carried state is the count table itself.
+    """
     _prepare(spark)
     table = read(spark, base, "user_actions")
+    schema = "behavior STRING, category_id INT, actions BIGINT"
 
-    def build(stream: DataFrame, replay: Replay):
-        rows = stream.dropDuplicates(["action_id"]).withColumn("behavior", canonical_behavior(F.col("behavior")))
-        rows = rows.where(is_behavior(F.col("behavior")) & F.col("category_id").isNotNull())
-        counts = rows.groupBy("behavior", "category_id").agg(F.count(F.lit(1)).alias("actions"))
-        return counts.writeStream.outputMode("complete").foreachBatch(write_batch(replay.output))
+    def prepare(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("behavior", canonical_behavior(F.col("behavior")))
+        return rows.where(is_behavior(F.col("behavior")) & F.col("category_id").isNotNull())
 
-    replay = replay_table(spark, table, "action_id", build, "category-counts-stream", SLICES)
-    return read_last_batch(spark, replay.output, "behavior STRING, category_id INT, actions BIGINT")
+    columns = "action_id BIGINT, behavior STRING, category_id INT"
+    return _released(
+        spark, table, "action_id", "category-counts-stream", schema,
+        lambda root, output: count_batches(
+            spark, root, output, columns, "action_id", [("behavior", "STRING"), ("category_id", "INT")], "actions", prepare
+        ),
+        lambda stream: stream.select("action_id", "behavior", "category_id"),
+        last_only=True,
+    )
 
 
 def rainfall_grade_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -255,8 +266,12 @@ def _static_rules(spark: SparkSession, base: str, applies_to: str, below: int |
     return [r.asDict() for r in sorted(rows, key=lambda r: r.rule_id)]
 
 
-def _released(spark, table, order, name, schema, job_for, prepare=None):
-    """Replay ``table`` in ``order`` slices through a carried micro-batch job; return what it wrote."""
+def _released(spark, table, order, name, schema, job_for, prepare=None, last_only=False):
+    """Replay ``table`` in ``order`` slices through a carried micro-batch job; return what it wrote.
+
+    ``last_only`` returns only the latest batch, for jobs whose every batch
+    writes the full result so far.
+    """
     holder = {}
 
     def build(stream: DataFrame, replay: Replay):
@@ -268,6 +283,8 @@ def _released(spark, table, order, name, schema, job_for, prepare=None):
 
     replay = replay_table(spark, table, order, build, name, SLICES)
     holder["job"].finish(replay.output, holder["schema"])
+    if last_only:
+        return read_last_batch(spark, replay.output, schema)
     return read_batches(spark, replay.output, schema)
 
 
