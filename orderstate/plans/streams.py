@@ -108,34 +108,32 @@ def category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rainfall_grade_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Rainfall grade histogram per year over a stream; invalid readings go to a quarantine folder.
+    """Rainfall grade histogram per year over a stream; invalid readings are quarantined as they arrive.
 
-    Two queries read the same source: the histogram (built-in streaming
-    aggregation after cross-batch de-duplication) and a stateless
-    quarantine writer that stores each batch's rejected readings with their
-    reason as they arrive.
+    Reading ids increase with the log, so the largest id counted so far
+    marks later copies; the carried state is the histogram itself, and each
+    batch's rejected readings go to a quarantine folder with their reason.
     """
     _prepare(spark)
     table = read(spark, base, "rainfall_readings")
+    schema = "year INT, grade STRING, readings BIGINT"
 
-    def build(stream: DataFrame, replay: Replay):
-        quarantine = f"{replay.root}/quarantine"
-
-        def write_rejects(batch: DataFrame, batch_id: int) -> None:
-            quarantine_readings(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id:012d}")
-
-        replay.run(stream.writeStream.foreachBatch(write_rejects), checkpoint=f"{replay.checkpoint}-quarantine")
-        rows = parsed_readings(stream.dropDuplicates(["reading_id"]))
+    def graded(rows: DataFrame) -> DataFrame:
+        rows = parsed_readings(rows)
         valid = rows.reading_at.isNotNull() & F.coalesce(rows.mm.between(0, 269), F.lit(False))
-        counts = (
-            rows.where(valid)
-            .groupBy(F.year("reading_at").alias("year"), rain_grade(F.col("mm")).alias("grade"))
-            .agg(F.count(F.lit(1)).alias("readings"))
+        return rows.where(valid).select(
+            F.year("reading_at").alias("year"), rain_grade(F.col("mm")).alias("grade"), "reading_id"
         )
-        return counts.writeStream.outputMode("complete").foreachBatch(write_batch(replay.output))
 
-    replay = replay_table(spark, table, "reading_id", build, "rainfall-grade-stream", SLICES)
-    return read_last_batch(spark, replay.output, "year INT, grade STRING, readings BIGINT")
+    columns = "reading_id BIGINT, reading_time STRING, city STRING, mm INT"
+    return _released(
+        spark, table, "reading_id", "rainfall-grade-stream", schema,
+        lambda root, output: count_batches(
+            spark, root, output, columns, "reading_id", [("year", "INT"), ("grade", "STRING")], "readings",
+            graded, rejects=quarantine_readings,
+        ),
+        last_only=True,
+    )
 
 
 def latest_value_stream(spark: SparkSession, base: str) -> DataFrame:

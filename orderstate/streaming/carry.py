@@ -589,7 +589,8 @@ def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10)
 
 
 def count_batches(
-    spark: SparkSession, root: str, output: str, columns: str, record_key: str, groups: list, count: str, prepare
+    spark: SparkSession, root: str, output: str, columns: str, record_key: str, groups: list, count: str, prepare,
+    rejects=None,
 ) -> EventTimeBatches:
     """Counts per group over a stream whose record key increases with arrival.
 
@@ -597,13 +598,17 @@ def count_batches(
     copy and is dropped; copies inside a batch are dropped by key. The
     carried state is the count table itself (one row per group), so the
     state does not grow with the number of records. Each batch writes the
-    full updated table (the result so far).
+    full updated table (the result so far). ``rejects(rows)``, when given,
+    selects the batch's rejected records, written to ``<root>/quarantine``.
     """
     table = CarriedState(spark, f"{root}/counts", ", ".join([*[f"{g} {t}" for g, t in groups], f"{count} BIGINT"]))
     names = [g for g, _ in groups]
 
     def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
-        fresh = prepare(ready.dropDuplicates([record_key])).groupBy(*names).agg(F.count(F.lit(1)).alias(count))
+        once = ready.dropDuplicates([record_key])
+        if rejects is not None:
+            rejects(once).write.mode("overwrite").parquet(batch_folder(f"{root}/quarantine", batch_id))
+        fresh = prepare(once).groupBy(*names).agg(F.count(F.lit(1)).alias(count))
         merged = table.read(prev).unionByName(fresh).groupBy(*names).agg(F.sum(count).cast("long").alias(count))
         merged.write.mode("overwrite").parquet(batch_folder(output, batch_id))
         table.save(spark.read.parquet(batch_folder(output, batch_id)), batch_id)
