@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,13 +12,16 @@ from pyspark.sql import SparkSession
 def state_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Every executor must be able to reach it, so jobs never fall back to a
-    machine-local temporary folder. The setting is read from the session; a
-    job that finds it unset stops with an error instead of guessing a path.
+    Every executor must be able to reach it. Where the setting is missing, a
+    session whose executors all run in this process gets a new temporary
+    folder; on a cluster the job stops with an error instead of guessing a path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="orderstate-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
