@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderstate.llm import sketch
+from orderstate.llm import decontaminate, sketch
 from orderstate.sources.tables import table_path
 
 
@@ -15,3 +16,16 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Sketches of all documents and of their edited texts, with how alike they are."""
     return sketch.fingerprint_edits(_read(spark, base, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document stands word for word in benchmark items."""
+    docs, items = _read(spark, base, "documents"), _read(spark, base, "benchmark")
+    return decontaminate.mark_contaminated(docs.select("doc_id", "text"), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "n_items",
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
