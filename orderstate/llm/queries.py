@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, sketch
+from orderstate.llm import decontaminate, sketch, toxicity
 from orderstate.sources.tables import table_path
 
 
@@ -29,3 +29,13 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, with the documents held out of the training marked."""
+    docs, labels = _read(spark, base, "documents"), _read(spark, base, "labels")
+    held_out = F.coalesce(toxicity.fold(F.col("doc_id")) == 1, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
