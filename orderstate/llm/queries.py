@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, sketch, toxicity
+from orderstate.llm import decontaminate, sketch, token_files, toxicity
+from orderstate.llm.tokens import read_vocabulary
+from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
 
 
+#: Above all ids of the vocabulary.
+FIRST_RULE = 49_408
+
+
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
@@ -39,3 +45,10 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def token_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents to grammar-compressed files and read them back."""
+    path = work_dir(spark, "tokens")
+    token_files.write_token_files(_read(spark, base, "documents"), path, read_vocabulary(), end_id=2, first_rule=FIRST_RULE)
+    return token_files.read_token_files(spark, path)

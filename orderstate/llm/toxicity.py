@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 SAMPLE_PER_CLASS = 4000
 #: A stem is telling if this share of the toxic documents has it, and the
 #: difference between the classes is this many standard errors.
-STEM_SHARE, STEM_Z = 0.02, 8.0
+STEM_SHARE, STEM_Z = 0.04, 8.0
 STEM_LENGTHS = (4, 10)
 #: Bytes by which a window must be shorter with the toxic dictionary to count.
 MARGINS = (6, 8)
