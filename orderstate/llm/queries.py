@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, sketch, token_files, toxicity
+from orderstate.llm import decontaminate, packing, sketch, token_files, toxicity
 from orderstate.llm.tokens import read_vocabulary
 from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
@@ -52,3 +52,8 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     token_files.write_token_files(_read(spark, base, "documents"), path, read_vocabulary(), end_id=2, first_rule=FIRST_RULE)
     return token_files.read_token_files(spark, path)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as pieces of packed sequences of 2048 token ids."""
+    return packing.pack(_read(spark, base, "documents"), read_vocabulary(), end_id=0, size=2048)
