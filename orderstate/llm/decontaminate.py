@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstate.llm.filters import bit_filter, marked
 from orderstate.operators.scan import stage
 
 #: Words of a phrase that counts as taken from a test item.
 PHRASE = 13
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_FILTER_WORDS = 16_384
 
 
 def terms(text: Column) -> Column:
@@ -32,22 +32,6 @@ def terms(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _bit_filter(hashes: DataFrame) -> Column:
-    """A bit table of fixed size in which every hash of the one column ``h`` is marked."""
-    slot = F.shiftrightunsigned("h", 6).bitwiseAND(F.lit(_FILTER_WORDS - 1))
-    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
-    found = hashes.groupBy(slot.cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).collect()
-    words = ["0"] * _FILTER_WORDS
-    for row in found:
-        words[row["slot"]] = str(row["bits"])
-    return F.split(F.lit(",".join(words)), ",").cast("array<bigint>")
-
-
-def _marked(bits: Column, h: Column) -> Column:
-    word = F.get(bits, F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(_FILTER_WORDS - 1)).cast("int"))
-    return F.getbit(word, h.bitwiseAND(F.lit(63)).cast("int")) == 1
-
-
 def phrases(items: DataFrame, length: int = PHRASE) -> DataFrame:
     """Distinct phrases (``phrase``: its terms) of the items, with the ids of the items that have them.
 
@@ -67,9 +51,9 @@ def _with_rarest_term(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``term`` and ``offset``: the term of each phrase that the training text has least often."""
     places = found.select("phrase", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = places.select(F.col("term").alias("h")).distinct()
-    bits = _bit_filter(vocabulary)
+    bits = bit_filter(vocabulary)
     counts = (
-        docs.select(F.explode(F.filter(terms(F.col("text")), lambda h: _marked(bits, h))).alias("term"))
+        docs.select(F.explode(F.filter(terms(F.col("text")), lambda h: marked(bits, h))).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -99,12 +83,12 @@ def post(docs: DataFrame, wanted: DataFrame, length: int = PHRASE) -> DataFrame:
         .otherwise(_pair(F.get("phrase", F.col("offset") - 1), F.col("term")))
         .alias("h")
     )
-    rare, near = _bit_filter(wanted.select(F.col("term").alias("h"))), _bit_filter(beside)
+    rare, near = bit_filter(wanted.select(F.col("term").alias("h"))), bit_filter(beside)
     t = F.col("_terms")
-    after = lambda i: _marked(near, _pair(F.get(t, i), F.get(t, i + 1)))
-    before = lambda i: _marked(near, _pair(F.get(t, i - 1), F.get(t, i)))
+    after = lambda i: marked(near, _pair(F.get(t, i), F.get(t, i + 1)))
+    before = lambda i: marked(near, _pair(F.get(t, i - 1), F.get(t, i)))
     hits = F.filter(
-        F.transform(t, lambda h, i: F.when(_marked(rare, h) & (after(i) | before(i) | _marked(near, F.xxhash64(h))), i)),
+        F.transform(t, lambda h, i: F.when(marked(rare, h) & (after(i) | before(i) | marked(near, F.xxhash64(h))), i)),
         lambda i: i.isNotNull(),
     )
     posting = lambda i: F.struct(
@@ -147,9 +131,9 @@ def find_near(docs: DataFrame, items: DataFrame, n_terms: int = 4, slack: int =
     """
     whole = items.select("item_id", terms(F.col("text")).alias("phrase")).where(F.size("phrase") > 0)
     places = whole.select("item_id", F.posexplode("phrase").alias("offset", "term"))
-    bits = _bit_filter(places.select(F.col("term").alias("h")).distinct())
+    bits = bit_filter(places.select(F.col("term").alias("h")).distinct())
     kept = F.filter(
-        F.transform(terms(F.col("text")), lambda h, i: F.when(_marked(bits, h), F.struct(h.alias("term"), i.alias("position")))),
+        F.transform(terms(F.col("text")), lambda h, i: F.when(marked(bits, h), F.struct(h.alias("term"), i.alias("position")))),
         lambda p: p.isNotNull(),
     )
     lists = docs.select("doc_id", F.explode(kept).alias("p")).select("doc_id", "p.*")

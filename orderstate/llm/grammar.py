@@ -14,7 +14,7 @@ import numpy as np
 
 #: A pair needs this many places to be worth a rule.
 LEAST = 16
-_SLOTS = 1 << 19
+_SLOTS = 1 << 20
 
 
 @dataclass
@@ -28,56 +28,60 @@ class Grammar:
     sequence: np.ndarray
 
 
-def _frequent_pairs(s: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose pair stands in at least ``least`` places, and the pairs as single numbers."""
+def _sizes(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
+    """How many ids each symbol expands to."""
+    return np.concatenate((lengths, [1]))[np.where(symbols < first_rule, len(lengths), symbols - first_rule)]
+
+
+def _frequent_pairs(s: np.ndarray, least: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of frequent pairs, the slot of each place, and the pair that each slot stands for.
+
+    A slot stands for one of the pairs that hash to it, most likely a frequent
+    one; the others get their turn in a later round, under another hash.
+    """
     pairs = (s[:-1] << 32) | s[1:]
-    slots = ((pairs * np.int64(-7046029254386353131)) >> 40) & (_SLOTS - 1)
-    places = np.flatnonzero(np.bincount(slots, minlength=_SLOTS)[slots] >= least)
-    return places, pairs[places]
+    slots = (pairs * np.int64(0x1E3779B97F4A7C15 + 2 * turn)) >> 40 & (_SLOTS - 1)
+    stands_for = np.zeros(_SLOTS, np.int64)
+    stands_for[slots] = pairs
+    places = np.flatnonzero(stands_for[slots] == pairs)
+    slots = slots[places]
+    kept = np.bincount(slots, minlength=_SLOTS)[slots] >= least
+    return places[kept], slots[kept], stands_for
 
 
 def compress(ids: np.ndarray, first_rule: int, least: int = LEAST) -> Grammar:
     """Grammar of ``ids``, all of which are below ``first_rule``.
 
-    Each round takes every pair that is at least half as frequent as the most
-    frequent one at its start, or ``least``, whichever is lower in the end;
-    where chosen pairs overlap, the first of each run of places wins.
+    Every round replaces all pairs that stand in ``least`` places or more;
+    where they overlap, every other one of a run of neighbouring places is
+    taken. It ends when a round would shorten the sequence by less than 4 %.
     """
     s = ids.astype(np.int64)
-    left, right, lengths = [], [], [np.zeros(0, np.int64)]
-    n_rules = 0
+    left, right, known = [], [], np.zeros(0, np.int64)
+    turn = 0
     while len(s) > least:
-        places, pairs = _frequent_pairs(s, least)
-        distinct, inverse, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        good = counts >= least
-        if not good.any():
-            break
-        kept = good[inverse]
-        places, inverse = places[kept], inverse[kept]
-        # In a run of neighbouring places every other pair can be replaced.
-        opens = np.concatenate(([True], np.diff(places) != 1))
-        run_start = np.maximum.accumulate(np.where(opens, np.arange(len(places)), 0))
-        taken = (np.arange(len(places)) - run_start) % 2 == 0
-        places, inverse = places[taken], inverse[taken]
-        used = np.bincount(inverse, minlength=len(distinct)) >= 2
-        symbol = np.cumsum(used) - 1 + first_rule + n_rules
-        kept = used[inverse]
-        places, inverse = places[kept], inverse[kept]
-        if len(places) < max(least, len(s) // 40):
+        places, slots, stands_for = _frequent_pairs(s, least, turn)
+        turn += 1
+        index = np.arange(len(places))
+        opens = np.concatenate(([True], np.diff(places) != 1))[: len(places)]
+        taken = (index - np.maximum.accumulate(np.where(opens, index, 0))) % 2 == 0
+        places, slots = places[taken], slots[taken]
+        used = np.bincount(slots, minlength=_SLOTS) >= least // 2
+        kept = used[slots]
+        places, slots = places[kept], slots[kept]
+        if len(places) < max(least, len(s) // 25):
             break
-        rules = distinct[used]
+        symbol = np.cumsum(used) - 1 + first_rule + len(known)
+        rules = stands_for[used]
         left.append(rules >> 32)
         right.append(rules & 0xFFFFFFFF)
-        known = np.concatenate(lengths)
-        size = lambda x: np.where(x < first_rule, 1, known[np.maximum(x - first_rule, 0)] if len(known) else 1)
-        lengths.append(size(left[-1]) + size(right[-1]))
-        n_rules += len(rules)
-        s[places] = symbol[inverse]
+        known = np.concatenate((known, _sizes(left[-1], first_rule, known) + _sizes(right[-1], first_rule, known)))
+        s[places] = symbol[slots]
         keep = np.ones(len(s), bool)
         keep[places + 1] = False
         s = s[keep]
     none = [np.zeros(0, np.int64)]
-    return Grammar(first_rule, np.concatenate(left or none), np.concatenate(right or none), np.concatenate(lengths), s)
+    return Grammar(first_rule, np.concatenate(left or none), np.concatenate(right or none), known, s)
 
 
 def _expand(g: Grammar, s: np.ndarray) -> np.ndarray:
@@ -92,8 +96,7 @@ def _expand(g: Grammar, s: np.ndarray) -> np.ndarray:
 
 def decode(g: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``end``; only the symbols that cover them are expanded."""
-    known = np.concatenate((g.lengths, [1]))
-    size = np.where(g.sequence < g.first_rule, 1, known[np.maximum(g.sequence - g.first_rule, -1)])
+    size = _sizes(g.sequence, g.first_rule, g.lengths)
     ends = np.cumsum(size)
     end = (int(ends[-1]) if len(ends) else 0) if end is None else end
     if end <= start:

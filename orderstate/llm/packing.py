@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstate.llm.batches import small
 from orderstate.llm.tokens import shared_tokenizer
 from orderstate.operators.scan import Rank, range_bucket, scan, stage
 
@@ -147,7 +148,7 @@ def cut(docs: DataFrame, vocabulary: str, end_id: int, size: int) -> DataFrame:
 
     def run(batches):
         tokenizer = shared_tokenizer(shared.value)
-        for batch in batches:
+        for batch in small(batches):
             ids, sizes = tokenizer.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
             ends = np.cumsum(sizes + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, packing, sketch, token_files, toxicity
+from orderstate.llm import decontaminate, jaccard, packing, sketch, token_files, toxicity
 from orderstate.llm.tokens import read_vocabulary
 from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
@@ -57,3 +57,8 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents as pieces of packed sequences of 2048 token ids."""
     return packing.pack(_read(spark, base, "documents"), read_vocabulary(), end_id=0, size=2048)
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that have at least 80 % of their five-word shingles in common."""
+    return jaccard.link_similar(_read(spark, base, "documents"))

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words whose ids a Python worker remembers.
-CACHE_WORDS = 600_000
+#: Distinct pieces whose ids a Python worker remembers.
+CACHE_PIECES = 1_000_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -22,7 +22,7 @@ def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") ->
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of each distinct word.
+    """Encodes texts piece by piece and remembers the ids of each distinct piece.
 
     The vocabulary must split text at white space before it merges pieces, so
     the ids of a text are those of its words in turn. A word is also taken
@@ -37,9 +37,8 @@ class WordTokenizer:
         self._reset()
 
     def _reset(self) -> None:
-        self._place: dict[str, int] = {}
-        self._core: dict[str, list[int]] = {"": []}
-        self._starts, self._lengths, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._place: dict[str, int] = {"": 0}
+        self._starts, self._lengths, self._ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
@@ -48,17 +47,13 @@ class WordTokenizer:
             return body.lower(), word[len(body) :]
         return word, ""
 
-    def _learn(self, words: list[str]) -> None:
-        parts = [self._parts(w) for w in words]
-        new = list({p for pair in parts for p in pair if p not in self._core})
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._core[piece] = found.ids
-        ids = [self._core[body] + self._core[tail] for body, tail in parts]
-        self._place.update(zip(words, range(len(self._place), len(self._place) + len(words)), strict=True))
-        lengths = np.array([len(i) for i in ids], np.int64)
+    def _learn(self, pieces: list[str]) -> None:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self._place.update(zip(pieces, range(len(self._place), len(self._place) + len(pieces)), strict=True))
+        lengths = np.array([len(ids) for ids in found], np.int64)
         self._starts = np.concatenate((self._starts, len(self._ids) + np.cumsum(lengths) - lengths))
         self._lengths = np.concatenate((self._lengths, lengths))
-        self._ids = np.concatenate((self._ids, np.array([i for x in ids for i in x], np.uint32)))
+        self._ids = np.concatenate((self._ids, np.array([i for ids in found for i in ids], np.uint32)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and how many each text has; a null text has none."""
@@ -67,19 +62,18 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         offsets = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._place) > CACHE_WORDS:
+        pieces = [p for word in coded.dictionary.to_pylist() for p in self._parts(word)]
+        if len(self._place) > CACHE_PIECES:
             self._reset()
-        if new := [w for w in distinct if w not in self._place]:
+        if new := list({p for p in pieces if p not in self._place}):
             self._learn(new)
-        place = np.fromiter((self._place[w] for w in distinct), np.int64, len(distinct))
-        index = place[coded.indices.to_numpy()] if len(place) else place
-        per_word = self._lengths[index]
-        ends = np.cumsum(per_word)
-        places = np.repeat(self._starts[index] - (ends - per_word), per_word)
-        flat = self._ids[places + np.arange(len(places))]
-        before = np.concatenate(([0], ends))[offsets - offsets[0]]
-        return flat, np.diff(before)
+        place = np.fromiter((self._place[p] for p in pieces), np.int64, len(pieces)).reshape(-1, 2)
+        index = place[coded.indices.to_numpy()].ravel()
+        per_piece = self._lengths[index]
+        ends = np.cumsum(per_piece)
+        places = np.repeat(self._starts[index] - (ends - per_piece), per_piece)
+        before = np.concatenate(([0], ends))[2 * (offsets - offsets[0])]
+        return self._ids[places + np.arange(len(places))], np.diff(before)
 
 
 def shared_tokenizer(vocabulary: str) -> WordTokenizer:
