@@ -7,9 +7,10 @@ frequent shingles last, so passages that many documents share are rarely among
 the first.
 
 Groups of copies may hold thousands of documents, so candidates are compared in
-two steps. First each document meets the shortest one that its size allows in
-each posting list; that links a group of copies with about one comparison per
-document. Then only pairs whose components still differ are left.
+two steps. First each document meets a few chosen ones of its posting lists;
+that links a group of copies with a few comparisons per document. Then only
+pairs whose components still differ are left, and of these the ones that small
+bitmaps of the sets cannot rule out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ PERCENT = 80
 #: Counters of the frequency table; it orders shingles and decides nothing else.
 SLOTS = 1 << 19
 _BLOCKS = 32
-_PREFIX = "doc_id long, n_shingles long, set_key binary, first array<long>, other array<int>"
+#: Bits of the bitmap in which every shingle of a set flips one.
+BITS = 512
+#: Members of a posting list that all others of about their size meet first.
+PIVOTS = 3
+_PREFIX = "doc_id long, n_shingles long, set_key binary, bits binary, first array<long>, other array<int>"
 _PAIR = "doc_id long, with_id long"
 
 
@@ -65,6 +70,12 @@ def _levels(docs: DataFrame) -> np.ndarray:
     return np.clip(np.log2(np.maximum(total - usual, 1) / (8 * np.sqrt(usual) + 1)) + 1, 0, 60).astype(np.uint8)
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits."""
+    flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
 def _prefixes(levels: Broadcast, percent: int) -> Callable:
     """Per document: the size and key of its set, and its first shingles in either order."""
 
@@ -82,6 +93,7 @@ def _prefixes(levels: Broadcast, percent: int) -> Callable:
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                "bits": pa.array([_bitmap(s) for s in sets], pa.binary()),
                 "first": pa.array([p.astype(np.int64) for p in first], pa.list_(pa.int64())),
                 "other": pa.array([p.astype(np.uint32).astype(np.int32) for p in other], pa.list_(pa.int32())),
             })
@@ -99,41 +111,78 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": pa.array(distinct[:, 0], pa.int64()), "with_id": pa.array(distinct[:, 1], pa.int64())})
 
 
-def _meet_shortest(percent: int) -> Callable:
-    """Pairs each posting with the shortest set of its list that its size allows.
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the posting lists of one document."""
+    key, doc = _as_arrays(batches, ["key", "doc_id"])
+    _, list_of, size = np.unique(key >> 31, return_inverse=True, return_counts=True)
+    kept = size[list_of] > 1
+    yield pa.record_batch({"key": pa.array(key[kept], pa.int64()), "doc_id": pa.array(doc[kept], pa.int64())})
+
+
+def _shortest(key: np.ndarray, percent: int) -> np.ndarray:
+    """The first posting of the same list whose size allows a link; keys are sorted."""
+    size = key & 0x7FFFFFFF
+    return np.searchsorted(key, key - size + -(-percent * size // 100))
+
+
+def _meet_pivots(percent: int) -> Callable:
+    """Pairs each posting with the shortest set of its list that its size allows, and with pivots of about its size.
 
     The postings of a partition come sorted by term and size.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term, size, doc = _as_arrays(batches, ["term", "n_shingles", "doc_id"])
-        key = (term << 31) | size
-        least = np.searchsorted(key, (term << 31) | -(-percent * size // 100))
-        other = doc[least] if len(doc) else doc
-        yield _pairs(doc[other != doc], other[other != doc])
+        key, doc = _as_arrays(batches, ["key", "doc_id"])
+        if not len(key):
+            return
+        size = key & 0x7FFFFFFF
+        a, b = [doc], [doc[_shortest(key, percent)]]
+        near = (key >> 31 << 10) + (np.log(size) / -np.log(percent / 100)).astype(np.int64)
+        opens = np.append(True, near[1:] != near[:-1])
+        run_of = np.cumsum(opens) - 1
+        for turn in range(PIVOTS):
+            drawn = mix(doc.astype(np.uint64) ^ np.uint64(turn + 1 << 60))
+            least = np.minimum.reduceat(drawn, np.flatnonzero(opens))
+            pivot = np.zeros(len(least), np.int64)
+            chosen = np.flatnonzero(drawn == least[run_of])
+            pivot[run_of[chosen]] = chosen
+            met = pivot[run_of]
+            a.append(doc)
+            b.append(doc[met])
+        a, b = np.concatenate(a), np.concatenate(b)
+        yield _pairs(np.maximum(a, b)[a != b], np.minimum(a, b)[a != b])
 
     return run
 
 
 def _meet_others(percent: int) -> Callable:
-    """Pairs of a posting list whose sizes allow a link and whose components differ.
+    """Pairs of a posting list whose sizes and bitmaps allow a link and whose components differ.
 
-    Each set looks back at the shorter ones, a block of distances at a time, so
-    memory stays in proportion to the partition.
+    Each set looks back at the shorter ones, one distance at a time, so memory
+    stays in proportion to the partition.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term, size, doc, component = _as_arrays(batches, ["term", "n_shingles", "doc_id", "component"])
-        key = (term << 31) | size
-        least = np.searchsorted(key, (term << 31) | -(-percent * size // 100))
+        key, doc, component, bits = _as_arrays(batches, ["key", "doc_id", "component", "bits"])
+        if not len(key):
+            return
+        bits = np.frombuffer(b"".join(bits), np.uint64).reshape(len(key), -1)
+        size = key & 0x7FFFFFFF
+        least = _shortest(key, percent)
         here = np.flatnonzero(least < np.arange(len(doc)))
-        back = 1
+        back, a, b = 1, [], []
         while len(here):
             there = here - back
             apart = component[here] != component[there]
-            yield _pairs(doc[here[apart]], doc[there[apart]])
+            x, y = here[apart], there[apart]
+            differ = np.bitwise_count(bits[x] ^ bits[y]).sum(1)
+            near = differ * (100 + percent) <= (100 - percent) * (size[x] + size[y])
+            a.append(doc[x[near]])
+            b.append(doc[y[near]])
             back += 1
             here = here[least[here] <= here - back]
+        a, b = np.concatenate([doc[:0], *a]), np.concatenate([doc[:0], *b])
+        yield _pairs(np.maximum(a, b), np.minimum(a, b))
 
     return run
 
@@ -179,14 +228,17 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = stage(filled.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id"), spark, "classes")
     # One document stands for all that have the same set.
     single = prefixes.join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    postings = single.select(F.explode("first").alias("term"), "n_shingles", "doc_id")
-    by_term = postings.repartition("term").sortWithinPartitions("term", "n_shingles", "doc_id")
-    links = _compare(by_term.mapInArrow(_meet_shortest(percent), _PAIR), single, docs, percent, "near")
-    known = components(links)
-    placed = postings.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    by_term = placed.repartition("term").sortWithinPartitions("term", "n_shingles", "doc_id")
+    postings = single.select(F.explode("first").alias("key"), "n_shingles", "doc_id")
+    postings = postings.select((F.shiftleft("key", 31) + F.col("n_shingles")).alias("key"), "doc_id")
+    term = F.shiftright("key", 31)
+    shared = stage(postings.repartition(term).mapInArrow(_keep_shared, "key long, doc_id long"), spark, "postings")
+    by_term = shared.repartition(term).sortWithinPartitions("key", "doc_id")
+    links = _compare(by_term.mapInArrow(_meet_pivots(percent), _PAIR), single, docs, percent, "near")
+    known = components(links).withColumnRenamed("node", "doc_id")
+    placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "bits"), "doc_id")
+    by_term = open_lists.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
     rest = _compare(by_term.mapInArrow(_meet_others(percent), _PAIR), single, docs, percent, "rest")
     found = components(links.union(rest).union(members.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
     return (

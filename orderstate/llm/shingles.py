@@ -42,12 +42,12 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     flat = split.flatten()
     coded = flat.dictionary_encode()
     lengths = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) if len(flat) else np.zeros(0, int)
     index = coded.indices.to_numpy()
-    h = _hash_words(coded.dictionary)[index] if len(flat) else np.zeros(0, np.uint64)
+    h = _hash_words(pc.ascii_lower(coded.dictionary))[index] if len(flat) else np.zeros(0, np.uint64)
     real = lengths[index] > 0 if len(flat) else np.zeros(0, bool)
     offsets = split.offsets.to_numpy()
     offsets = np.concatenate(([0], np.cumsum(real)))[offsets - offsets[0]]
