@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, jaccard, packing, sketch, substring_dedup, token_files, toxicity
+from orderstate.llm import decontaminate, jaccard, main_text, packing, sketch, substring_dedup, token_files, toxicity
 from orderstate.llm.tokens import read_vocabulary
 from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
@@ -68,3 +68,8 @@ def repeated_substrings(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     docs = _read(spark, base, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def page_main_text(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(_read(spark, base, "pages"))
