@@ -27,7 +27,7 @@ from orderstate.operators.scan import stage
 LENGTH = 400
 #: Bytes of text in one suffix array, and distinct stretches of one anchor that go there.
 SHARD_BYTES = 1_000_000
-SHARD_STRETCHES = 1_000
+SHARD_STRETCHES = 4_000
 _TABLE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROW = "row struct<id:long,text:long>"
 
@@ -55,11 +55,15 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of the strings of each anchor in turn, the anchor's hash and that of the whole stretch."""
+def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First and last start of the strings of each anchor in turn, the anchor's hash and that of the whole stretch.
+
+    Text that repeats itself at once, such as a line many times over, gives
+    equal stretches in a row; they count as one that is there several ``times``
+    and goes on until a last start of its own (``until``).
+    """
     if len(text) < length:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return (np.zeros(0, np.int64),) * 6
     gram = max(length // 3, 1)
     hashes = _Hashes(text)
     n = len(text) - gram + 1
@@ -70,18 +74,22 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     last = np.append(first[1:], len(least)) - 1
     anchor = n - 1 - (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return first, last, hashes.of(anchor, anchor + gram).view(np.int64), hashes.of(first, last + length).view(np.int64)
+    anchor, whole = hashes.of(anchor, anchor + gram), hashes.of(first, last + length)
+    new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])))
+    next_new = np.append(new[1:], len(first))
+    return first[new], last[new], anchor[new].view(np.int64), whole[new].view(np.int64), last[next_new - 1], next_new - new
 
 
 def _file(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             found = [stretches(np.frombuffer(t.as_py().encode(), np.uint8), length) for t in batch["text"]]
-            first, last, anchor, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+            first, last, anchor, whole, until, times = (np.concatenate(x) for x in zip(*found, strict=True))
             row = batch["row"].take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
             yield pa.record_batch({
                 "row": row, "first": pa.array(first, pa.int32()), "last": pa.array(last, pa.int32()),
                 "anchor": pa.array(anchor, pa.int64()), "whole": pa.array(whole, pa.int64()),
+                "until": pa.array(until, pa.int32()), "times": pa.array(times, pa.int32()),
             })
 
     return run
@@ -189,10 +197,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "_spans", "_row")
     row = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))
     texts = docs.where(F.octet_length("text") >= length).select(row.alias("row"), "text")
-    filed = stage(texts.mapInArrow(_file(length), f"{_ROW}, first int, last int, anchor long, whole long"), spark, "stretches")
+    filed = stage(texts.mapInArrow(_file(length), f"{_ROW}, first int, last int, anchor long, whole long, until int, times int"), spark, "stretches")
 
     one = F.struct("row", "first", "last").alias("one")
-    kinds = filed.repartition("anchor").groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(one).alias("one"))
+    kinds = filed.repartition("anchor").groupBy("anchor", "whole").agg(F.sum("times").alias("copies"), F.min(one).alias("one"))
     per_anchor = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("times")).where("times > 1")
     kinds = stage(kinds.join(per_anchor, "anchor").drop("times"), spark, "kinds")
 
@@ -222,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     spans = (
         filed.join(runs, ["anchor", "whole"])
-        .select("row", (F.col("first") + F.col("from")).alias("from"), F.coalesce(F.col("first") + F.col("to"), F.col("last")).alias("to"))
+        .select("row", (F.col("first") + F.col("from")).alias("from"), F.coalesce(F.col("first") + F.col("to"), F.col("until")).alias("to"))
         .distinct().groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
     )
     spans = stage(spans, spark, "spans")
