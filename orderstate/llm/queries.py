@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, jaccard, main_text, packing, sketch, substring_dedup, token_files, toxicity
+from orderstate.llm import decontaminate, jaccard, main_text, packing, quality, sketch, substring_dedup, token_files, toxicity
 from orderstate.llm.tokens import read_vocabulary
 from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
@@ -73,3 +73,9 @@ def repeated_substrings(spark: SparkSession, base: str) -> DataFrame:
 def page_main_text(spark: SparkSession, base: str) -> DataFrame:
     """The article text of every web page."""
     return main_text.extract_main_text(_read(spark, base, "pages"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is good, from its wording and its source's record."""
+    docs = _read(spark, base, "documents").select("doc_id", "text", "source", "lang")
+    return quality.judge(docs, _read(spark, base, "labels")).drop("text")

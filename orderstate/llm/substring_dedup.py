@@ -165,7 +165,7 @@ def _strip(length: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
+            out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "text": []}
             for text, spans in zip(batch["text"], batch["_spans"], strict=True):
                 data = (text.as_py() or "").encode()
                 kept, end, n = [], 0, 0
@@ -175,10 +175,10 @@ def _strip(length: int) -> Callable:
                         n += 1
                     end = max(end, span[1])
                 kept = b"".join([*kept, data[end:]])
-                for name, value in zip(out, (len(data), len(data) - len(kept), n, hashlib.sha256(kept).hexdigest(), kept), strict=True):
+                for name, value in zip(out, (len(data), len(data) - len(kept), n, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")), strict=True):
                     out[name].append(value)
             others = {c: batch[c] for c in batch.schema.names if c not in ("text", "_spans")}
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.record_batch(others | {k: pa.array(v, t) for (k, v), t in zip(out.items(), kinds, strict=True)})
 
     return run
@@ -188,13 +188,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove from each text every byte covered by a string of ``length`` bytes that starts twice or more in all texts.
 
     Texts are taken as UTF-8 and matches never cross documents; a null text is
-    empty. ``text`` is replaced by ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
-    removed bytes), ``kept_sha256`` and ``kept`` (the remaining bytes, which can
-    begin or end inside a character). Columns of other names stay; rows with equal ids, or
+    empty. ``text`` becomes what is left, without characters that were cut in two;
+    ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
+    ``kept_sha256`` (of the remaining bytes) are added. Columns of other names stay; rows with equal ids, or
     null ones, are separate documents.
     """
     spark = docs.sparkSession
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "_spans", "_row")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "_spans", "_row")
     row = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))
     texts = docs.where(F.octet_length("text") >= length).select(row.alias("row"), "text")
     filed = stage(texts.mapInArrow(_file(length), f"{_ROW}, first int, last int, anchor long, whole long, until int, times int"), spark, "stretches")
@@ -240,5 +240,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = "array<struct<from:int,to:int>>"
     whole = docs.where(~hit).withColumn("_spans", F.lit(None).cast(kind))
     others = [f"`{c}` {t}" for c, t in docs.dtypes if c != "text"]
-    schema = ", ".join([*others, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"])
+    schema = ", ".join([*others, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"])
     return touched.unionByName(whole).mapInArrow(_strip(length), schema)

@@ -127,7 +127,7 @@ def _choose(rows: list, size: int) -> list[str]:
     return chosen
 
 
-def _fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2, steps: int = 25) -> list[float]:
+def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2, steps: int = 25) -> list[float]:
     """Logistic regression by Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])
     w = np.zeros(x.shape[1])
@@ -175,7 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     y = np.array([r["toxic"] for r in rows], float)
     # The sample is balanced; the weights restore the shares of the labels.
     weight = np.where(y == 1, sizes[1] / toxic, sizes[0] / ordinary)
-    model.weights = _fit_weights(np.array([r["x"] for r in rows]), y, weight / weight.mean())
+    model.weights = fit_weights(np.array([r["x"] for r in rows]), y, weight / weight.mean())
     return model
 
 
