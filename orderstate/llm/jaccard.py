@@ -37,8 +37,8 @@ _BLOCKS = 32
 #: Bits of the bitmap in which every shingle of a set flips one.
 BITS = 512
 #: Members of a posting list that all others of about their size meet first.
-PIVOTS = 3
-_PREFIX = "doc_id long, n_shingles long, set_key binary, bits binary, first array<long>, other array<int>"
+PIVOTS = 2
+_PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, first array<long>, other array<int>"
 _PAIR = "doc_id long, with_id long"
 
 
@@ -70,10 +70,10 @@ def _levels(docs: DataFrame) -> np.ndarray:
     return np.clip(np.log2(np.maximum(total - usual, 1) / (8 * np.sqrt(usual) + 1)) + 1, 0, 60).astype(np.uint8)
 
 
-def _bitmap(hashes: np.ndarray) -> bytes:
+def _bitmap(hashes: np.ndarray) -> np.ndarray:
     """Two sets differ in at least as many shingles as their bitmaps do in bits."""
     flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS)
-    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
 def _prefixes(levels: Broadcast, percent: int) -> Callable:
@@ -93,7 +93,7 @@ def _prefixes(levels: Broadcast, percent: int) -> Callable:
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                "bits": pa.array([_bitmap(s) for s in sets], pa.binary()),
+                "bits": pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
                 "first": pa.array([p.astype(np.int64) for p in first], pa.list_(pa.int64())),
                 "other": pa.array([p.astype(np.uint32).astype(np.int32) for p in other], pa.list_(pa.int32())),
             })
@@ -166,7 +166,7 @@ def _meet_others(percent: int) -> Callable:
         key, doc, component, bits = _as_arrays(batches, ["key", "doc_id", "component", "bits"])
         if not len(key):
             return
-        bits = np.frombuffer(b"".join(bits), np.uint64).reshape(len(key), -1)
+        bits = np.stack(bits)
         size = key & 0x7FFFFFFF
         least = _shortest(key, percent)
         here = np.flatnonzero(least < np.arange(len(doc)))
@@ -194,11 +194,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, percent: int, name: str) -> DataFrame:
-    """The pairs that share a prefix in the second order and are similar enough."""
+    """The pairs that share a prefix in the second order, whose bitmaps allow it, and that are similar enough."""
     spark = pairs.sparkSession
-    other = prefixes.select("doc_id", "other")
-    second = other.select(F.col("doc_id").alias("with_id"), F.col("other").alias("_other"))
-    near = pairs.distinct().join(other, "doc_id").join(second, "with_id").where(F.arrays_overlap("other", "_other"))
+    known = prefixes.select("doc_id", "n_shingles", "bits", "other")
+    second = known.toDF("with_id", "_n", "_bits", "_other")
+    bits = F.aggregate(F.zip_with("bits", "_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    allowed = (100 - percent) * (F.col("n_shingles") + F.col("_n"))
+    near = (
+        pairs.distinct().join(known, "doc_id").join(second, "with_id")
+        .where(F.arrays_overlap("other", "_other") & ((100 + percent) * bits <= allowed))
+    )
     near = stage(near.select("doc_id", "with_id"), spark, f"{name}-candidates")
     wanted = near.select("doc_id").union(near.select("with_id")).distinct()
     bits = bit_filter(wanted.select(F.xxhash64("doc_id").alias("h")))
