@@ -162,9 +162,10 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.05, le
     a phrase), ``n_items``, ``item_ids`` (sorted as strings) and
     ``contaminated`` (``n_hit`` is at least ``share`` of the words, and not 0).
     Every row is judged on its own, also when ids repeat or are null; a null
-    text has no words.
+    text has no words. Columns of the result's names are replaced.
     """
     spark = docs.sparkSession
+    docs = docs.drop("row", "n_words", "postings", "n_hit", "n_items", "item_ids", "contaminated")
     wanted = stage(_with_rarest_term(phrases(items, length), docs), spark, "phrases")
     index = stage(post(docs, wanted, length), spark, "postings")
     found = find_phrases(index, wanted, length)

@@ -98,7 +98,8 @@ def decode(g: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``end``; only the symbols that cover them are expanded."""
     size = _sizes(g.sequence, g.first_rule, g.lengths)
     ends = np.cumsum(size)
-    end = (int(ends[-1]) if len(ends) else 0) if end is None else end
+    total = int(ends[-1]) if len(ends) else 0
+    end = total if end is None else min(end, total)
     if end <= start:
         return np.zeros(0, np.int64)
     first, last = np.searchsorted(ends, [start, end - 1], side="right")

@@ -14,9 +14,11 @@ import re
 from collections import deque
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderstate.llm.batches import small
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|textarea|select|iframe|button)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
@@ -156,14 +158,16 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(found[i][0] for node, keep in zip(nodes, kept, strict=True) if keep for i in node)
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        text = [main_text(page) for page in batch["html"]]
-        yield batch[["page_id", "url"]].assign(text=text, n_chars=[len(t) for t in text])
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small(batches, "html"):
+        text = [main_text(page.as_py()) for page in batch["html"]]
+        yield pa.record_batch({
+            "page_id": batch["page_id"], "url": batch["url"],
+            "text": pa.array(text, pa.string()), "n_chars": pa.array([len(t) for t in text], pa.int64()),
+        })
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page (``page_id``, ``url``, ``html``)."""
-    typed = pages.selectExpr("cast(page_id as string) page_id", "url", "html")
-    found = typed.mapInPandas(_extract, "page_id string, url string, text string, n_chars long")
-    return found.selectExpr("cast(page_id as long) page_id", "url", "text", "n_chars")
+    typed = pages.selectExpr("cast(page_id as long) page_id", "url", "html")
+    return typed.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -122,7 +122,9 @@ def make_plan(counts: np.ndarray, size: int) -> Plan:
     """Plan for ``counts[length]`` documents of each length up to ``size``."""
     patterns = _patterns(counts, size)
     fitted, left = _round(patterns, _fit_repeats(patterns, counts), counts) if len(patterns) else ([], counts)
-    used = fitted + _best_fit(left, size)
+    plans = [fitted + _best_fit(left, size), _best_fit(counts, size)]
+    # Few documents of each length leave little to repeat; then best fit alone can be tighter.
+    used = min(plans, key=lambda plan: sum(repeats for repeats, _ in plan))
     taken = np.zeros(size + 1, np.int64)
     key, first, offset, n = [], [], [], 0
     for repeats, lengths in used:

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +60,10 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return np.concatenate((x, x**2), -1)
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pd.DataFrame({"quality": batch["quality"], "x": [features(t) for t in batch["text"]]})
+        x = [features(t) for t in batch["text"].to_pylist()]
+        yield pa.record_batch({"quality": batch["quality"], "x": pa.array(x, pa.list_(pa.float64()))})
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[float]:
@@ -76,7 +76,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[float]
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int").alias("quality"))
-        .mapInPandas(_rows, "quality int, x array<double>").collect()
+        .mapInArrow(_rows, "quality int, x array<double>").collect()
     )
     y = np.array([r["quality"] for r in rows], float)
     if len(set(y)) < 2:

@@ -19,11 +19,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstate.llm.batches import small
+
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 4000
 #: A stem is telling if this share of the toxic documents has it, and the
@@ -106,14 +108,18 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     low, high = STEM_LENGTHS
     counts = (Counter(), Counter())
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[int(toxic)].update({w[:k] for w in set(_words(text)) for k in range(low, min(len(w), high) + 1)})
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            counts[toxic].update({w[:k] for w in set(_words(text)) for k in range(low, min(len(w), high) + 1)})
     stems = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"stem": stems, "ordinary": [counts[0][s] for s in stems], "toxic": [counts[1][s] for s in stems]})
+    yield pa.record_batch({
+        "stem": pa.array(stems, pa.string()),
+        "ordinary": pa.array([counts[0][s] for s in stems], pa.int64()),
+        "toxic": pa.array([counts[1][s] for s in stems], pa.int64()),
+    })
 
 
 def _choose(rows: list, size: int) -> list[str]:
@@ -155,7 +161,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     ordinary, toxic = max(n.get(0, 0), 1), max(n.get(1, 0), 1)
     counts = (
-        sample.mapInPandas(_count_stems, "stem string, ordinary long, toxic long")
+        sample.mapInArrow(_count_stems, "stem string, ordinary long, toxic long")
         .groupBy("stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= STEM_SHARE * toxic) | (F.col("ordinary") >= STEM_SHARE * ordinary))
     )
@@ -166,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     common = sorted((r for r in found if r.z < STEM_Z / 4), key=lambda r: (-r.ordinary, r.stem))
     model = Model(_choose(telling, 200), [])
     model.ordinary = _choose(common, max(len(model.toxic), 1))
-    rows = sample.mapInPandas(_features(model), "toxic int, x array<double>").collect()
+    rows = sample.mapInArrow(_features(model), "toxic int, x array<double>").collect()
     sample.unpersist()
     if len({r["toxic"] for r in rows}) < 2:
         share = sum(r["toxic"] for r in rows) / len(rows) if rows else 0.0
@@ -180,9 +186,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
 
 def _features(model: Model):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "x": [model.features(t) for t in batch["text"]]})
+            x = [model.features(t) for t in batch["text"].to_pylist()]
+            yield pa.record_batch({"toxic": batch["toxic"], "x": pa.array(x, pa.list_(pa.float64()))})
 
     return run
 
@@ -190,13 +197,12 @@ def _features(model: Model):
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document; texts without words get the score of no evidence."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = np.array([model.features(t) for t in batch["text"]]).reshape(len(batch), -1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(x) if len(batch) else []})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            x = np.array([model.features(t) for t in batch["text"].to_pylist()])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(model.score(x), pa.float64())})
 
-    typed = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return typed.mapInPandas(run, "doc_id string, score double").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def fold(doc_id: Column) -> Column:
