@@ -40,12 +40,13 @@ class WordTokenizer:
         self._place: dict[str, int] = {"": 0}
         self._starts, self._lengths, self._ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        body = word.rstrip(".,")
-        if body.isalpha() and max(body) < "ɐ":
-            return body.lower(), word[len(body) :]
-        return word, ""
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece are kept; new pieces are encoded first."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [p for p in distinct if p not in self._place]:
+            self._learn(new)
+        return np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
     def _learn(self, pieces: list[str]) -> None:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -62,12 +63,17 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         offsets = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
-        pieces = [p for word in coded.dictionary.to_pylist() for p in self._parts(word)]
         if len(self._place) > CACHE_PIECES:
             self._reset()
-        if new := list({p for p in pieces if p not in self._place}):
-            self._learn(new)
-        place = np.fromiter((self._place[p] for p in pieces), np.int64, len(pieces)).reshape(-1, 2)
+        place = np.zeros((len(coded.dictionary), 2), np.int64)
+        if len(place):
+            distinct = coded.dictionary
+            letters = pc.utf8_rtrim(distinct, ".,")
+            apart = pc.utf8_is_alpha(letters)
+            place[:, 0] = self._places(pc.if_else(apart, pc.ascii_lower(letters), distinct))
+            ends = pc.and_(apart, pc.not_equal(pc.binary_length(letters), pc.binary_length(distinct)))
+            tails = pc.replace_substring_regex(distinct.filter(ends), pattern=r"^[^.,]*", replacement="")
+            place[ends.to_numpy(zero_copy_only=False), 1] = self._places(tails)
         index = place[coded.indices.to_numpy()].ravel()
         per_piece = self._lengths[index]
         ends = np.cumsum(per_piece)
