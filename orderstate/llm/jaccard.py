@@ -35,7 +35,7 @@ PERCENT = 80
 SLOTS = 1 << 19
 _BLOCKS = 32
 #: Bits of the bitmap in which every shingle of a set flips one.
-BITS = 512
+BITS = 2048
 #: Members of a posting list that all others of about their size meet first.
 PIVOTS = 2
 _PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, first array<long>, other array<int>"
