@@ -283,7 +283,7 @@ def _released(spark, table, order, name, schema, job_for, prepare=None, last_onl
     holder["job"].finish(replay.output, holder["schema"])
     if last_only:
         return read_last_batch(spark, replay.output, schema)
-    return read_batches(spark, replay.output, schema)
+    return read_batches(spark, replay.output, schema, holder["job"].first_batch())
 
 
 def shape_match_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -435,7 +435,7 @@ def _released_actions(
     if before_slice is not None:
         before_slice(SLICES)
     holder["job"].finish(replay.output, holder["schema"])
-    return read_batches(spark, replay.output, schema), holder["job"], replay
+    return read_batches(spark, replay.output, schema, holder["job"].first_batch()), holder["job"], replay
 
 
 def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -586,10 +586,7 @@ def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:
         )
 
     replay = replay_table(spark, table, "seq", build, "custom-sink", SLICES)
-    try:
-        return spark.read.schema(schema).json(replay.output)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(replay.output)
 
 
 def click_stats_wallclock_ttl(spark: SparkSession, base: str) -> DataFrame:

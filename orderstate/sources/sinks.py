@@ -28,11 +28,11 @@ def write_batch(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of all emitted batches (the batch id column dropped)."""
+def read_batches(spark: SparkSession, root: str, schema, first_batch: int = 0) -> DataFrame:
+    """Union of the emitted batches from ``first_batch`` on (the batch id column dropped)."""
     names = [f.name for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields]
     try:
-        return spark.read.parquet(root).select(*names)
+        return spark.read.parquet(root).where(F.col("batch_id") >= first_batch).select(*names)
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -54,14 +54,8 @@ def write_chunks(rows: DataFrame, root: str, chunk_col: str = "chunk_id", lane_c
     Dynamic partition overwrite replaces only the chunk folders present in
     ``rows``; writing the same chunk again leaves a single copy.
     """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        parts = [lane_col, chunk_col] if lane_col else [chunk_col]
-        rows.write.mode("overwrite").partitionBy(*parts).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    parts = [lane_col, chunk_col] if lane_col else [chunk_col]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
 
 
 def deliver(

@@ -216,6 +216,11 @@ class EventTimeBatches:
     ``fold(ready, prev_id, batch_id)``, which writes its output and saves
     its own carried tables under the same batch id. ``final=True`` releases
     every waiting row (the end of a bounded replay).
+
+    The allowance only delays output. Released rows are kept in a log; if a row
+    arrives for a position that has been processed, everything released so far
+    is folded anew with it, from empty state, and ``restarts`` marks that batch
+    as the first whose output counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: str, time: str, key: str, lateness: int, fold):
@@ -223,6 +228,20 @@ class EventTimeBatches:
         self.columns = StructType.fromDDL(columns).names
         self.clock = CarriedState(spark, f"{root}/clock", "max_t BIGINT, done_t BIGINT, done_key BIGINT")
         self.waiting = CarriedState(spark, f"{root}/waiting", columns)
+        self.log = CarriedState(spark, f"{root}/log", columns)
+        self.restarts = CarriedState(spark, f"{root}/restarts", "first_batch BIGINT")
+
+    def first_batch(self, before: int | None = None) -> int:
+        """The first batch whose output counts, as of the last batch (or the last one before ``before``)."""
+        last = self.restarts.last_before(2**62 if before is None else before)
+        return 0 if last is None else self.restarts.read(last).first()[0]
+
+    def _with_late(self, late: DataFrame, batch_id: int) -> DataFrame | None:
+        """All released rows and the late ones, or None if ``late`` holds only copies of released rows."""
+        released = self.spark.read.schema(self.log.schema).parquet(self.log.root)
+        released = released.where((F.col("batch_id") >= self.first_batch(batch_id)) & (F.col("batch_id") < batch_id)).drop("batch_id")
+        missed = late.join(released.select(self.key), self.key, "left_anti")
+        return None if missed.isEmpty() else released.unionByName(missed.select(*released.columns))
 
     def __call__(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         from orderstate.operators.scan import stage
@@ -232,11 +251,12 @@ class EventTimeBatches:
         clk = scalar_state(self.clock.read(prev) if prev is not None else None, {"max_t": None, "done_t": None, "done_key": None})
         new = batch.select(*self.columns)
         rows = self.waiting.read(prev).unionByName(new)
+        again = None
         if clk["done_t"] is not None:
-            # Rows at or before the last processed position are copies.
-            rows = rows.where(
-                (F.col(t) > F.lit(clk["done_t"])) | ((F.col(t) == F.lit(clk["done_t"])) & (F.col(k) > F.lit(clk["done_key"])))
-            )
+            # Rows at or before the last processed position are copies, or late.
+            fresh = (F.col(t) > F.lit(clk["done_t"])) | ((F.col(t) == F.lit(clk["done_t"])) & (F.col(k) > F.lit(clk["done_key"])))
+            again = self._with_late(rows.where(~fresh), batch_id)
+            rows = rows.where(fresh)
         seen = [v for v in (clk["max_t"], new.agg(F.max(t)).first()[0]) if v is not None]
         max_t = max(seen) if seen else None
         if final:
@@ -247,8 +267,13 @@ class EventTimeBatches:
             mark = F.lit(max_t - self.lateness)
             ready, later = rows.where(F.col(t) <= mark), rows.where(F.col(t) > mark)
         self.waiting.save(later.dropDuplicates([k]), batch_id)
+        if again is not None:
+            ready, prev = ready.unionByName(again), None
         ready = stage(ready, spark, f"ready-{batch_id}")
         self.fold(ready, prev, batch_id)
+        self.log.save(ready, batch_id)
+        first = batch_id if again is not None else self.first_batch(batch_id)
+        self.restarts.save(spark.createDataFrame([(first,)], "first_batch BIGINT"), batch_id)
         done = ready.agg(F.max(F.struct(t, k)).alias("d")).first()["d"]
         done_t, done_key = (done[t], done[k]) if done is not None else (clk["done_t"], clk["done_key"])
         self.clock.save(
@@ -257,10 +282,7 @@ class EventTimeBatches:
 
     def finish(self, output: str, schema: StructType) -> None:
         """Release every waiting row as one more batch after the last one written."""
-        try:
-            last = self.spark.read.parquet(self.clock.root).agg(F.max("batch_id")).first()[0]
-        except Exception:
-            last = None
+        last = self.clock.last_before(2**62)
         self(self.spark.createDataFrame([], schema), (last if last is not None else -1) + 1, final=True)
 
 
