@@ -36,9 +36,11 @@ SLOTS = 1 << 19
 _BLOCKS = 32
 #: Bits of the bitmap in which every shingle of a set flips one.
 BITS = 2048
+#: 64-bit words of the folded bitmap that travels with every posting.
+_FEW = 4
 #: Members of a posting list that all others of about their size meet first.
 PIVOTS = 2
-_PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, first array<long>, other array<int>"
+_PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, few array<long>, first array<long>, other array<int>"
 _PAIR = "doc_id long, with_id long"
 
 
@@ -82,6 +84,7 @@ def _prefixes(levels: Broadcast, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             sets = shingle_sets(batch["text"])
+            bits = [_bitmap(s) for s in sets]
             first, other = [], []
             for s in sets:
                 p = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
@@ -93,7 +96,8 @@ def _prefixes(levels: Broadcast, percent: int) -> Callable:
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                "bits": pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
+                "bits": pa.array(bits, pa.list_(pa.int64())),
+                "few": pa.array([np.bitwise_xor.reduce(b.reshape(-1, _FEW)) for b in bits], pa.list_(pa.int64())),
                 "first": pa.array([p.astype(np.int64) for p in first], pa.list_(pa.int64())),
                 "other": pa.array([p.astype(np.uint32).astype(np.int32) for p in other], pa.list_(pa.int32())),
             })
@@ -163,7 +167,7 @@ def _meet_others(percent: int) -> Callable:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc, component, bits = _as_arrays(batches, ["key", "doc_id", "component", "bits"])
+        key, doc, component, bits = _as_arrays(batches, ["key", "doc_id", "component", "few"])
         if not len(key):
             return
         bits = np.stack(bits)
@@ -242,7 +246,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     known = components(links).withColumnRenamed("node", "doc_id")
     placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "bits"), "doc_id")
+    open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "few"), "doc_id")
     by_term = open_lists.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
     rest = _compare(by_term.mapInArrow(_meet_others(percent), _PAIR), single, docs, percent, "rest")
     found = components(links.union(rest).union(members.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
