@@ -19,7 +19,8 @@ from orderstate.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their wording and their site's record make likely good."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return quality.judge(docs, labels).where("good").select(docs.columns)
+    bad = quality.judge(docs, labels).where("not good").select("doc_id").distinct()
+    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

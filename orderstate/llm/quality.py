@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderstate.llm.batches import small
 from orderstate.llm.toxicity import fit_weights
+from orderstate.operators.scan import stage
 
 #: Labelled documents that the classifier is fitted on, at most.
 SAMPLE = 10_000
@@ -138,10 +139,12 @@ def add_posterior(scored: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source", "lang"), keep: float = KEEP) -> DataFrame:
-    """``docs`` with ``evidence``, ``site_share``, ``posterior`` and ``good`` (``posterior`` of ``keep`` or more).
+    """The columns of ``docs`` but the text, with ``evidence``, ``site_share``, ``posterior`` and ``good``.
 
-    Columns of these names are replaced. A null or empty text is judged like
-    one without words.
+    A document is good if its ``posterior`` is ``keep`` or more. Columns of the
+    result's names are replaced; a null or empty text is judged like one without
+    words.
     """
     docs = docs.drop("evidence", "site_share", "posterior", "good")
-    return add_posterior(add_evidence(docs, fit(docs, labels)), levels).withColumn("good", F.col("posterior") >= keep)
+    scored = stage(add_evidence(docs, fit(docs, labels)).drop("text"), docs.sparkSession, "evidence")
+    return add_posterior(scored, levels).withColumn("good", F.col("posterior") >= keep)

@@ -78,4 +78,4 @@ def page_main_text(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is good, from its wording and its source's record."""
     docs = _read(spark, base, "documents").select("doc_id", "text", "source", "lang")
-    return quality.judge(docs, _read(spark, base, "labels")).drop("text")
+    return quality.judge(docs, _read(spark, base, "labels"))
