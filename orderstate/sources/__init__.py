@@ -1 +1 @@
-"""Readers with declared schemas, validation, generators and replayable streams."""
+"""Readers with declared schemas, validation and replayable streams."""
