@@ -73,3 +73,23 @@ def resume_offsets(saved: DataFrame) -> DataFrame:
             F.sum("partial_count").cast("long").alias("offset"),
         )
     )
+
+
+def continue_chunks(
+    rows: DataFrame, held: DataFrame, released: DataFrame, order: Sequence[str], bucket: str, lane: str, size: int = 500
+) -> DataFrame:
+    """Chunk new ``rows`` after the ones that the run before held back.
+
+    ``held`` has the columns of ``rows``; ``released`` has each lane with the
+    number of ``chunks`` it has released, from which its chunk ids go on. Adds
+    ``chunk_id`` and ``complete``; rows that are not complete are the next
+    run's ``held``.
+    """
+    out = chunk_rows(held.unionByName(rows), order, bucket, size, lane=[lane], dedup_key=order[-1])
+    before = released.select(F.struct(F.col(lane)).alias("_lane"), "chunks")
+    return (
+        out.withColumn("_lane", F.struct(F.col(lane)))
+        .join(before, "_lane", "left")
+        .withColumn("chunk_id", F.col("chunk_id") + F.coalesce("chunks", F.lit(0)))
+        .drop("_lane", "chunks", "pos")
+    )

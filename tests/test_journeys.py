@@ -1,18 +1,21 @@
-"""Funnels, sessions, daily favourites and lateness equal their reference SQL."""
+"""Funnels, sessions, daily favourites, lateness and carried state equal their reference SQL."""
 
 import pytest
 
 from compare import data_dir, diff, duck_rows, spark_rows
-from orderstate.plans import journeys
+from orderstate.plans import carryover, journeys
 from orderstate.plans.reference import reference_sql
 
-JOBS = ["purchase_funnel_job", "user_sessions_job", "hot_items_job", "arrival_lateness_job"]
+JOBS = {
+    "purchase_funnel_job": journeys, "user_sessions_job": journeys, "hot_items_job": journeys, "arrival_lateness_job": journeys,
+    "letter_chunk_carryover_job": carryover, "running_count_save_job": carryover,
+}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_equals_reference_sql(spark, name, table):
     columns, expected = duck_rows(reference_sql()[name], data_dir(table))
-    got_columns, got = spark_rows(getattr(journeys, name)(spark, data_dir(table)))
+    got_columns, got = spark_rows(getattr(JOBS[name], name)(spark, data_dir(table)))
     assert got_columns == columns
     assert got == expected, diff(expected, got)
