@@ -16,7 +16,7 @@ from orderstate.functions.scalar import canonical_behavior, is_behavior
 from orderstate.operators.ordering import resume_offsets
 from orderstate.plans import actions, letters, rainfall, shapes
 from orderstate.plans.common import read
-from orderstate.sources.cleaning import first_failure
+from orderstate.sources.cleaning import first_failure, quarantine_readings
 from orderstate.sources.sinks import write_chunks
 
 
@@ -61,7 +61,7 @@ def run_rainfall_grades(spark: SparkSession, base: str, out: str) -> dict[str, s
     return {
         "rainfall_grades": write_table(rainfall.rainfall_grade_job(spark, base), f"{out}/rainfall_grades"),
         "rainfall_quarantine": write_table(
-            rainfall.rainfall_readings_quarantine(spark, base), f"{out}/rainfall_quarantine"
+            quarantine_readings(read(spark, base, "rainfall_readings"), need_city=False), f"{out}/rainfall_quarantine"
         ),
     }
 

@@ -130,7 +130,7 @@ def rainfall_grade_stream(spark: SparkSession, base: str) -> DataFrame:
         spark, table, "reading_id", "rainfall-grade-stream", schema,
         lambda root, output: count_batches(
             spark, root, output, columns, "reading_id", [("year", "INT"), ("grade", "STRING")], "readings",
-            graded, rejects=quarantine_readings,
+            graded, rejects=lambda rows: quarantine_readings(rows, need_city=False),
         ),
         last_only=True,
     )

@@ -104,10 +104,10 @@ def normalize_city(col: Column) -> Column:
     return F.regexp_replace(F.trim(col), " +", " ")
 
 
-def rainfall_checks(df: DataFrame, at: Column) -> list[tuple[str, Column]]:
+def rainfall_checks(df: DataFrame, at: Column, need_city: bool = True) -> list[tuple[str, Column]]:
     return [
         ("bad_time", at.isNotNull()),
-        ("null_city", df.city.isNotNull()),
+        *([("null_city", df.city.isNotNull())] if need_city else []),
         ("bad_mm", df.mm.between(0, 269)),
     ]
 
@@ -130,9 +130,10 @@ def clean_readings(raw: DataFrame, need_city: bool = True) -> DataFrame:
     )
 
 
-def quarantine_readings(raw: DataFrame) -> DataFrame:
+def quarantine_readings(raw: DataFrame, need_city: bool = True) -> DataFrame:
+    """The readings that ``clean_readings`` leaves out under the same ``need_city``, with the first failing check."""
     rows = parsed_readings(raw.dropDuplicates(["reading_id"]))
-    reason = first_failure(rainfall_checks(rows, rows.reading_at))
+    reason = first_failure(rainfall_checks(rows, rows.reading_at, need_city))
     return rows.select("reading_id", "reading_time", "mm", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

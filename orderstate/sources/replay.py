@@ -19,7 +19,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderstate.session import work_dir
 
-RUN_TIMEOUT_SECONDS = 1800
 STATE_PARTITIONS_CONF = "orderstate.stream.statePartitions"
 
 
@@ -73,8 +72,7 @@ class Replay:
                 .start()
             )
             try:
-                if not query.awaitTermination(RUN_TIMEOUT_SECONDS):
-                    raise TimeoutError(f"streaming run did not finish in {RUN_TIMEOUT_SECONDS} s")
+                query.awaitTermination()
             finally:
                 query.stop()
         finally:

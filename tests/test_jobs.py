@@ -41,3 +41,6 @@ def test_rainfall_runner(spark):
     base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="jobs-")
     paths = jobs.run_rainfall_grades(spark, base, out)
     assert spark_rows(spark.read.parquet(paths["rainfall_grades"]))[1] == spark_rows(rainfall.rainfall_grade_job(spark, base))[1]
+    counted = spark.read.parquet(paths["rainfall_grades"]).agg(F.sum("readings")).first()[0]
+    distinct = spark.read.parquet(f"{base}/rainfall_readings.parquet").select("reading_id").distinct().count()
+    assert counted + spark.read.parquet(paths["rainfall_quarantine"]).count() == distinct
