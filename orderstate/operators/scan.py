@@ -119,8 +119,8 @@ RANGE = "_scan_range"
 HOT_LANES_MAX = 200_000
 
 
-def _split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> DataFrame:
-    """Add ``RANGE``: ``bucket`` for lanes above the range size, -1 for all others.
+def _split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> tuple[DataFrame, bool]:
+    """Add ``RANGE``: ``bucket`` for lanes above the range size, -1 for all others; also tell if any lane is split.
 
     Hot lanes are counted first (a partially aggregated pass); their list is
     at most rows / range size long and is broadcast only after checking it
@@ -137,15 +137,16 @@ def _split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> DataFra
     )
     found = hot.limit(HOT_LANES_MAX + 1).count()
     if found > HOT_LANES_MAX:
-        return df.withColumn(RANGE, F.col(bucket))
+        return df.withColumn(RANGE, F.col(bucket)), True
     if found == 0:
-        return df.withColumn(RANGE, F.lit(-1).cast("long"))
+        return df.withColumn(RANGE, F.lit(-1).cast("long")), False
     whole = F.lit(-1).cast("long")
-    return (
+    split = (
         keyed.join(F.broadcast(hot), LANE, "left")
         .withColumn(RANGE, F.when(F.col("_hot"), F.col(bucket)).otherwise(whole))
         .drop("_hot", LANE)
     )
+    return split, True
 
 
 def tmp(op: object, tag: str) -> str:
@@ -208,8 +209,9 @@ def scan(
     """
     order = list(order)
     original_columns = [c for c in df.columns if c != _LANE]
+    split = True
     if many_lanes and lane:
-        df = _split_hot_lanes(df, lane, bucket)
+        df, split = _split_hot_lanes(df, lane, bucket)
         bucket = RANGE
     parts = [_LANE, bucket]
     data, w = lane_window(df, lane, order, bucket, dedup_key)
@@ -253,6 +255,13 @@ def scan(
         data = data.select("*", *local)
     if not summary:
         return data.drop(_LANE)
+    if not split:
+        # Every lane lies in one range, so the values within ranges are the result.
+        size = F.count(F.lit(1)).over(Window.partitionBy(*parts))
+        values = [size if isinstance(op, LaneSize) else F.col(tmp(op, "l")) for op in ops]
+        values = [v.cast("long") if isinstance(op, (LaneSize, Rank)) else v for op, v in zip(ops, values, strict=True)]
+        kept = [F.col(c) for c in base_columns if c not in {op.name for op in ops}]
+        return data.select(*kept, *[v.alias(op.name) for op, v in zip(ops, values, strict=True)])
 
     # The per-range summary is an aggregation of the input, not of the
     # windowed rows: no sort, and it combines partially before a small
