@@ -37,7 +37,7 @@ _BLOCKS = 32
 #: Bits of the bitmap in which every shingle of a set flips one.
 BITS = 2048
 #: 64-bit words of the folded bitmap that travels with every posting.
-_FEW = 4
+_FEW = 8
 #: Members of a posting list that all others of about their size meet first.
 PIVOTS = 2
 _PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, few array<long>, first array<long>, other array<int>"
@@ -245,7 +245,10 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = _compare(by_term.mapInArrow(_meet_pivots(percent), _PAIR), single, docs, percent, "near")
     known = components(links).withColumnRenamed("node", "doc_id")
     placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    # Lists of the same documents, as a group of copies has many, give the same pairs; one of them is enough.
+    members_of = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"x{i}") for i in (0, 1)]]
+    torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b"), *members_of)
+    torn = torn.where("a != b").groupBy("n", "x0", "x1").agg(F.min("term").alias("term"))
     open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "few"), "doc_id")
     by_term = open_lists.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
     rest = _compare(by_term.mapInArrow(_meet_others(percent), _PAIR), single, docs, percent, "rest")
