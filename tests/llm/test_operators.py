@@ -88,7 +88,7 @@ def test_quality_shrinks_small_sites(spark, odd):
 
 def test_toxicity_finds_held_out_insults(spark):
     # Made-up texts; "blargh" and "zonkhead" stand for insults.
-    text = lambda i: " ".join(f"{'lo' * (1 + (i + k) % 3)}{'mi' * (1 + i * k % 5)}rem{(i * k) % 101}" for k in range(40))
+    text = lambda i: " ".join(f"{'lo' * (1 + (i + k) % 3)}{'mi' * (1 + (i // 5 + k) % 5)}rem{(i // 5 * k + i) % 101}" for k in range(40))
     rows = [(i, text(i) + (" you blargh and zonkhead" if i % 5 == 0 else " you friend"), int(i % 5 == 0)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(docs, docs.where("doc_id % 3 != 1").select("doc_id", "toxic"))
