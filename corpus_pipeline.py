@@ -16,17 +16,29 @@ from orderstate.operators.scan import stage
 from orderstate.sources.tables import table_path
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, as ids may repeat or be null; written, so that it stays the same."""
+    return stage(docs.withColumn("_key", F.monotonically_increasing_id()), spark, "keyed")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their wording and their site's record make likely good."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    bad = quality.judge(docs, labels).where("not good").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(spark, docs)
+    bad = quality.judge(keyed, labels).where("not good").select("_key")
+    return keyed.join(bad, "_key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group linked by shingle similarity."""
-    others = jaccard.link_similar(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group linked by shingle similarity; null ids come last."""
+    keyed = _with_keys(spark, docs)
+    found = jaccard.link_similar(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_key"), "component_id").join(keyed.select("_key", "doc_id"), "_key")
+    found = stage(found, spark, "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
+    kept = found.groupBy("component_id").agg(first).select("first._key")
+    others = found.select("_key").join(kept, "_key", "left_anti")
+    return keyed.join(others, "_key", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +50,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not repeat benchmark items."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    bad = decontaminate.mark_contaminated(docs.select("doc_id", "text"), items).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(spark, docs)
+    bad = decontaminate.mark_contaminated(keyed.select("_key", "text"), items).where("contaminated").select("_key")
+    return keyed.join(bad, "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

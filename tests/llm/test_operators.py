@@ -126,3 +126,29 @@ def test_pipeline_keeps_the_columns_of_documents(spark, odd, empty, tmp_path):
         assert kept.dtypes == docs.dtypes
         docs = kept
     assert empty or {2, 3} & {r.doc_id for r in docs.select("doc_id").collect()} == set()
+
+
+def test_pipeline_judges_every_row_on_its_own(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up texts of more than 400 bytes; ids repeat or are null.
+    text = lambda k: " ".join(f"{k}word{i}" for i in range(90))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (2, text("c")), (2, "taken from the test"), (None, "taken from the test")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, "taken from the test")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for function in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeats, corpus_pipeline.keep_uncontaminated):
+        docs = function(spark, docs.withColumn("n_chars", F.length("text").cast("long")), str(tmp_path))
+    assert sorted(r.text for r in docs.collect()) == [text("a"), text("b"), text("c")]
+
+
+def test_pipeline_drops_bad_rows_alone(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up texts: good ones are plain words, bad ones are symbols.
+    good, bad = (lambda i: f"plain words number {i} stand here, as they should."), (lambda i: f"$$$ ### {i} @@@ %%% ^^^ &&&")
+    rows = [(i, good(i) if i % 2 else bad(i)) for i in range(200)] + [(1, bad(500)), (None, bad(501)), (None, good(502))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'a' source", "'en' lang")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2, 200)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == sorted([good(i) for i in range(1, 200, 2)] + [good(502)])
