@@ -116,8 +116,12 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the posting lists of one document."""
+    """One posting per term, size and document, without the lists of a single one."""
     key, doc = _as_arrays(batches, ["key", "doc_id"])
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    fresh = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))[: len(key)]
+    key, doc = key[fresh], doc[fresh]
     _, list_of, size = np.unique(key >> 31, return_inverse=True, return_counts=True)
     kept = size[list_of] > 1
     yield pa.record_batch({"key": pa.array(key[kept], pa.int64()), "doc_id": pa.array(doc[kept], pa.int64())})
@@ -170,7 +174,8 @@ def _meet_others(percent: int) -> Callable:
         key, doc, component, bits = _as_arrays(batches, ["key", "doc_id", "component", "few"])
         if not len(key):
             return
-        bits = np.stack(bits)
+        # Unsigned, as NumPy counts the bits of a negative number's absolute value.
+        bits = np.stack(bits).view(np.uint64)
         size = key & 0x7FFFFFFF
         least = _shortest(key, percent)
         here = np.flatnonzero(least < np.arange(len(doc)))
@@ -231,12 +236,14 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = spark.sparkContext.broadcast(_levels(docs))
-    prefixes = stage(docs.mapInArrow(_prefixes(levels, percent), _PREFIX), spark, "prefixes")
+    prefixes = docs.mapInArrow(_prefixes(levels, percent), _PREFIX).withColumn("row", F.monotonically_increasing_id())
+    prefixes = stage(prefixes, spark, "prefixes")
     filled = prefixes.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    members = stage(filled.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id"), spark, "classes")
-    # One document stands for all that have the same set.
-    single = prefixes.join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    classes = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("least"))
+    classes = stage(classes.select("set_key", F.col("least.doc_id").alias("class_id"), "least.row"), spark, "sets")
+    members = stage(filled.select("doc_id", "set_key").join(classes.drop("row"), "set_key").select("doc_id", "class_id"), spark, "classes")
+    # One row stands for all that have the same set.
+    single = prefixes.join(classes.select("row"), "row", "left_semi")
     postings = single.select(F.explode("first").alias("key"), "n_shingles", "doc_id")
     postings = postings.select((F.shiftleft("key", 31) + F.col("n_shingles")).alias("key"), "doc_id")
     term = F.shiftright("key", 31)
@@ -246,9 +253,11 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     known = components(links).withColumnRenamed("node", "doc_id")
     placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     # Lists of the same documents, as a group of copies has many, give the same pairs; one of them is enough.
-    members_of = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"x{i}") for i in (0, 1)]]
+    # Half a hash each, so that the sums of long lists stay in range.
+    posting = [F.xxhash64("doc_id", F.col("key").bitwiseAND(0x7FFFFFFF), F.lit(i)).bitwiseAND(0xFFFFFFFF) for i in range(3)]
+    members_of = [F.count(F.lit(1)).alias("n"), *[F.sum(h).alias(f"s{i}") for i, h in enumerate(posting)]]
     torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b"), *members_of)
-    torn = torn.where("a != b").groupBy("n", "x0", "x1").agg(F.min("term").alias("term"))
+    torn = torn.where("a != b").groupBy("n", "s0", "s1", "s2").agg(F.min("term").alias("term"))
     open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "few"), "doc_id")
     by_term = open_lists.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
     rest = _compare(by_term.mapInArrow(_meet_others(percent), _PAIR), single, docs, percent, "rest")

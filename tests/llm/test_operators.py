@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,27 @@ def test_similar_documents(spark, odd):
     assert jaccard.link_similar(odd.limit(0)).count() == 0
 
 
+def test_similar_documents_that_stand_twice(spark):
+    # Made-up texts: windows of one long passage, some with a word changed.
+    rng = np.random.default_rng(2)
+    texts = []
+    for i in range(200):
+        start = int(rng.integers(800))
+        words = [f"w{k % 800}" for k in range(start, start + 60)]
+        for _ in range(int(rng.integers(0, 2))):
+            words[int(rng.integers(60))] = f"x{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(56)} for t in texts]
+    least = list(range(200))
+    for a in range(200):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(least[a], least[b]), min(least[a], least[b])
+                least = [new if x == old else x for x in least]
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    assert by_id(jaccard.link_similar(docs), "component_id") == sorted(list(enumerate(least)) * 2)
+
+
 def test_repeated_substrings(spark, odd):
     found = substring_dedup.remove_repeats(odd, 100)
     rows = {r.doc_id: r for r in found.where("doc_id < 7").collect()}
