@@ -4,6 +4,9 @@ Each block of text gets evidence for being content or boilerplate from its
 wording, its links and the elements around it; that is its capacity to the
 source or the sink. Neighbours on the page and in the document tree are joined
 by edges, so that cutting between them costs the more the closer they stand.
+An element that looks like boilerplate is a node too: keeping anything inside
+costs the more, the more good text there is around it, so that a name such as
+"has-sidebar" on the wrapper of a whole page does not cost the article.
 The minimum cut is the labelling with the least total cost.
 """
 
@@ -12,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +23,12 @@ from pyspark.sql import DataFrame
 from orderstate.llm.batches import small
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|textarea|select|iframe|button)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|iframe|button)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLIPPED = re.compile(r"overflow(?:-[xy])?\s*[:-]\s*hidden", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img input".split())
 _VOID = set("br hr img input meta link wbr source track area base col embed param".split())
@@ -36,36 +40,47 @@ BOILERPLATE_NAMES = set(
     "respond share sharing sidebar signup social sponsor sponsored subscribe subscription tags teaser toolbar widget".split()
 )
 CONTENT_TAGS = {"article", "main"}
+#: Elements around the whole page or its head, whose names say nothing about a part of it.
+PAGE_TAGS = {"html", "head", "body"}
 CONTENT_NAMES = set("article body content entry main post story text".split())
 _BETWEEN_NAMES = re.compile(r"[^a-z]+")
 #: Evidence is in units of about one sure sentence.
 INSIDE, AROUND, NEAR = 8.0, 2.0, 0.5
+#: Evidence of hidden and side elements, which no element inside raises again.
+NEVER = -1000.0
+#: Cost of keeping text of a boilerplate element, per unit of good evidence around the element.
+OUTWEIGHS = 4.0
 
 
-def _evidence(tag: str, names: str, above: float) -> float:
-    """Evidence that an element lends to the blocks inside, given that of its parent."""
-    if above <= -INSIDE:
-        return above
-    parts = set(_BETWEEN_NAMES.split(names)) if names else ()
-    if tag in BOILERPLATE_TAGS or (tag == "header" and above < AROUND) or (parts and parts & BOILERPLATE_NAMES and tag not in CONTENT_TAGS):
-        return -INSIDE
+def _evidence(tag: str, names: str, above: float) -> tuple[float, bool]:
+    """Evidence that an element lends to the blocks inside, given that of its parent, and whether it looks like boilerplate."""
+    if above == NEVER or tag in PAGE_TAGS:
+        return above, False
     if tag in CONTENT_TAGS:
-        return INSIDE / 2
-    return max(above, AROUND) if parts and parts & CONTENT_NAMES else above
-
-
-def blocks(page: str) -> list[tuple[str, float, int]]:
-    """Text, evidence and number of the innermost element of each block, in page order."""
-    found, stack = [], [("", 0.0, 0)]
+        return INSIDE / 2, False
+    if tag == "form" or (tag == "header" and above < AROUND):
+        # A form may hold the whole page.
+        return -INSIDE, True
+    if tag in BOILERPLATE_TAGS:
+        return NEVER, False
+    parts = set(_BETWEEN_NAMES.split(names)) if names else set()
+    if parts & BOILERPLATE_NAMES:
+        return min(above, 0.0), True
+    return (max(above, AROUND) if parts & CONTENT_NAMES and above > -INSIDE else above), False
+
+
+def blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
+    """Text, evidence, number of the innermost element and those of the boilerplate elements around each block, in page order."""
+    found, stack = [], [("", 0.0, 0, ())]
     text, links, linked, at, made = [], 0, 0, 0, 0
 
     def close() -> None:
         nonlocal text, linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            _, score, element = stack[-1]
+            _, score, element, within = stack[-1]
             score += -2.0 if 2 * linked > len(words) else min(len(words) / 80, 2.0) - 0.4
-            found.append((words, score, element))
+            found.append((words, score, element, within))
         text, linked = [], 0
 
     for m in _TOKEN.finditer(page):
@@ -94,17 +109,23 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
             if tag not in _VOID:
                 made += 1
                 names = " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else ""
-                score = -INSIDE if m[4] and _HIDDEN.search(m[4]) else _evidence(tag, names, stack[-1][1])
+                _, above, element, within = stack[-1]
+                hidden = m[4] and tag not in PAGE_TAGS and _HIDDEN.search(_CLIPPED.sub("", m[4]))
+                score, boilerplate = (NEVER, False) if hidden else _evidence(tag, names, above)
                 # Blocks of one container share its number.
-                stack.append((tag, score, stack[-1][2] if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else made))
+                element = element if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else made
+                stack.append((tag, score, element, (*within, made) if boilerplate else within))
     if at < len(page):
         text.append(page[at:])
     close()
     return found
 
 
-def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
-    """Which nodes stay with the source; positive evidence ties a node to it, negative to the sink."""
+def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float], needs: Iterable[tuple[int, int]] = ()) -> list[bool]:
+    """Which nodes stay with the source; positive evidence ties a node to it, negative to the sink.
+
+    For each pair of ``needs``, the first node stays only if the second does.
+    """
     n = len(evidence)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
@@ -113,6 +134,8 @@ def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> l
         room[a][b], room[b][a] = abs(e), 0.0
     for (i, j), weight in edges.items():
         room[i][j] = room[j][i] = weight
+    for i, j in needs:
+        room[i][j], room[j][i] = float("inf"), 0.0
     while True:
         came = {source: source}
         queue = deque([source])
@@ -134,17 +157,30 @@ def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> l
             room[j][i] += flow
 
 
+def _costs(evidence: list[float], within: list[tuple[int, ...]]) -> dict[tuple[int, ...], float]:
+    """What it costs to keep text of each boilerplate element, given by the elements from the outermost to itself.
+
+    Good text counts that stands outside the element but in no other boilerplate.
+    """
+    good: dict[tuple[int, ...], float] = {}
+    for score, around in zip(evidence, within, strict=True):
+        good[around] = good.get(around, 0.0) + max(score, 0.0)
+    elements = {around[:n] for around in good for n in range(1, len(around) + 1)}
+    return {e: AROUND + OUTWEIGHS * sum(good.get(e[:n], 0.0) for n in range(len(e))) for e in elements}
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, separated by an empty line; null has none."""
     found = blocks(page or "")
     # Neighbours in one container whose evidence agrees are one node.
-    nodes, evidence, containers = [], [], []
-    for i, (_, score, element) in enumerate(found):
-        if nodes and containers[-1] == element and (score > 0) == (evidence[-1] > 0):
+    nodes, evidence, containers, within = [], [], [], []
+    for i, (_, score, element, around) in enumerate(found):
+        if nodes and containers[-1] == element and within[-1] == around and (score > 0) == (evidence[-1] > 0):
             evidence[-1] += score
         else:
             evidence.append(score)
             containers.append(element)
+            within.append(around)
             nodes.append([])
         nodes[-1].append(i)
     edges, last = {}, {}
@@ -154,8 +190,11 @@ def main_text(page: str | None) -> str:
         if element in last:
             edges[last[element], i] = edges.get((last[element], i), 0.0) + AROUND
         last[element] = i
-    kept = minimum_cut(evidence, edges)
-    return "\n\n".join(found[i][0] for node, keep in zip(nodes, kept, strict=True) if keep for i in node)
+    costs = _costs(evidence, within)
+    place = {e: len(nodes) + k for k, e in enumerate(costs)}
+    needs = [(i, place[around]) for i, around in enumerate(within) if around] + [(place[e], place[e[:-1]]) for e in costs if len(e) > 1]
+    kept = minimum_cut(evidence + [-c for c in costs.values()], edges, needs)
+    return "\n\n".join(found[i][0] for node, keep in zip(nodes, kept[: len(nodes)], strict=True) if keep for i in node)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,5 +94,18 @@ def test_main_text_of_a_made_up_page():
     assert main_text.main_text(None) == main_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="post no-sidebar">{}', '<body><div class="page has-sidebar">{}</div>', '<body><div class="page has-sidebar"><article>{}</article></div>',
+    '<body><form id="page"><main>{}</main></form>', '<head><title>Site</title><meta charset="utf-8"><body>{}', '<body><div style="overflow: hidden">{}</div>',
+])
+def test_main_text_inside_wrappers(around):
+    # A made-up page; its comments are longer than the article.
+    article = [f"Sentence {i} of the article is long enough to count, and so it goes on for a while until it ends here." for i in range(4)]
+    comments = "".join(f"<p>Reader {i} has a long opinion about all of it and tells it at length, as readers like to do here.</p>" for i in range(9))
+    inner = "".join(f"<p>{p}</p>" for p in article) + f'<div class="comments">{comments}</div><div class="sidebar"><p>More to read.</p></div>'
+    page = f"<html>{around.format(inner)}<aside><article><p>Another story that you may like to read as well.</p></article></aside></html>"
+    assert main_text.main_text(page) == "\n\n".join(article)
+
+
 def test_minimum_cut_keeps_weak_nodes_with_their_neighbours():
     assert main_text.minimum_cut([5, -1, 5, -9], {(0, 1): 2, (1, 2): 2, (2, 3): 0.5}) == [True, True, True, False]
