@@ -13,6 +13,7 @@ the two lengths differ by what the word itself shares with either dictionary.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,9 +29,13 @@ from orderstate.llm.batches import small
 
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 4000
-#: A stem is telling if this share of the toxic documents has it, and the
-#: difference between the classes is this many standard errors.
-STEM_SHARE, STEM_Z = 0.04, 8.0
+#: A stem is telling if so many toxic documents have it, however few of all they
+#: are, and chance gives such a difference between the classes as rarely as a
+#: normal variable is this many standard deviations off.
+STEM_DOCS, STEM_Z = 5, 5.0
+#: An ordinary stem is in this share of the ordinary documents.
+COMMON_SHARE = 0.04
+#: Shorter words are no stems of others and count as a whole.
 STEM_LENGTHS = (4, 10)
 #: Bytes by which a window must be shorter with the toxic dictionary to count.
 MARGINS = (6, 8)
@@ -48,6 +53,13 @@ def _wide(text: str) -> bytes:
     return _CODES[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tobytes()
 
 
+def _form(word: str) -> bytes:
+    """What stands for a word or stem in windows and dictionaries; a digest for short words, so that they match as a whole or not at all."""
+    if len(word) >= STEM_LENGTHS[0]:
+        return _wide(" " + word)
+    return _CODES[np.frombuffer(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=6).digest(), np.uint8)].tobytes()
+
+
 @dataclass
 class Model:
     """Dictionary contents and the calibration from word shares to a probability."""
@@ -62,7 +74,7 @@ class Model:
         return self.__dict__ | {"seen": {}, "compressors": None}
 
     def _open(self) -> None:
-        content = [_wide(" " + " ".join(words)) for words in (self.ordinary, self.toxic)]
+        content = [b"".join(map(_form, words)) or _wide(" ") for words in (self.ordinary, self.toxic)]
         params = zstandard.ZstdCompressionParameters(
             window_log=12, hash_log=11, chain_log=11, search_log=5, min_match=7, strategy=zstandard.STRATEGY_DFAST,
             write_content_size=False, write_dict_id=False, write_checksum=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -84,7 +96,7 @@ class Model:
             if len(self.seen) > _CACHE_WORDS:
                 self.seen.clear()
                 new = list(set(words))
-            windows = [_wide(" " + w) + _MARKER for w in new]
+            windows = [_form(w) + _MARKER for w in new]
             ends = np.cumsum([len(w) for w in windows])
             starts = np.concatenate(([0], ends[:-1]))
             places = np.stack([starts, ends - starts], 1).astype(np.uint64).tobytes()
@@ -113,7 +125,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            counts[toxic].update({w[:k] for w in set(_words(text)) for k in range(low, min(len(w), high) + 1)})
+            counts[toxic].update({w[:k] for w in set(_words(text)) for k in range(min(len(w), low), min(len(w), high) + 1)})
     stems = list(counts[0].keys() | counts[1].keys())
     yield pa.record_batch({
         "stem": pa.array(stems, pa.string()),
@@ -123,10 +135,11 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose(rows: list, size: int) -> list[str]:
-    """The most telling stems, none of which starts another."""
+    """The most telling stems, none of which starts another; short words stand beside any."""
     chosen: list[str] = []
     for row in rows:
-        if not any(row.stem.startswith(c) or c.startswith(row.stem) for c in chosen):
+        others = [c for c in chosen if len(c) >= STEM_LENGTHS[0]] if len(row.stem) >= STEM_LENGTHS[0] else []
+        if not any(row.stem.startswith(c) or c.startswith(row.stem) for c in others):
             chosen.append(row.stem)
         if len(chosen) == size:
             break
@@ -145,6 +158,14 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float =
     return w.tolist()
 
 
+def _deviation(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
+    """Signed root of the likelihood ratio of two shares; unlike standard errors it also holds for a few documents."""
+    share = (toxic + ordinary) / F.lit(n_toxic + n_ordinary)
+    cells = [(toxic, n_toxic * share), (n_toxic - toxic, n_toxic * (1 - share)), (ordinary, n_ordinary * share), (n_ordinary - ordinary, n_ordinary * (1 - share))]
+    ratio = sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    return F.signum(toxic / n_toxic - ordinary / n_ordinary) * F.sqrt(F.greatest(2 * ratio, F.lit(0.0)))
+
+
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Fit on at most ``per_class`` labelled documents of each class.
 
@@ -163,12 +184,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     counts = (
         sample.mapInArrow(_count_stems, "stem string, ordinary long, toxic long")
         .groupBy("stem").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= STEM_SHARE * toxic) | (F.col("ordinary") >= STEM_SHARE * ordinary))
+        .withColumn("z", _deviation(F.col("toxic"), F.col("ordinary"), toxic, ordinary))
     )
-    share = (F.col("toxic") + F.col("ordinary")) / F.lit(toxic + ordinary)
-    error = F.sqrt(share * (1 - share) * F.lit(1 / toxic + 1 / ordinary) + F.lit(1e-12))
-    found = counts.withColumn("z", (F.col("toxic") / toxic - F.col("ordinary") / ordinary) / error).collect()
-    telling = sorted((r for r in found if r.z >= STEM_Z), key=lambda r: (-r.z, -len(r.stem), r.stem))
+    known = (F.col("toxic") >= STEM_DOCS) & (F.col("z") >= STEM_Z)
+    usual = (F.col("ordinary") >= COMMON_SHARE * ordinary) & (F.length("stem") >= STEM_LENGTHS[0])
+    found = counts.where(known | usual).collect()
+    telling = sorted((r for r in found if r.z >= STEM_Z and r.toxic >= STEM_DOCS), key=lambda r: (-r.z, -len(r.stem), r.stem))
     common = sorted((r for r in found if r.z < STEM_Z / 4), key=lambda r: (-r.ordinary, r.stem))
     model = Model(_choose(telling, 200), [])
     model.ordinary = _choose(common, max(len(model.toxic), 1))

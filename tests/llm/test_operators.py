@@ -118,6 +118,18 @@ def test_toxicity_finds_held_out_insults(spark):
     assert wrong.count() == 0
 
 
+def test_toxicity_learns_the_wording_of_small_groups(spark):
+    # Made-up texts; "blargh" stands for the usual insult, "zonkhead" and the short "zq" for those of two small groups.
+    text = lambda i: " ".join(f"{'lo' * (1 + (i + k) % 3)}{'mi' * (1 + (i // 5 + k) % 5)}rem{(i // 5 * k + i) % 101}" for k in range(40))
+    insult = lambda i: "friend" if i % 4 else {0: "zonkhead", 1: "zq"}.get(i // 4 % 34, "blargh")
+    rows = [(i, f"{text(i)} you {insult(i)}", int(i % 4 == 0), insult(i)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, insult string")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    assert {"zq"} < set(model.toxic) and any("zonkhead".startswith(stem) for stem in model.toxic)
+    least = {r.insult: r.s for r in toxicity.score(docs, model).join(docs, "doc_id").groupBy("insult").agg(F.min("score").alias("s")).collect()}
+    assert min(least[i] for i in ("blargh", "zonkhead", "zq")) >= 0.7 > least["friend"]
+
+
 def test_preference_pairs(spark):
     # Made-up conversations.
     kind = "conv_id long, turn long, role string, text string"
