@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.llm import decontaminate, jaccard, main_text, packing, quality, sketch, substring_dedup, token_files, toxicity
+from orderstate.llm import (
+    decontaminate,
+    hard_negatives,
+    jaccard,
+    main_text,
+    near_vectors,
+    packing,
+    quality,
+    ranked_search,
+    sketch,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from orderstate.llm.tokens import read_vocabulary
 from orderstate.session import work_dir
 from orderstate.sources.tables import table_path
@@ -79,3 +92,23 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is good, from its wording and its source's record."""
     docs = _read(spark, base, "documents").select("doc_id", "text", "source", "lang")
     return quality.judge(docs, _read(spark, base, "labels"))
+
+
+def embedding_hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as each anchor's best rows of its own label.
+
+    Every seventh label is moved on by one, so that mistaken labels occur as they do in practice.
+    """
+    vectors = _read(spark, base, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, and the one to keep of each."""
+    return near_vectors.link_near_vectors(_read(spark, base, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(_read(spark, base, "documents"), _read(spark, base, "benchmark"))
