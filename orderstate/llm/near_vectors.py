@@ -98,17 +98,27 @@ def _angle(cosine: Column) -> Column:
 
 
 def _balls(nodes: DataFrame, limit: float) -> DataFrame:
-    """Add each node's ``ball``, the node at its centre, and its ``off`` angle from there."""
-    first = F.element_at("home", 1).alias("bucket")
-    centres = nodes.select(first, "node", "unit").groupBy("bucket").agg(
-        F.min_by(F.struct("node", "unit"), F.xxhash64("node")).alias("centre")
+    """Add each node's ``ball``, the node at its centre, and its ``off`` angle from there.
+
+    Every bucket proposes its first node in a random order as the centre for
+    the others. A node near enough to one that was not itself drawn to another
+    joins it, so that members lie within half the ``limit`` of their centre.
+    """
+    home = nodes.select("node", F.explode("home").alias("bucket"))
+    first = home.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    proposed = home.join(first, "bucket").where("node != centre").select("node", "centre").distinct()
+    units = nodes.select("node", "unit")
+    near = (
+        proposed.join(units, "node")
+        .join(units.select(F.col("node").alias("centre"), F.col("unit").alias("to")), "centre")
+        .select("node", "centre", _angle(_cosine("unit", "to")).alias("off"))
+        .where(F.col("off") <= limit / 2 - _MARGIN)
     )
-    away = nodes.select("*", first).join(centres, "bucket").withColumn("off", _angle(_cosine("unit", "centre.unit")))
-    inside = (F.col("node") == F.col("centre.node")) | (F.col("off") <= limit / 4)
-    return (
-        away.withColumn("ball", F.when(inside, F.col("centre.node")).otherwise(F.col("node")))
-        .withColumn("off", F.when(F.col("ball") == F.col("node"), F.lit(0.0)).otherwise(F.col("off")))
-        .drop("bucket", "centre")
+    near = stage(near, nodes.sparkSession, "near")
+    settled = near.join(near.select(F.col("node").alias("centre")).distinct(), "centre", "left_anti")
+    chosen = settled.groupBy("node").agg(F.min_by(F.struct("centre", "off"), F.xxhash64("centre")).alias("to"))
+    return nodes.join(chosen, "node", "left").select(
+        *nodes.columns, F.coalesce("to.centre", "node").alias("ball"), F.coalesce("to.off", F.lit(0.0)).alias("off")
     )
 
 
