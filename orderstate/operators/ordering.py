@@ -76,19 +76,20 @@ def resume_offsets(saved: DataFrame) -> DataFrame:
 
 
 def continue_chunks(
-    rows: DataFrame, held: DataFrame, released: DataFrame, order: Sequence[str], bucket: str, lane: str, size: int = 500
+    rows: DataFrame, released: DataFrame, order: Sequence[str], bucket: str, lane: Sequence[str] = (), size: int = 500
 ) -> DataFrame:
-    """Chunk new ``rows`` after the ones that the run before held back.
+    """Chunk ``rows``, each lane's first chunk numbered after those it has ``released``.
 
-    ``held`` has the columns of ``rows``; ``released`` has each lane with the
-    number of ``chunks`` it has released, from which its chunk ids go on. Adds
-    ``chunk_id`` and ``complete``; rows that are not complete are the next
-    run's ``held``.
+    ``rows`` are the ones that the run before held back and all new ones;
+    ``released`` has each lane with the number of ``chunks`` that are out. Adds
+    ``chunk_id`` and ``complete``; rows that are not complete are held for the
+    next run.
     """
-    out = chunk_rows(held.unionByName(rows), order, bucket, size, lane=[lane], dedup_key=order[-1])
-    before = released.select(F.struct(F.col(lane)).alias("_lane"), "chunks")
+    key = F.struct(*[F.col(c) for c in lane]) if lane else F.lit(0)
+    out = chunk_rows(rows, order, bucket, size, lane=lane, dedup_key=order[-1])
+    before = released.select(key.alias("_lane"), "chunks")
     return (
-        out.withColumn("_lane", F.struct(F.col(lane)))
+        out.withColumn("_lane", key)
         .join(before, "_lane", "left")
         .withColumn("chunk_id", F.col("chunk_id") + F.coalesce("chunks", F.lit(0)))
         .drop("_lane", "chunks", "pos")

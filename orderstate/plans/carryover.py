@@ -1,37 +1,82 @@
-"""Jobs whose saved state lets the next run go on where this one ended."""
+"""Jobs whose saved state lets the next run go on where this one ended.
+
+Each run reads the last committed version of its own tables, takes the records
+behind the position saved there, and publishes its results together with the
+new state. ``seq`` increases with arrival, so a record at or before the saved
+position has been processed: repeating a run, or a part of its input, changes
+nothing.
+"""
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.operators.ordering import continue_chunks, resume_offsets
+from orderstate.operators.ordering import continue_chunks, resume_offsets, running_count
 from orderstate.operators.scan import stage
 from orderstate.plans.common import BUCKET, read, with_bucket
+from orderstate.session import state_root, work_dir
+from orderstate.sources.versions import VersionedTables
 
 CHUNK = 500
+RECORDS = "seq BIGINT, letter STRING, number INT"
+CHUNKS = f"{RECORDS}, chunk_id BIGINT"
+COUNTS = "whole_stream BOOLEAN, lane STRING, saved_count BIGINT"
+RUNNING = "seq BIGINT, letter STRING, running_count BIGINT"
+_POSITION = "seq BIGINT"
+
+
+def _new_records(tables: VersionedTables, records: DataFrame) -> tuple[DataFrame, int | None]:
+    """The records behind the saved position, and that position."""
+    row = tables.read("position", _POSITION).first()
+    last = row["seq"] if row else None
+    return (records if last is None else records.where(F.col("seq") > last)), last
+
+
+def _position(records: DataFrame, last: int | None) -> DataFrame:
+    return records.agg(F.coalesce(F.max("seq"), F.lit(last).cast("long")).alias("seq"))
 
 
-def _release(spark: SparkSession, rows: DataFrame, held: DataFrame, released: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One run: what it releases, what it holds, and how many chunks each lane has released by now."""
-    out = stage(continue_chunks(rows, held, released, ["seq"], BUCKET, "letter", CHUNK), spark, "chunks")
-    complete = out.where("complete")
-    counts = complete.groupBy("letter").agg((F.max("chunk_id") + 1).alias("chunks"))
-    counts = released.unionByName(counts).groupBy("letter").agg(F.max("chunks").alias("chunks"))
-    return complete, out.where("not complete"), stage(counts, spark, "released")
+def deliver_chunks(tables: VersionedTables, records: DataFrame, lane: Sequence[str] = (), size: int = CHUNK) -> int:
+    """One run of a sink that releases the records of each lane in chunks of exactly ``size``.
+
+    Publishes the ``chunks`` completed by this run, the records ``held`` for the
+    next one, and how many chunks each lane has ``released``. Returns the
+    version; ``tables.history("chunks", CHUNKS)`` has all chunks, each once.
+    """
+    spark = tables.spark
+    new, last = _new_records(tables, records.select("seq", "letter", "number"))
+    lanes = "".join(f"{c} STRING, " for c in lane)
+    released = tables.read("released", f"{lanes}chunks BIGINT")
+    waiting = tables.read("held", RECORDS).unionByName(new)
+    out = continue_chunks(with_bucket(spark, waiting, waiting, F.col("seq")), released, ["seq"], BUCKET, lane, size)
+    out = stage(out.drop(BUCKET), spark, "chunks")
+    complete = out.where("complete").drop("complete")
+    counts = complete.groupBy(*lane, "chunk_id").agg(F.lit(1)).groupBy(*lane).agg((F.max("chunk_id") + 1).alias("chunks"))
+    counts = released.unionByName(counts).groupBy(*lane).agg(F.max("chunks").alias("chunks"))
+    return tables.publish({
+        "chunks": complete, "held": out.where("not complete").drop("complete", "chunk_id"), "released": counts,
+        "position": _position(out.select("seq"), last),
+    })
 
 
 def letter_chunk_carryover_job(spark: SparkSession, base: str) -> DataFrame:
     """Chunks of 500 records per letter, delivered in two runs; the second goes on from what the first held."""
-    raw = read(spark, base, "letter_numbers").select("seq", "letter")
-    rows = with_bucket(spark, raw.dropDuplicates(["seq"]), raw, F.col("seq"))
+    records = read(spark, base, "letter_numbers")
+    rows = with_bucket(spark, records.select("seq").distinct(), records, F.col("seq"))
     half = _middle(rows)
-    columns = ["seq", "letter", BUCKET]
-    nothing = spark.createDataFrame([], "letter string, chunks bigint")
-    first, held, released = _release(spark, rows.where(F.col("seq") < half), rows.limit(0), nothing)
-    second, held, _ = _release(spark, rows.where(F.col("seq") >= half), held.select(*columns), released)
-    runs = [first.withColumn("run", F.lit(1)), second.withColumn("run", F.lit(2)), held.withColumn("run", F.lit(None).cast("int"))]
-    return runs[0].unionByName(runs[1]).unionByName(runs[2]).groupBy("letter", "chunk_id").agg(
+    tables = VersionedTables(spark, work_dir(spark, "letter-chunks"))
+    deliver_chunks(tables, records.where(F.col("seq") < half), ["letter"])
+    deliver_chunks(tables, records.where(F.col("seq") >= half), ["letter"])
+    held = with_bucket(spark, tables.read("held", RECORDS), records, F.col("seq"))
+    held = continue_chunks(held, tables.read("released", "letter STRING, chunks BIGINT"), ["seq"], BUCKET, ["letter"], CHUNK)
+    delivered = tables.history("chunks", CHUNKS).select("letter", "chunk_id", "seq", F.col("version").cast("int").alias("run"))
+    return delivered.unionByName(held.select("letter", "chunk_id", "seq", F.lit(None).cast("int").alias("run"))).groupBy(
+        "letter", "chunk_id"
+    ).agg(
         F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.max("run").alias("released_run"),
     )
@@ -49,14 +94,37 @@ def _middle(rows: DataFrame) -> int:
     return 0
 
 
+def count_records(tables: VersionedTables, records: DataFrame, saved: DataFrame) -> int:
+    """One run of the running counts of the whole stream and of every letter.
+
+    The first run starts from the partial counts in ``saved``, each later one
+    from the ``counts`` that the run before published. ``running_count`` has
+    the whole-stream position of each record that is new in this run.
+    """
+    spark = tables.spark
+    new, last = _new_records(tables, records.select("seq", "letter"))
+    if tables.version():
+        old = tables.read("counts", COUNTS)
+    else:
+        old = resume_offsets(saved).select(F.col("lane").isNull().alias("whole_stream"), "lane", F.col("offset").alias("saved_count"))
+    whole = old.where("whole_stream").first()
+    ranked = running_count(with_bucket(spark, new, new, F.col("seq")), ["seq"], BUCKET, dedup_key="seq")
+    ranked = stage(ranked.select("seq", "letter", (F.col("running_count") + (whole["saved_count"] if whole else 0)).alias("running_count")), spark, "counts")
+    one = F.lit(1).cast("long").alias("saved_count")
+    letters = ranked.select(F.lit(False).alias("whole_stream"), F.col("letter").alias("lane"), one)
+    stream = ranked.select(F.lit(True).alias("whole_stream"), F.lit(None).cast("string").alias("lane"), one)
+    start = spark.createDataFrame([(True, None, 0)], COUNTS)  # the whole stream has a count even before its first record
+    counts = old.unionByName(letters).unionByName(stream).unionByName(start).groupBy("whole_stream", "lane").agg(F.sum("saved_count").alias("saved_count"))
+    return tables.publish({"running_count": ranked, "counts": counts, "position": _position(ranked, last)})
+
+
 def running_count_save_job(spark: SparkSession, base: str) -> DataFrame:
-    """The counts to save at the end of a run, for the whole stream and every letter; written where the next run reads them."""
-    letters = read(spark, base, "letter_numbers").dropDuplicates(["seq"]).groupBy("letter").count()
-    old = resume_offsets(read(spark, base, "saved_counts")).select("lane", "offset")
-    whole = F.lit(True).alias("whole_stream")
-    new = letters.select(F.lit(False).alias("whole_stream"), F.col("letter").alias("lane"), F.col("count").alias("n")).unionByName(
-        letters.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).select(whole, F.lit(None).cast("string").alias("lane"), "n")
-    )
-    saved = old.select(F.col("lane").isNull().alias("whole_stream"), "lane", F.col("offset").alias("n"))
-    counts = new.unionByName(saved).groupBy("whole_stream", "lane").agg(F.sum("n").cast("long").alias("saved_count"))
-    return stage(counts, spark, "saved-counts")
+    """The counts that the next run goes on from, for the whole stream and every letter.
+
+    They are kept under the shared state folder, in one place for each input
+    folder, and every run starts by reading them there.
+    """
+    place = f"{state_root(spark)}/running-counts-{zlib.crc32(base.rstrip('/').encode()):08x}"
+    tables = VersionedTables(spark, place)
+    count_records(tables, read(spark, base, "letter_numbers"), read(spark, base, "saved_counts"))
+    return tables.read("counts", COUNTS)

@@ -1,10 +1,10 @@
-"""Production runners: read the tables, write results, quarantines and saved state.
+"""Production runners: read the tables, publish results, quarantines and saved state.
 
 The named job functions return DataFrames; these runners are how a data team
-schedules them. Each writes parquet tables under ``out`` (a folder shared by
-the cluster) and returns their paths. Writes are whole-table overwrites, or
-per-partition overwrites where a job must be idempotent per chunk, so a
-rerun after a failure leaves one copy.
+schedules them. Each publishes its tables together as one version under
+``out`` (a folder shared by the cluster), so readers see all of a run's tables
+or none, and returns their paths. A rerun after a failure publishes a version
+of its own; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstate.functions.scalar import canonical_behavior, is_behavior
-from orderstate.operators.ordering import resume_offsets
-from orderstate.plans import actions, letters, rainfall, shapes
+from orderstate.plans import actions, carryover, rainfall, shapes
 from orderstate.plans.common import read
 from orderstate.sources.cleaning import first_failure, quarantine_readings
-from orderstate.sources.sinks import write_chunks
+from orderstate.sources.versions import VersionedTables
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    versions = VersionedTables(spark, root)
+    versions.publish(tables)
+    return {name: versions.path(name) for name in tables}
 
 
 def run_action_cleaning(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Clean user actions and their quarantine (first failing check per action)."""
-    return {
-        "user_actions_clean": write_table(actions.user_actions_clean(spark, base), f"{out}/user_actions_clean"),
-        "user_actions_quarantine": write_table(
-            actions.user_actions_quarantine(spark, base), f"{out}/user_actions_quarantine"
-        ),
-    }
+    return _publish(spark, f"{out}/action_cleaning", {
+        "user_actions_clean": actions.user_actions_clean(spark, base),
+        "user_actions_quarantine": actions.user_actions_quarantine(spark, base),
+    })
 
 
 def click_stats_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -49,56 +47,44 @@ def click_stats_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def run_click_stats(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Flagship: snapshot rows, their text report and the quarantined actions."""
-    return {
-        "click_stats": write_table(actions.click_stats_job(spark, base), f"{out}/click_stats"),
-        "click_stats_report": write_table(actions.click_stats_report_job(spark, base), f"{out}/click_stats_report"),
-        "click_stats_quarantine": write_table(click_stats_rejects(spark, base), f"{out}/click_stats_quarantine"),
-    }
+    return _publish(spark, f"{out}/click_stats", {
+        "click_stats": actions.click_stats_job(spark, base),
+        "click_stats_report": actions.click_stats_report_job(spark, base),
+        "click_stats_quarantine": click_stats_rejects(spark, base),
+    })
 
 
 def run_rainfall_grades(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Rainfall grade histogram per year, with the rejected readings and their reasons."""
-    return {
-        "rainfall_grades": write_table(rainfall.rainfall_grade_job(spark, base), f"{out}/rainfall_grades"),
-        "rainfall_quarantine": write_table(
-            quarantine_readings(read(spark, base, "rainfall_readings"), need_city=False), f"{out}/rainfall_quarantine"
-        ),
-    }
+    return _publish(spark, f"{out}/rainfall_grades", {
+        "rainfall_grades": rainfall.rainfall_grade_job(spark, base),
+        "rainfall_quarantine": quarantine_readings(read(spark, base, "rainfall_readings"), need_city=False),
+    })
 
 
 def run_rule_matches(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Shape and behaviour rule matches, and the partial matches still waiting."""
-    return {
-        "shape_matches": write_table(shapes.shape_rule_match_job(spark, base), f"{out}/shape_matches"),
-        "shape_pending": write_table(shapes.shape_pending_matches(spark, base), f"{out}/shape_pending"),
-        "behavior_matches": write_table(actions.behavior_rule_match_job(spark, base), f"{out}/behavior_matches"),
-        "behavior_pending": write_table(actions.behavior_pending_matches(spark, base), f"{out}/behavior_pending"),
-    }
+    return _publish(spark, f"{out}/rule_matches", {
+        "shape_matches": shapes.shape_rule_match_job(spark, base),
+        "shape_pending": shapes.shape_pending_matches(spark, base),
+        "behavior_matches": actions.behavior_rule_match_job(spark, base),
+        "behavior_pending": actions.behavior_pending_matches(spark, base),
+    })
 
 
-def run_letter_running_count(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Whole-stream running count resumed from saved counts; saves the final count for the next run.
+def run_letter_running_count(spark: SparkSession, base: str, out: str) -> VersionedTables:
+    """Count the records that are new since the run before, going on from the counts it saved.
 
-    The saved row continues the saved-count table: the next checkpoint id,
-    the whole-stream lane (null), subtask 0 and the final running count.
+    Table ``running_count`` has the new records' positions, ``counts`` the
+    count of the whole stream and of every letter for the next run.
     """
-    counts = write_table(letters.letter_running_count_job(spark, base), f"{out}/letter_running_count")
-    saved = read(spark, base, "saved_counts")
-    latest = resume_offsets(saved).agg(F.max("checkpoint_id")).first()[0]
-    final = spark.read.parquet(counts).agg(F.max("running_count").alias("partial_count"))
-    next_saved = final.select(
-        F.lit((latest or 0) + 1).cast("long").alias("checkpoint_id"),
-        F.lit(None).cast("string").alias("lane"),
-        F.lit(0).alias("subtask"),
-        F.col("partial_count").cast("long"),
-        F.current_timestamp().alias("saved_at"),
-    )
-    return {"letter_running_count": counts, "saved_counts": write_table(next_saved, f"{out}/saved_counts")}
+    tables = VersionedTables(spark, f"{out}/letter_running_count")
+    carryover.count_records(tables, read(spark, base, "letter_numbers"), read(spark, base, "saved_counts"))
+    return tables
 
 
-def run_letter_chunk_sink(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Release complete 500-row chunks once per chunk id; keep the remainder as saved state."""
-    rows = letters.letter_chunk_sink_job(spark, base)
-    write_chunks(rows.where("complete").drop("complete"), f"{out}/chunks")
-    held = write_table(rows.where(~F.col("complete")).drop("complete"), f"{out}/held")
-    return {"chunks": f"{out}/chunks", "held": held}
+def run_letter_chunk_sink(spark: SparkSession, base: str, out: str) -> VersionedTables:
+    """Release the chunks of 500 records that are complete by now; the rest is held for the next run."""
+    tables = VersionedTables(spark, f"{out}/letter_chunks")
+    carryover.deliver_chunks(tables, read(spark, base, "letter_numbers"))
+    return tables

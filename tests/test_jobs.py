@@ -2,10 +2,13 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir, spark_rows
-from orderstate.plans import actions, jobs, letters, rainfall
+from compare import data_dir, duck_rows, spark_rows
+from orderstate.plans import actions, carryover, jobs, letters, rainfall
+from orderstate.plans.reference import reference_sql
+from orderstate.sources.versions import VersionedTables
 
 
 def test_click_stats_runner_round_trip(spark):
@@ -19,22 +22,51 @@ def test_click_stats_runner_round_trip(spark):
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"bad_behavior", "null_category"}
 
 
-def test_running_count_saves_its_final_count(spark):
-    base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="jobs-")
-    paths = jobs.run_letter_running_count(spark, base, out)
-    saved = spark.read.parquet(paths["saved_counts"]).first()
-    last = letters.letter_running_count_job(spark, base).agg(F.max("running_count")).first()[0]
-    assert saved.lane is None and saved.partial_count == last
+@pytest.fixture(scope="module")
+def halves(spark):
+    """The letter records as they arrive: the first half, then all of them; and the folder with all at once."""
+    whole = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{whole}/letter_numbers.parquet")
+    middle = rows.agg(F.percentile_approx("seq", 0.53)).first()[0]
+    root = tempfile.mkdtemp(prefix="halves-")
+    rows.where(F.col("seq") <= middle).write.parquet(f"{root}/first/letter_numbers.parquet")
+    rows.where(F.col("seq") > middle - 40).write.parquet(f"{root}/second/letter_numbers.parquet")  # some come twice
+    for half in ("first", "second"):
+        spark.read.parquet(f"{whole}/saved_counts.parquet").write.parquet(f"{root}/{half}/saved_counts.parquet")
+    return [f"{root}/first", f"{root}/second", whole]
 
 
-def test_chunk_runner_is_idempotent(spark):
-    base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="jobs-")
-    jobs.run_letter_chunk_sink(spark, base, out)
-    jobs.run_letter_chunk_sink(spark, base, out)  # a rerun leaves one copy per chunk
-    written = spark.read.parquet(f"{out}/chunks")
-    expected = letters.letter_chunk_sink_job(spark, base).where("complete")
-    assert written.count() == expected.count()
-    assert written.select("seq").distinct().count() == written.count()
+@pytest.mark.parametrize("runs", [[2], [0, 1], [0, 0, 1, 1, 0, 2]])
+def test_counts_go_on_from_the_run_before(spark, halves, runs):
+    out = tempfile.mkdtemp(prefix="jobs-")
+    for run in runs:
+        tables = jobs.run_letter_running_count(spark, halves[run], out)
+    counted = tables.history("running_count", carryover.RUNNING).drop("version")
+    assert spark_rows(counted)[1] == spark_rows(letters.letter_running_count_job(spark, halves[2]))[1]
+    _, expected = duck_rows(reference_sql()["running_count_save_job"], halves[2])
+    assert spark_rows(tables.read("counts", carryover.COUNTS))[1] == expected
+
+
+@pytest.mark.parametrize("runs", [[2], [0, 1], [0, 0, 1, 1, 0, 2]])
+def test_chunks_go_on_from_the_run_before(spark, halves, runs):
+    out = tempfile.mkdtemp(prefix="jobs-")
+    for run in runs:
+        tables = jobs.run_letter_chunk_sink(spark, halves[run], out)
+    expected = letters.letter_chunk_sink_job(spark, halves[2])
+    assert spark_rows(tables.history("chunks", carryover.CHUNKS).drop("version"))[1] == spark_rows(expected.where("complete").drop("complete"))[1]
+    assert spark_rows(tables.read("held", carryover.RECORDS))[1] == spark_rows(expected.where("not complete").drop("complete", "chunk_id"))[1]
+
+
+def test_a_run_that_breaks_off_leaves_the_version_before(spark):
+    tables = VersionedTables(spark, tempfile.mkdtemp(prefix="versions-") + "/new")
+    assert tables.version() == 0 and tables.read("t", "a BIGINT").count() == 0 and tables.history("t", "a BIGINT").count() == 0
+    tables.publish({"t": spark.range(3).toDF("a")})
+    fails = spark.range(4).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("a"))
+    with pytest.raises(Exception, match="made up"):
+        tables.publish({"t": spark.range(9).toDF("a"), "u": fails})
+    assert tables.version() == 1 and tables.read("t", "a BIGINT").count() == 3
+    assert tables.publish({"t": spark.range(5).toDF("a")}) == 2
+    assert sorted(map(tuple, tables.history("t", "a BIGINT").groupBy("version").count().collect())) == [(1, 3), (2, 5)]
 
 
 def test_rainfall_runner(spark):
