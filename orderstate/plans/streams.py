@@ -28,8 +28,9 @@ from orderstate.operators.patterns import BROADCAST_RULE_ROWS
 from orderstate.plans.common import read
 from orderstate.session import ship_package
 from orderstate.sources.cleaning import parsed_readings, quarantine_readings
+from orderstate.sources.delivery import JsonFolder, deliver
 from orderstate.sources.replay import Replay, replay_table
-from orderstate.sources.sinks import deliver, read_batches, read_last_batch, write_batch
+from orderstate.sources.sinks import read_batches, read_chunks, read_last_batch, write_batch
 from orderstate.streaming import steps
 from orderstate.streaming.carry import (
     chunk_batches,
@@ -250,7 +251,7 @@ def chunk_sink_stream(spark: SparkSession, base: str) -> DataFrame:
         return stream.writeStream.foreachBatch(chunk_batches(spark, f"{replay.root}/carried", replay.output, 500))
 
     replay = replay_table(spark, table, "seq", build, "chunk-sink-stream", SLICES)
-    return read_batches(spark, replay.output, schema)
+    return read_chunks(spark, replay.output, schema)
 
 
 def _static_rules(spark: SparkSession, base: str, applies_to: str, below: int | None = None) -> list[dict]:
@@ -550,43 +551,27 @@ def keyed_process(spark: SparkSession, base: str) -> DataFrame:
 
 
 def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:
-    """Hand released 500-row chunks to user delivery code, batch by batch, retried idempotently.
+    """Hand released 500-row chunks to user delivery code, batch by batch, each batch once or not at all.
 
-    The delivery function writes one JSON file per chunk, named by the chunk
-    id, so a retried or replayed delivery replaces the same file. Returns the
-    delivered rows as read back from the delivery folder.
+    Returns the delivered rows as the target's readers see them.
     """
-    import json
-    import os
-
     _prepare(spark)
     table = read(spark, base, "letter_numbers")
     schema = "seq BIGINT, letter STRING, number INT, chunk_id BIGINT"
+    targets = []
 
     def build(stream: DataFrame, replay: Replay):
-        target = replay.output[len("file:"):] if replay.output.startswith("file:") else replay.output
-
-        def handler(rows) -> None:
-            by_chunk: dict[int, list] = {}
-            for r in rows:
-                by_chunk.setdefault(r.chunk_id, []).append(r.asDict())
-            os.makedirs(target, exist_ok=True)
-            for chunk, items in by_chunk.items():
-                path = f"{target}/chunk-{chunk:012d}.json"
-                with open(path + ".part", "w", encoding="utf-8") as f:
-                    for item in items:
-                        f.write(json.dumps(item) + "\n")
-                os.replace(path + ".part", path)
-
-        def release(rows: DataFrame) -> None:
-            deliver(rows.repartition("chunk_id"), handler)
-
+        root = replay.output if "://" in replay.output or replay.output.startswith("file:") else f"file://{replay.output}"
+        targets.append(JsonFolder(root))
         return stream.writeStream.foreachBatch(
-            chunk_batches(spark, f"{replay.root}/carried", replay.output, 500, release=release)
+            chunk_batches(
+                spark, f"{replay.root}/carried", replay.output, 500,
+                release=lambda rows, batch_id: deliver(rows, targets[-1], batch_id),
+            )
         )
 
-    replay = replay_table(spark, table, "seq", build, "custom-sink", SLICES)
-    return spark.read.schema(schema).json(replay.output)
+    replay_table(spark, table, "seq", build, "custom-sink", SLICES)
+    return targets[-1].read(spark, schema)
 
 
 def click_stats_wallclock_ttl(spark: SparkSession, base: str) -> DataFrame:

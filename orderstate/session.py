@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -41,42 +43,10 @@ def int_conf(spark: SparkSession, key: str, default: int) -> int:
     return default if value in (None, "") else int(value)
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per Spark context).
+    """Let this package's code travel with the jobs that use it.
 
-    Python stateful processors and pandas functions are unpickled on the
-    executors, which need the package itself; it is zipped into the shared
-    state folder and added with ``addPyFile``.
+    Python workers get processors, steps and writers pickled by value, so the
+    package need not be installed on the executors.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    tag = sc.applicationId
-    if tag in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "package")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    path = f"{local}/orderstate.zip"
-    with zipfile.ZipFile(path, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("orderstate", os.path.relpath(full, package_dir)))
-    sc.addPyFile(path)
-    # Processors and fold steps are also pickled by value, so Python
-    # processes that start without the shipped files can still load them.
-    from pyspark import cloudpickle
-
-    import orderstate.streaming.fold as fold
-    import orderstate.streaming.steps as steps
-
-    for module in (fold, steps):
-        cloudpickle.register_pickle_by_value(module)
-    _SHIPPED.add(tag)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

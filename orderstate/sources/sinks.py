@@ -1,4 +1,4 @@
-"""Sinks: idempotent per-batch writes and delivery to user code.
+"""Sinks: idempotent writes per batch and per chunk.
 
 Structured Streaming re-runs a micro-batch after a failure, so a sink is
 exactly-once only if writing the same batch twice leaves one copy. These
@@ -8,8 +8,9 @@ makes a retried write replace, not repeat, its rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,25 +59,11 @@ def write_chunks(rows: DataFrame, root: str, chunk_col: str = "chunk_id", lane_c
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(root)
 
 
-def deliver(
-    rows: DataFrame,
-    handler: Callable[[Iterator], None],
-    attempts: int = 3,
-) -> None:
-    """Hand every partition's rows to user code, retrying a failed partition.
-
-    ``handler`` receives an iterator of rows and must be idempotent: a retry
-    (here, or by Spark after losing an executor) delivers the same rows again.
-    """
-
-    def run(partition: Iterator) -> None:
-        batch = list(partition)
-        for attempt in range(attempts):
-            try:
-                handler(iter(batch))
-                return
-            except Exception:
-                if attempt == attempts - 1:
-                    raise
-
-    rows.foreachPartition(run)
+def read_chunks(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that ``write_chunks`` has written; none before the first chunk."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -112,7 +112,7 @@ def chunk_batches(spark: SparkSession, root: str, output: str, size: int = 500,
     """``foreachBatch`` function: release whole-stream chunks of ``size`` rows by ``seq``.
 
     Complete chunks are written once per chunk id (a retry overwrites the
-    same chunk folders), or handed to ``release(rows)`` when given; the rows
+    same chunk folders), or handed to ``release(rows, batch_id)`` when given; the rows
     of the unfinished chunk are carried to the next batch and never released.
     """
     from orderstate.operators.ordering import chunk_rows
@@ -134,7 +134,7 @@ def chunk_batches(spark: SparkSession, root: str, output: str, size: int = 500,
         if release is None:
             write_chunks(out, output)
         else:
-            release(out)
+            release(out, batch_id)
         held.save(ranked.where(~F.col("complete")), batch_id)
         totals = ranked.agg(
             F.max(F.when(F.col("complete"), F.col("chunk_id") + 1)).alias("full"), F.max("seq").alias("last_seq")
