@@ -12,9 +12,10 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderstate.functions.scalar import canonical_behavior, is_behavior, utc_day
 from orderstate.operators.ordering import continue_chunks, resume_offsets, running_count
 from orderstate.operators.scan import stage
 from orderstate.plans.common import BUCKET, read, with_bucket
@@ -128,3 +129,54 @@ def running_count_save_job(spark: SparkSession, base: str) -> DataFrame:
     tables = VersionedTables(spark, place)
     count_records(tables, read(spark, base, "letter_numbers"), read(spark, base, "saved_counts"))
     return tables.read("counts", COUNTS)
+
+
+DAILY_COUNTS = "day DATE, behavior STRING, category_id INT, published BIGINT, corrected BIGINT"
+_DAYS = "day DATE, first_id BIGINT"
+
+
+def count_days(tables: VersionedTables, actions: DataFrame) -> int:
+    """One run of the daily category counts: publish what is new and correct what was published.
+
+    A day closes when the first action of a later day arrives; ``published``
+    is its count at that moment and ``corrected`` its count by now. Actions
+    arrive in the order of ``action_id``, so repeating a run changes nothing.
+    """
+    spark = tables.spark
+    row = tables.read("position", "action_id BIGINT").first()
+    last = row["action_id"] if row else None
+    new = actions if last is None else actions.where(F.col("action_id") > last)
+    new = new.select("action_id", utc_day(F.col("ts")).alias("day"), canonical_behavior(F.col("behavior")).alias("behavior"), "category_id")
+    first = new.groupBy("day").agg(F.min("action_id").alias("first_id")).unionByName(tables.read("days", _DAYS))
+    days = stage(first.groupBy("day").agg(F.min("first_id").alias("first_id")), spark, "days")
+    # One row per day: the first arrival of any later day closes it.
+    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    closed = days.select("day", F.min("first_id").over(later).alias("closed_at"))
+    in_time = F.coalesce(F.col("action_id") < F.col("closed_at"), F.lit(True))
+    counted = (
+        new.where(is_behavior(F.col("behavior")) & F.col("category_id").isNotNull())
+        .dropDuplicates(["action_id"])
+        .join(closed, "day")
+        .groupBy("day", "behavior", "category_id")
+        .agg(F.count_if(in_time).alias("published"), F.count(F.lit(1)).alias("corrected"))
+    )
+    both = tables.read("counts", DAILY_COUNTS).unionByName(counted).groupBy("day", "behavior", "category_id")
+    position = new.agg(F.coalesce(F.max("action_id"), F.lit(last).cast("long")).alias("action_id"))
+    return tables.publish({
+        "counts": both.agg(F.sum("published").alias("published"), F.sum("corrected").alias("corrected")),
+        "days": days, "position": position,
+    })
+
+
+def daily_count_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily counts that changed after their day was published, with the old and the new count.
+
+    The actions come in two runs, so that the second corrects a table that the first has written.
+    """
+    actions = read(spark, base, "user_actions")
+    tables = VersionedTables(spark, work_dir(spark, "daily-counts"))
+    lowest, highest = actions.agg(F.min("action_id"), F.max("action_id")).first()
+    if lowest is not None:
+        count_days(tables, actions.where(F.col("action_id") <= (lowest + highest) // 2))
+        count_days(tables, actions)
+    return tables.read("counts", DAILY_COUNTS).where("published < corrected")

@@ -88,3 +88,10 @@ def run_letter_chunk_sink(spark: SparkSession, base: str, out: str) -> Versioned
     tables = VersionedTables(spark, f"{out}/letter_chunks")
     carryover.deliver_chunks(tables, read(spark, base, "letter_numbers"))
     return tables
+
+
+def run_daily_counts(spark: SparkSession, base: str, out: str) -> VersionedTables:
+    """Publish the category counts of the days that have closed, and correct earlier ones for late actions."""
+    tables = VersionedTables(spark, f"{out}/daily_counts")
+    carryover.count_days(tables, read(spark, base, "user_actions"))
+    return tables

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderstate.functions.scalar import utc_day
 from orderstate.operators.scan import LastSeen, Prev, scan
 from orderstate.plans.common import BUCKET, read, stager, with_bucket
 
@@ -54,7 +55,7 @@ def user_sessions_job(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten most viewed items of each day, the smaller id first among equals."""
-    day = F.to_date(F.timestamp_seconds("ts"))
+    day = utc_day(F.col("ts"))
     views = _actions(spark, base).where("behavior = 'pv'").dropDuplicates(["action_id"]).groupBy(day.alias("day"), "item_id")
     counted = views.agg(F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("views"), "item_id"))

@@ -23,6 +23,7 @@ SAME_RESULT = {
     "shape_match_stream": "shape_rule_match_job",
     "ttl_category_counts_stream": "ttl_category_counts",
     "click_stats_stream_restart": "click_stats_job",
+    "snapshot_report_stream": "click_stats_report_job",
     "last_buy_lookup_stream": "last_buy_lookup",
     "behavior_match_stream": "behavior_rule_match_job",
     "behavior_match_rule_update": "behavior_rule_match_job",

@@ -40,12 +40,16 @@ from orderstate.streaming.carry import (
     key_flush_batches,
     lookup_batches,
     match_batches,
+    previous_value_batches,
+    read_pending_matches,
     running_count_batches,
     shape_match_batches,
     snapshot_batches,
     ttl_count_batches,
 )
 from orderstate.streaming.fold import OrderedFold, finish_fold
+from orderstate.streaming.jobs import run_job
+from orderstate.streaming.live_rules import LiveRuleMatches
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SLICES = 3
@@ -284,7 +288,7 @@ def _released(spark, table, order, name, schema, job_for, prepare=None, last_onl
     holder["job"].finish(replay.output, holder["schema"])
     if last_only:
         return read_last_batch(spark, replay.output, schema)
-    return read_batches(spark, replay.output, schema, holder["job"].first_batch())
+    return holder["job"].results(replay.output, schema)
 
 
 def shape_match_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -436,7 +440,7 @@ def _released_actions(
     if before_slice is not None:
         before_slice(SLICES)
     holder["job"].finish(replay.output, holder["schema"])
-    return read_batches(spark, replay.output, schema, holder["job"].first_batch()), holder["job"], replay
+    return holder["job"].results(replay.output, schema), holder["job"], replay
 
 
 def last_buy_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -511,30 +515,66 @@ def behavior_match_rule_update(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pending_matches_state(spark: SparkSession, base: str) -> DataFrame:
-    """The waiting partial matches, read from the matching stream's saved state after its last batch."""
-    _, job, _ = _behavior_match(spark, base, "pending-matches")
-    last = job.clock.last_before(1 << 62)
-    return job.pending.read(last).select(
-        "rule_id", "user_id", F.col("action_id").alias("first_action_id"), F.col("ts").alias("first_ts")
-    )
+    """The waiting partial matches, read from the state folder that a finished matching stream has left."""
+    _, _, replay = _behavior_match(spark, base, "pending-matches")
+    return read_pending_matches(spark, f"{replay.root}/carried")
 
 
 def expiring_value_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Single-key value with a one-second event-time TTL over a stream of counter values."""
-    schema = "seq BIGINT, state_counter INT, state_value INT"
-    cols = ["seq", "counter", "value", "emitted_us"]
+    """Single-key value with a one-second event-time TTL over a stream of counter values, however late they come."""
+    _prepare(spark)
+    table = read(spark, base, "counter_values")
+    return _released(
+        spark, table, "seq", "expiring-value-stream", "seq BIGINT, state_counter INT, state_value INT",
+        lambda root, output: previous_value_batches(spark, root, output, 1_000_000),
+        lambda stream: stream.select("seq", "counter", "value", F.unix_micros("emitted_at").alias("at_us")),
+    )
 
-    def prepare(table: DataFrame) -> DataFrame:
-        return table.withColumn("emitted_us", F.unix_micros("emitted_at"))
 
-    step = steps.previous_value("emitted_us", 1_000_000, ["counter", "value"], ["seq"])
-    _, out, _ = _time_fold(
-        spark, base, "counter_values", ["emitted_us", "seq"], "seq", F.floor(F.col("emitted_us") / 1000),
-        F.lit("all"), step, schema, cols, "expiring-value-stream", prepare=prepare, lateness="1 minute",
+def snapshot_report_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The click statistics as text blocks that the stream itself emits, one for each trigger."""
+    out, _, _ = _released_actions(
+        spark, base, "snapshot-report-stream", "behavior STRING, trigger_pos BIGINT, report STRING",
+        lambda root, output: snapshot_batches(spark, root, output, 604_800, 100, text=True),
     )
     return out
 
 
+def live_rule_match_job(spark: SparkSession, base: str) -> DataFrame:
+    """Behaviour matches with rules that are added while the stream runs, without stopping it.
+
+    One query reads both tables as streams. The rules come in parts between
+    the actions, so most of them find actions that have been processed.
+    """
+    _prepare(spark)
+    symbol = F.lower(F.trim("behavior"))
+    actions = read(spark, base, "user_actions").where(is_behavior(symbol) & F.col("user_id").isNotNull())
+    actions = actions.select("action_id", "user_id", symbol.alias("behavior"), "ts")
+    starts = F.greatest("active_from", F.ceil(F.unix_micros("created_at") / 1_000_000))
+    rules = read(spark, base, "pattern_rules").where("applies_to = 'behavior'")
+    rules = rules.select("rule_id", "first_symbol", "second_symbol", starts.alias("active_from"))
+
+    replay = Replay(spark, "live-rules")
+    job = LiveRuleMatches(spark, f"{replay.root}/carried", replay.output)
+    sources = [(actions, "action_id", replay.source), (rules, "rule_id", f"{replay.root}/rules")]
+    slices = [replay.slices(table, order, SLICES) for table, order, _ in sources]
+    query = None
+    try:
+        for part in range(SLICES):
+            for (_, _, folder), parts in zip(sources, slices, strict=True):
+                if part < len(parts):
+                    parts[part].write.mode("append").parquet(folder)
+            if query is None:
+                both = [spark.readStream.schema(table.schema).parquet(folder) for table, _, folder in sources]
+                query = run_job(both[0].unionByName(both[1], allowMissingColumns=True), replay.checkpoint, job)
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    job.finish()
+    return _matches_out(job.results(replay.output, MATCH_SCHEMA))
+
+
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     """A generic keyed stateful fold: per counter, rows folded in seq order with user state.
 

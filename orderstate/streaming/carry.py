@@ -13,11 +13,14 @@ replayed batch gives the same result once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from orderstate.operators.scan import range_bucket
+from orderstate.operators.scan import range_bucket, stage
 from orderstate.sources.sinks import batch_folder
 
 BUCKET = "_bucket"
@@ -32,22 +35,26 @@ class CarriedState:
 
     def last_before(self, batch_id: int) -> int | None:
         """Id of the latest batch before ``batch_id`` that saved this state, or None."""
-        try:
-            states = self.spark.read.parquet(self.root)
-        except Exception as err:
-            text = str(err)
-            if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-                return None
-            raise
-        return states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        return self.read_all().where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
 
     def read(self, batch_id: int | None) -> DataFrame:
         if batch_id is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(batch_folder(self.root, batch_id))
 
-    def save(self, state: DataFrame, batch_id: int) -> None:
-        state.select(*self.schema.names).write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+    def read_all(self) -> DataFrame:
+        """The tables of all batches, with their ``batch_id``."""
+        schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.root)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def save(self, state: DataFrame, batch_id: int, *parts: str) -> None:
+        """Write the table of a batch, in folders by ``parts`` if given."""
+        state.select(*self.schema.names).write.mode("overwrite").partitionBy(*parts).parquet(batch_folder(self.root, batch_id))
 
 
 def bucketed(spark: SparkSession, batch: DataFrame, order: str) -> DataFrame:
@@ -116,7 +123,6 @@ def chunk_batches(spark: SparkSession, root: str, output: str, size: int = 500,
     of the unfinished chunk are carried to the next batch and never released.
     """
     from orderstate.operators.ordering import chunk_rows
-    from orderstate.operators.scan import stage
     from orderstate.sources.sinks import write_chunks
 
     progress = _progress(spark, root)
@@ -156,7 +162,7 @@ def flush_batches(spark: SparkSession, root: str, output: str, n: int = 1000):
     the open buffer carried for each letter (one row per letter) to that
     letter's first segment. What follows a letter's last trigger is carried on.
     """
-    from orderstate.operators.scan import Rank, RunningSum, scan, stage
+    from orderstate.operators.scan import Rank, RunningSum, scan
 
     progress = _progress(spark, root)
     open_ = CarriedState(spark, f"{root}/open", "letter STRING, total BIGINT, nonnull BIGINT")
@@ -206,6 +212,10 @@ def flush_batches(spark: SparkSession, root: str, output: str, n: int = 1000):
     return process
 
 
+#: Folders that each batch's log is split into by lane; a late row opens those of its lane only.
+LOG_PARTS = 16
+
+
 class EventTimeBatches:
     """Release rows in event-time order across micro-batches, then fold them with batch operators.
 
@@ -213,49 +223,95 @@ class EventTimeBatches:
     processed position ``(time, record key)``) and the rows still waiting
     for the watermark (largest time minus ``lateness``). Each batch hands
     the released rows, copies and already processed positions removed, to
-    ``fold(ready, prev_id, batch_id)``, which writes its output and saves
-    its own carried tables under the same batch id. ``final=True`` releases
-    every waiting row (the end of a bounded replay).
-
-    The allowance only delays output. Released rows are kept in a log; if a row
-    arrives for a position that has been processed, everything released so far
-    is folded anew with it, from empty state, and ``restarts`` marks that batch
-    as the first whose output counts.
+    ``fold(ready, before, batch_id)``. ``before(table)`` gives a carried table
+    as it was before these rows; the fold writes its output and saves its
+    tables under the batch id. ``final=True`` releases every waiting row (the
+    end of a bounded replay).
+
+    The allowance only delays output. ``lane`` names the columns that rows must
+    share to influence each other. If a row arrives whose lane has been
+    processed beyond it, that lane alone is taken back to its state before the
+    row and its later rows, kept in a log, are folded again. What the lane had
+    emitted since is void; ``results`` leaves it out. With ``from_start`` a lane
+    goes back to its beginning, for folds whose saved states miss what has
+    become known since.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: str, time: str, key: str, lateness: int, fold):
-        self.spark, self.time, self.key, self.lateness, self.fold = spark, time, key, lateness, fold
-        self.columns = StructType.fromDDL(columns).names
+    def __init__(
+        self, spark: SparkSession, root: str, columns: str, time: str, key: str, lateness: int, fold,
+        lane: Sequence[str] = (), from_start: bool = False,
+    ):
+        self.spark, self.time, self.key, self.lateness, self.fold, self.lane = spark, time, key, lateness, fold, list(lane)
+        schema = StructType.fromDDL(columns)
+        self.columns, self.from_start = schema.names, from_start
+        lanes = "".join(f"{c} {schema[c].dataType.simpleString()}, " for c in self.lane)
         self.clock = CarriedState(spark, f"{root}/clock", "max_t BIGINT, done_t BIGINT, done_key BIGINT")
         self.waiting = CarriedState(spark, f"{root}/waiting", columns)
-        self.log = CarriedState(spark, f"{root}/log", columns)
-        self.restarts = CarriedState(spark, f"{root}/restarts", "first_batch BIGINT")
+        self.log = CarriedState(spark, f"{root}/log", f"{columns}, _part INT")
+        # Lanes taken back in a batch, and the batch whose state they went back to.
+        self.returns = CarriedState(spark, f"{root}/returns", f"{lanes}after_batch BIGINT")
+
+    def _lane(self) -> Column:
+        return F.struct(*self.lane) if self.lane else F.lit(0)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lane), F.lit(LOG_PARTS)).cast("int") if self.lane else F.lit(0)
+
+    def _returned(self, before: int) -> DataFrame:
+        """Lanes taken back before batch ``before``: what they emitted between the two batches is void."""
+        rows = self.returns.read_all().where(F.col("batch_id") < before)
+        return rows.select(self._lane().alias("_lane"), "after_batch", F.col("batch_id").alias("at_batch"))
+
+    def _late(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+        """Of ``rows`` behind the clock: those not processed yet, what their lanes fold again, and from which batch's state."""
+        t, k = self.time, self.key
+        parts = [r[0] for r in rows.select(self._part()).distinct().collect()]  # at most LOG_PARTS
+        if not parts:
+            return None
+        log = self.log.read_all().where(F.col("_part").isin(parts) & (F.col("batch_id") < batch_id))
+        missed = stage(rows.join(log.select(k), k, "left_anti").dropDuplicates([k]).select(*self.columns), self.spark, f"late-{batch_id}")
+        if missed.isEmpty():
+            return None
+        position = F.struct(t, k)
+        first = missed.groupBy(self._lane().alias("_lane")).agg(F.min(position).alias("_first"))
+        theirs = log.withColumn("_lane", self._lane()).join(first, "_lane")
+        beyond = theirs.groupBy("_lane").agg((F.min(F.when(position > F.col("_first"), F.col("batch_id"))) - 1).alias("_after"))
+        after = first.join(beyond, "_lane", "left").select("_lane", F.coalesce("_after", F.lit(batch_id - 1)).alias("_after"))
+        # A state from before an earlier return lacks the late rows folded in then.
+        stale = (F.col("after_batch") < F.col("_after")) & (F.col("_after") < F.col("at_batch"))
+        after = after.join(self._returned(batch_id), "_lane", "left").groupBy("_lane").agg(
+            F.least(F.min("_after"), F.min(F.when(stale, F.col("after_batch")))).alias("after_batch")
+        )
+        if self.from_start:
+            after = after.withColumn("after_batch", F.lit(-1).cast("long"))
+        after = stage(after, self.spark, f"after-{batch_id}")
+        again = theirs.join(after, "_lane").where(F.col("batch_id") > F.col("after_batch")).select(*self.columns)
+        return missed, again, after
 
-    def first_batch(self, before: int | None = None) -> int:
-        """The first batch whose output counts, as of the last batch (or the last one before ``before``)."""
-        last = self.restarts.last_before(2**62 if before is None else before)
-        return 0 if last is None else self.restarts.read(last).first()[0]
+    def _before(self, prev: int | None, after: DataFrame | None):
+        """A function that reads a carried table as of ``prev``, but lanes taken back as of their own batch."""
+        if after is None:
+            return lambda table: table.read(prev)
+        batches = [r[0] for r in after.select("after_batch").distinct().collect()]  # at most one per batch
 
-    def _with_late(self, late: DataFrame, batch_id: int) -> DataFrame | None:
-        """All released rows and the late ones, or None if ``late`` holds only copies of released rows."""
-        released = self.spark.read.schema(self.log.schema).parquet(self.log.root)
-        released = released.where((F.col("batch_id") >= self.first_batch(batch_id)) & (F.col("batch_id") < batch_id)).drop("batch_id")
-        missed = late.join(released.select(self.key), self.key, "left_anti")
-        return None if missed.isEmpty() else released.unionByName(missed.select(*released.columns))
+        def read(table: CarriedState) -> DataFrame:
+            kept = table.read(prev).withColumn("_lane", self._lane()).join(after, "_lane", "left_anti").drop("_lane")
+            old = table.read_all().where(F.col("batch_id").isin(batches)).withColumn("_lane", self._lane()).join(after, "_lane")
+            return kept.unionByName(old.where(F.col("batch_id") == F.col("after_batch")).select(*kept.columns))
 
-    def __call__(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        from orderstate.operators.scan import stage
+        return read
 
+    def __call__(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         spark, t, k = self.spark, self.time, self.key
         prev = self.clock.last_before(batch_id)
         clk = scalar_state(self.clock.read(prev) if prev is not None else None, {"max_t": None, "done_t": None, "done_key": None})
         new = batch.select(*self.columns)
         rows = self.waiting.read(prev).unionByName(new)
-        again = None
+        late = None
         if clk["done_t"] is not None:
             # Rows at or before the last processed position are copies, or late.
             fresh = (F.col(t) > F.lit(clk["done_t"])) | ((F.col(t) == F.lit(clk["done_t"])) & (F.col(k) > F.lit(clk["done_key"])))
-            again = self._with_late(rows.where(~fresh), batch_id)
+            late = self._late(rows.where(~fresh), batch_id)
             rows = rows.where(fresh)
         seen = [v for v in (clk["max_t"], new.agg(F.max(t)).first()[0]) if v is not None]
         max_t = max(seen) if seen else None
@@ -267,19 +323,29 @@ class EventTimeBatches:
             mark = F.lit(max_t - self.lateness)
             ready, later = rows.where(F.col(t) <= mark), rows.where(F.col(t) > mark)
         self.waiting.save(later.dropDuplicates([k]), batch_id)
-        if again is not None:
-            ready, prev = ready.unionByName(again), None
-        ready = stage(ready, spark, f"ready-{batch_id}")
-        self.fold(ready, prev, batch_id)
-        self.log.save(ready, batch_id)
-        first = batch_id if again is not None else self.first_batch(batch_id)
-        self.restarts.save(spark.createDataFrame([(first,)], "first_batch BIGINT"), batch_id)
-        done = ready.agg(F.max(F.struct(t, k)).alias("d")).first()["d"]
-        done_t, done_key = (done[t], done[k]) if done is not None else (clk["done_t"], clk["done_key"])
+        missed, again, after = late or (None, None, None)
+        ready = stage(ready if missed is None else ready.unionByName(missed), spark, f"ready-{batch_id}")
+        self.fold(ready if again is None else ready.unionByName(again), self._before(prev, after), batch_id)
+        self.log.save(ready.withColumn("_part", self._part()), batch_id, "_part")
+        if after is not None:
+            self.returns.save(after.select(*[F.col(f"_lane.{c}").alias(c) for c in self.lane], "after_batch"), batch_id)
+        done = [(clk["done_t"], clk["done_key"])] if clk["done_t"] is not None else []
+        newest = ready.agg(F.max(F.struct(t, k)).alias("d")).first()["d"]
+        done_t, done_key = max([*done, tuple(newest)]) if newest is not None else (clk["done_t"], clk["done_key"])
         self.clock.save(
             spark.createDataFrame([(max_t, done_t, done_key)], "max_t BIGINT, done_t BIGINT, done_key BIGINT"), batch_id
         )
 
+    def results(self, output: str, schema: str) -> DataFrame:
+        """What the batches have emitted under ``output``, without what late rows have made void."""
+        rows = CarriedState(self.spark, output, schema).read_all()
+        void = self._returned(2**62)
+        if not void.isEmpty():
+            rows = rows.withColumn("_lane", self._lane())
+            since = (F.col("after_batch") < F.col("batch_id")) & (F.col("batch_id") < F.col("at_batch"))
+            rows = rows.join(void, (rows["_lane"] == void["_lane"]) & since, "left_anti")
+        return rows.select(*StructType.fromDDL(schema).names)
+
     def finish(self, output: str, schema: StructType) -> None:
         """Release every waiting row as one more batch after the last one written."""
         last = self.clock.last_before(2**62)
@@ -291,7 +357,7 @@ ACTION_COLUMNS = "action_id BIGINT, behavior STRING, category_id INT, ts BIGINT"
 
 def snapshot_batches(
     spark: SparkSession, root: str, output: str, ttl: int, n: int = 100, lateness: int = 259_200,
-    release_by: str = "ts",
+    release_by: str = "ts", text: bool = False,
 ) -> EventTimeBatches:
     """Per-behaviour click snapshots over a stream with late rows, one micro-batch at a time.
 
@@ -302,9 +368,11 @@ def snapshot_batches(
     position per behaviour and one counter per (behaviour, category).
     ``release_by="action_id"`` with no lateness releases rows in arrival
     order instead (for counters aged by the processing clock in ``ts``).
+    With ``text`` each trigger is written as one text block.
     """
-    from orderstate.operators.scan import Rank, scan, stage
-    from orderstate.operators.snapshot import report_live
+    from orderstate.operators.scan import Rank, scan
+    from orderstate.functions.scalar import millis_text
+    from orderstate.operators.snapshot import report_live, snapshot_report
 
     order = ["ts", "action_id"]
     lanes = CarriedState(spark, f"{root}/lanes", "behavior STRING, pos BIGINT")
@@ -313,9 +381,9 @@ def snapshot_batches(
     )
     columns = ["action_id", "behavior", "category_id", "ts"]
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
-        start = lanes.read(prev).withColumnRenamed("pos", "_start")
+        start = before(lanes).withColumnRenamed("pos", "_start")
         ranked = scan(ready, ["behavior"], order, BUCKET, [Rank("_rank")], dedup_key="action_id")
         ranked = (
             ranked.join(start, "behavior", "left")
@@ -325,22 +393,24 @@ def snapshot_batches(
         )
         ranked = stage(ranked.drop("_rank", "_start"), spark, f"snapshot-ranked-{batch_id}")
 
-        counted = _continue_counters(spark, ranked, counters.read(prev), start, n, ttl, order)
+        counted = _continue_counters(spark, ranked, before(counters), start, n, ttl, order)
         counted = stage(counted, spark, f"snapshot-counted-{batch_id}")
         triggers = ranked.where("_trig").select(
             "behavior", "_epoch", F.col("_pos").alias("trigger_pos"), F.col("ts").alias("_trigger_time"),
             *[F.col(c).alias(f"trigger_{c}") for c in order],
         )
         report = report_live(counted, triggers, "behavior", "category_id", order, BUCKET, "ts", ttl)
-        report.select(
-            "behavior", "trigger_pos", "trigger_action_id", "trigger_ts", "category_id", "count"
-        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        if text:
+            report = snapshot_report(report, "behavior", "category_id", millis_text)
+        else:
+            report = report.select("behavior", "trigger_pos", "trigger_action_id", "trigger_ts", "category_id", "count")
+        report.write.mode("overwrite").parquet(batch_folder(output, batch_id))
         counters.save(_last_counters(counted, order), batch_id)
         moved = ranked.groupBy("behavior").agg(F.max("_pos").alias("pos"))
-        kept = lanes.read(prev).join(moved.select("behavior"), "behavior", "left_anti")
+        kept = before(lanes).join(moved.select("behavior"), "behavior", "left_anti")
         lanes.save(moved.unionByName(kept), batch_id)
 
-    return EventTimeBatches(spark, root, ACTION_COLUMNS, release_by, "action_id", lateness, fold)
+    return EventTimeBatches(spark, root, ACTION_COLUMNS, release_by, "action_id", lateness, fold, ["behavior"])
 
 
 def _continue_counters(spark, rows, carried, start, n, ttl, order, dedup_key=None):
@@ -383,23 +453,21 @@ def ttl_count_batches(spark: SparkSession, root: str, output: str, ttl: int, lat
         spark, f"{root}/counters", "behavior STRING, category_id INT, count BIGINT, ts BIGINT, action_id BIGINT"
     )
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
-        from orderstate.operators.scan import stage
-
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
         # Carried counters have other action ids than the released rows, so
         # the counting pass can drop copies of released rows itself.
         counted = _continue_counters(
-            spark, ready, counters.read(prev), None, 1, ttl, order, dedup_key="action_id"
+            spark, ready, before(counters), None, 1, ttl, order, dedup_key="action_id"
         )
         counted = stage(counted, spark, f"ttl-counted-{batch_id}")
-        carried_ids = counters.read(prev).select(F.col("action_id").alias("_seed_id"))
+        carried_ids = before(counters).select(F.col("action_id").alias("_seed_id"))
         counted.join(carried_ids, counted["action_id"] == carried_ids["_seed_id"], "left_anti").select(
             "action_id", "behavior", "category_id", "ts", F.col("_count").alias("count")
         ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
         counters.save(_last_counters(counted, order), batch_id)
 
-    return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold)
+    return EventTimeBatches(spark, root, ACTION_COLUMNS, "ts", "action_id", lateness, fold, ["behavior", "category_id"])
 
 
 def lookup_batches(spark: SparkSession, root: str, output: str, ttl: int, lateness: int = 259_200) -> EventTimeBatches:
@@ -409,20 +477,19 @@ def lookup_batches(spark: SparkSession, root: str, output: str, ttl: int, latene
     latest write of each user is carried to the next micro-batch and enters
     as a write before the released rows.
     """
-    from orderstate.operators.scan import stage
     from orderstate.operators.state import ttl_lookup
 
     order = ["ts", "action_id"]
     writes = CarriedState(spark, f"{root}/writes", "user_id BIGINT, action_id BIGINT, item_id BIGINT, ts BIGINT")
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
         low = ready.agg(F.min(BUCKET)).first()[0]
         rows = ready.select(
             "action_id", "user_id", "item_id", "ts", BUCKET,
             (F.col("behavior") == "buy").alias("_write"), (F.col("behavior") == "pv").alias("_read"),
         )
-        seeds = writes.read(prev).select(
+        seeds = before(writes).select(
             "action_id", "user_id", "item_id", "ts", F.lit(low if low is not None else 0).cast("long").alias(BUCKET),
             F.lit(True).alias("_write"), F.lit(False).alias("_read"),
         )
@@ -442,7 +509,7 @@ def lookup_batches(spark: SparkSession, root: str, output: str, ttl: int, latene
         )
 
     columns = "action_id BIGINT, user_id BIGINT, item_id BIGINT, behavior STRING, ts BIGINT"
-    return EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold)
+    return EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold, ["user_id"])
 
 
 WAITING = (
@@ -451,28 +518,38 @@ WAITING = (
 )
 
 
-def match_batches(spark: SparkSession, root: str, output: str, rules, lateness: int = 259_200) -> EventTimeBatches:
+def match_batches(
+    spark: SparkSession, root: str, output: str, rules, lateness: int = 259_200, added=None
+) -> EventTimeBatches:
     """Behaviour-rule matching over a stream with late rows, one micro-batch at a time.
 
     ``rules()`` returns the rule table to use now (it may grow between
     restarts). Pending first-symbol rows are carried per (rule, user) as a
     table and re-enter before the released rows; the carried table of the
-    last batch is the readable pending state.
+    last batch is the readable pending state. ``added()``, when given, returns
+    the rules that are new in this batch, which are matched with all rows
+    released so far.
     """
     from orderstate.operators.patterns import match_rules
-    from orderstate.operators.scan import stage
-
     order = ["ts", "action_id"]
     waiting = CarriedState(spark, f"{root}/pending", WAITING)
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
         low = ready.agg(F.min(BUCKET)).first()[0]
-        seeds = waiting.read(prev).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
+        seeds = before(waiting).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
         m = match_rules(
             ready.select("action_id", "user_id", "behavior", "ts", BUCKET), rules(), "user_id", order, BUCKET,
             "behavior", "ts", dedup_key="action_id", waiting=seeds,
         )
+        new = added() if added is not None else None
+        first = new.agg(F.min("active_from")).first()[0] if new is not None else None
+        if first is not None:
+            past = job.log.read_all().where((F.col("batch_id") < batch_id) & (F.col("ts") >= first))
+            seen = past.select("action_id", "user_id", "behavior", "ts").unionByName(ready.drop(BUCKET))
+            m = m.unionByName(
+                match_rules(bucketed(spark, seen, "ts"), new, "user_id", order, BUCKET, "behavior", "ts", dedup_key="action_id").select(*m.columns)
+            )
         m = stage(m, spark, f"match-rows-{batch_id}")
         m.where(F.col("second").isNotNull()).select(
             "rule_id", "user_id", F.col("action_id").alias("first_action_id"), F.col("ts").alias("first_ts"),
@@ -481,11 +558,19 @@ def match_batches(spark: SparkSession, root: str, output: str, rules, lateness:
         waiting.save(m.where(F.col("second").isNull()), batch_id)
 
     columns = "action_id BIGINT, user_id BIGINT, behavior STRING, ts BIGINT"
-    job = EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold)
-    job.pending = waiting
+    job = EventTimeBatches(spark, root, columns, "ts", "action_id", lateness, fold, ["user_id"], from_start=added is not None)
     return job
 
 
+def read_pending_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that a matching job with its state under ``root`` still waits to match; starts no stream."""
+    clock = CarriedState(spark, f"{root}/clock", "max_t BIGINT, done_t BIGINT, done_key BIGINT")
+    last = clock.last_before(2**62)  # a batch writes its clock last
+    return CarriedState(spark, f"{root}/pending", WAITING).read(last).select(
+        "rule_id", "user_id", F.col("action_id").alias("first_action_id"), F.col("ts").alias("first_ts")
+    )
+
+
 SHAPE_WAITING = "rule_id INT, color STRING, item_seq BIGINT, shape STRING, first_symbol STRING, second_symbol STRING"
 
 
@@ -499,14 +584,12 @@ def shape_match_batches(spark: SparkSession, root: str, output: str, rules) -> E
     """
     from orderstate.functions.scalar import shape_match_text
     from orderstate.operators.patterns import match_rules
-    from orderstate.operators.scan import stage
-
     waiting = CarriedState(spark, f"{root}/pending", SHAPE_WAITING)
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "item_seq")
         low = ready.agg(F.min(BUCKET)).first()[0]
-        seeds = waiting.read(prev).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
+        seeds = before(waiting).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
         m = match_rules(
             ready.select("item_seq", "shape", "color", BUCKET), rules(), "color", ["item_seq"], BUCKET,
             "shape", "item_seq", dedup_key="item_seq", waiting=seeds,
@@ -519,9 +602,7 @@ def shape_match_batches(spark: SparkSession, root: str, output: str, rules) -> E
         waiting.save(m.where(F.col("second").isNull()), batch_id)
 
     columns = "item_seq BIGINT, shape STRING, color STRING"
-    job = EventTimeBatches(spark, root, columns, "item_seq", "item_seq", 0, fold)
-    job.pending = waiting
-    return job
+    return EventTimeBatches(spark, root, columns, "item_seq", "item_seq", 0, fold, ["color"])
 
 
 def count_window_batches(spark: SparkSession, root: str, output: str, n: int = 2) -> EventTimeBatches:
@@ -532,12 +613,12 @@ def count_window_batches(spark: SparkSession, root: str, output: str, n: int = 2
     are averaged by the batch operator.
     """
     from orderstate.operators.flush import count_window_avg
-    from orderstate.operators.scan import LaneSize, Rank, scan, stage
+    from orderstate.operators.scan import LaneSize, Rank, scan
 
     held = CarriedState(spark, f"{root}/open", "seq BIGINT, counter INT, value INT")
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
-        rows = held.read(prev).unionByName(ready.select("seq", "counter", "value"))
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
+        rows = before(held).unionByName(ready.select("seq", "counter", "value"))
         rows = stage(bucketed(spark, rows, "seq"), spark, f"count-window-{batch_id}")
         count_window_avg(rows, "counter", ["seq"], BUCKET, "value", n=n, dedup_key="seq").write.mode(
             "overwrite"
@@ -546,7 +627,7 @@ def count_window_batches(spark: SparkSession, root: str, output: str, n: int = 2
         held.save(sized.where(F.col("_pos") > F.floor(F.col("_size") / n) * n), batch_id)
 
     columns = "seq BIGINT, counter INT, value INT"
-    return EventTimeBatches(spark, root, columns, "seq", "seq", 0, fold)
+    return EventTimeBatches(spark, root, columns, "seq", "seq", 0, fold, ["counter"])
 
 
 def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10) -> EventTimeBatches:
@@ -557,15 +638,15 @@ def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10)
     carried for a letter (one row per letter) joins that letter's first
     segment in the batch. Letters are compared null-safe (null is a letter).
     """
-    from orderstate.operators.scan import Rank, scan, stage
+    from orderstate.operators.scan import Rank, scan
 
     counts = CarriedState(spark, f"{root}/counts", "letter STRING, count BIGINT")
     open_ = CarriedState(spark, f"{root}/open", "letter STRING, total BIGINT, nonnull BIGINT")
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         rows = bucketed(spark, ready.select("seq", "letter", "number"), "seq")
         ranked = scan(rows, ["letter"], ["seq"], BUCKET, [Rank("rank")], dedup_key="seq", many_lanes=True)
-        start = counts.read(prev).select(F.col("letter").alias("c_letter"), F.col("count").alias("c_count"))
+        start = before(counts).select(F.col("letter").alias("c_letter"), F.col("count").alias("c_count"))
         ranked = (
             ranked.join(start, ranked["letter"].eqNullSafe(start["c_letter"]), "left")
             .withColumn("first_seg", F.floor(F.coalesce(F.col("c_count"), F.lit(0)) / n).cast("long"))
@@ -583,7 +664,7 @@ def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10)
             F.count(F.when(body, F.col("number"))).alias("nonnull"),
             F.max("first_seg").alias("first_seg"),
         )
-        carried = open_.read(prev).select(
+        carried = before(open_).select(
             F.col("letter").alias("o_letter"), F.col("total").alias("o_total"), F.col("nonnull").alias("o_nonnull")
         )
         on_first = groups["letter"].eqNullSafe(carried["o_letter"]) & (groups["seg"] == groups["first_seg"])
@@ -607,7 +688,7 @@ def key_flush_batches(spark: SparkSession, root: str, output: str, n: int = 10)
         )
         counts.save(moved.unionByName(kept), batch_id)
 
-    return EventTimeBatches(spark, root, "seq BIGINT, letter STRING, number INT", "seq", "seq", 0, fold)
+    return EventTimeBatches(spark, root, "seq BIGINT, letter STRING, number INT", "seq", "seq", 0, fold, ["letter"])
 
 
 def count_batches(
@@ -626,13 +707,39 @@ def count_batches(
     table = CarriedState(spark, f"{root}/counts", ", ".join([*[f"{g} {t}" for g, t in groups], f"{count} BIGINT"]))
     names = [g for g, _ in groups]
 
-    def fold(ready: DataFrame, prev: int | None, batch_id: int) -> None:
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
         once = ready.dropDuplicates([record_key])
         if rejects is not None:
             rejects(once).write.mode("overwrite").parquet(batch_folder(f"{root}/quarantine", batch_id))
         fresh = prepare(once).groupBy(*names).agg(F.count(F.lit(1)).alias(count))
-        merged = table.read(prev).unionByName(fresh).groupBy(*names).agg(F.sum(count).cast("long").alias(count))
+        merged = before(table).unionByName(fresh).groupBy(*names).agg(F.sum(count).cast("long").alias(count))
         merged.write.mode("overwrite").parquet(batch_folder(output, batch_id))
         table.save(spark.read.parquet(batch_folder(output, batch_id)), batch_id)
 
     return EventTimeBatches(spark, root, columns, record_key, record_key, 0, fold)
+
+
+def previous_value_batches(spark: SparkSession, root: str, output: str, ttl_us: int, lateness_us: int = 60_000_000) -> EventTimeBatches:
+    """What each record reads from one value that the record before it has written, if that is younger than ``ttl_us``.
+
+    All records share the value, so the batch is cut into ranges of time and
+    only the last record is carried on.
+    """
+    from orderstate.operators.scan import Prev, scan
+
+    columns = "seq BIGINT, counter INT, value INT, at_us BIGINT"
+    last = CarriedState(spark, f"{root}/last", columns)
+
+    def fold(ready: DataFrame, before, batch_id: int) -> None:
+        rows = ready.withColumn("_new", F.lit(True)).unionByName(before(last).withColumn("_new", F.lit(False)))
+        rows = stage(rows, spark, f"previous-{batch_id}")
+        written = F.struct("at_us", "counter", "value")
+        out = scan(bucketed(spark, rows, "at_us"), [], ["at_us", "seq"], BUCKET, [Prev("_w", written)], dedup_key="seq")
+        live = (F.col("at_us") - F.col("_w.at_us")) < F.lit(ttl_us)
+        out.where("_new").select(
+            "seq", F.when(live, F.col("_w.counter")).alias("state_counter"), F.when(live, F.col("_w.value")).alias("state_value")
+        ).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        newest = rows.groupBy().agg(F.max_by(F.struct(*last.schema.names), F.struct("at_us", "seq")).alias("_l")).where("_l is not null")
+        last.save(newest.select("_l.*"), batch_id)
+
+    return EventTimeBatches(spark, root, columns, "at_us", "seq", lateness_us, fold)

@@ -69,6 +69,21 @@ def test_a_run_that_breaks_off_leaves_the_version_before(spark):
     assert sorted(map(tuple, tables.history("t", "a BIGINT").groupBy("version").count().collect())) == [(1, 3), (2, 5)]
 
 
+def test_daily_counts_are_corrected_by_later_runs(spark):
+    actions = [  # made-up actions: (action_id, day, behavior)
+        (1, 0, "pv"), (2, 0, " PV"), (2, 0, " PV"), (3, 1, None), (4, 0, "pv"), (5, 1, "pv"), (6, 1, "buy"), (7, 2, "pv"), (8, 0, "buy"), (9, 1, "pv"),
+    ]
+    rows = spark.createDataFrame([(i, 5, b, d * 86_400 + 50) for i, d, b in actions], "action_id BIGINT, category_id INT, behavior STRING, ts BIGINT")
+    for runs in ([9], [2, 9], [3, 3, 4, 6, 9, 2, 9]):
+        tables = VersionedTables(spark, tempfile.mkdtemp(prefix="daily-"))
+        for upto in runs:
+            carryover.count_days(tables, rows.where(F.col("action_id") <= upto))
+        found = tables.read("counts", carryover.DAILY_COUNTS).orderBy("day", "behavior")
+        assert [(r.day.day, r.behavior, r.published, r.corrected) for r in found.collect()] == [
+            (1, "buy", 0, 1), (1, "pv", 2, 3), (2, "buy", 1, 1), (2, "pv", 1, 2), (3, "pv", 1, 1)
+        ]
+
+
 def test_rainfall_runner(spark):
     base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="jobs-")
     paths = jobs.run_rainfall_grades(spark, base, out)
