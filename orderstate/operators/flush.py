@@ -114,6 +114,15 @@ def count_window_avg(
     )
 
 
+def accumulate(value: Column, parts: dict[str, Callable[[Column], Column]], finish: Callable[[dict[str, Column]], Column]) -> Agg:
+    """A user aggregate made of built-in ``parts``, whose results ``finish`` puts together.
+
+    Tasks combine the parts before the shuffle, so a long segment never has to
+    be gathered. Prefer it to ``fold_values`` wherever order does not matter.
+    """
+    return lambda masked: finish({name: part(masked) for name, part in parts.items()}), value
+
+
 def fold_values(order: str, value: Column, zero: Column, merge, finish=None) -> Agg:
     """A user reducer or accumulator as a flush aggregate.
 

@@ -119,7 +119,7 @@ RANGE = "_scan_range"
 HOT_LANES_MAX = 200_000
 
 
-def _split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> tuple[DataFrame, bool]:
+def split_hot_lanes(df: DataFrame, lane: Sequence[str], bucket: str) -> tuple[DataFrame, bool]:
     """Add ``RANGE``: ``bucket`` for lanes above the range size, -1 for all others; also tell if any lane is split.
 
     Hot lanes are counted first (a partially aggregated pass); their list is
@@ -211,7 +211,7 @@ def scan(
     original_columns = [c for c in df.columns if c != _LANE]
     split = True
     if many_lanes and lane:
-        df, split = _split_hot_lanes(df, lane, bucket)
+        df, split = split_hot_lanes(df, lane, bucket)
         bucket = RANGE
     parts = [_LANE, bucket]
     data, w = lane_window(df, lane, order, bucket, dedup_key)

@@ -52,14 +52,6 @@ def expiring_value_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def latest_value_checkpoint_job(spark: SparkSession, base: str) -> DataFrame:
-    """The record with the largest seq under one constant key: last_seq, counter, value."""
-    last = F.max_by(F.struct("seq", "counter", "value"), F.col("seq"))
-    return _counters(spark, base).agg(last.alias("_l")).select(
-        F.col("_l.seq").alias("last_seq"), F.col("_l.counter").alias("counter"), F.col("_l.value").alias("value")
-    )
-
-
 def latest_value_per_counter(spark: SparkSession, base: str) -> DataFrame:
     """Each counter's value as last written (largest seq)."""
     out = latest_value(_counters(spark, base), ["counter"], ["seq"], ["seq", "value", "emitted_at"])

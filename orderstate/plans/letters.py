@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstate.operators.flush import flush_every, ordered_values
+from orderstate.operators.flush import accumulate, flush_every, ordered_values
 from orderstate.operators.ordering import chunk_rows, every_nth, resume_offsets as merge_offsets, running_count
 from orderstate.operators.patterns import broadcast_if_small
 from orderstate.plans.common import BUCKET, read, stager, with_bucket
@@ -79,7 +79,8 @@ def flush_max_reducer(spark: SparkSession, base: str) -> DataFrame:
 
 def flush_mean_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Per-letter flush with a user-given aggregate: the mean of the buffered numbers."""
-    out = _per_key_flush(spark, base, {"mean": (F.avg, F.col("number"))})
+    mean = accumulate(F.col("number"), {"total": F.sum, "n": F.count}, lambda p: F.when(p["n"] > 0, p["total"] / p["n"]))
+    out = _per_key_flush(spark, base, {"mean": mean})
     return out.select("letter", "trigger_seq", F.col("mean").cast("double").alias("mean"))
 
 

@@ -3,17 +3,16 @@
 Every job runs as a restartable Structured Streaming query: the table is
 delivered in ordered slices, each processed by a fresh start from the same
 checkpoint, and results go to an idempotent per-batch sink. Built-in
-streaming aggregation serves the histograms and latest values. Ordered jobs
-run each micro-batch through the parallel batch operators with small carried
-state tables (``orderstate.streaming.carry``); a few keyed state machines run
-in ``transformWithStateInPandas`` through ``OrderedFold``.
+streaming aggregation serves the latest values. Ordered jobs run each
+micro-batch through the parallel batch operators with small carried state
+tables (``orderstate.streaming.carry``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from orderstate.functions.scalar import (
     COLORS,
@@ -23,21 +22,22 @@ from orderstate.functions.scalar import (
     is_behavior,
     rain_grade,
 )
+from orderstate.operators.keyed_fold import NextMatches, WindowMeans, fold_keys
 from orderstate.operators.ordering import resume_offsets
-from orderstate.operators.patterns import BROADCAST_RULE_ROWS
-from orderstate.plans.common import read
+from orderstate.operators.patterns import rule_symbols
+from orderstate.plans.common import BUCKET, read, with_bucket
 from orderstate.session import ship_package
 from orderstate.sources.cleaning import parsed_readings, quarantine_readings
 from orderstate.sources.delivery import JsonFolder, deliver
 from orderstate.sources.replay import Replay, replay_table
 from orderstate.sources.sinks import read_batches, read_chunks, read_last_batch, write_batch
-from orderstate.streaming import steps
 from orderstate.streaming.carry import (
     chunk_batches,
     count_batches,
     count_window_batches,
     flush_batches,
     key_flush_batches,
+    keyed_fold_batches,
     lookup_batches,
     match_batches,
     previous_value_batches,
@@ -47,7 +47,6 @@ from orderstate.streaming.carry import (
     snapshot_batches,
     ttl_count_batches,
 )
-from orderstate.streaming.fold import OrderedFold, finish_fold
 from orderstate.streaming.jobs import run_job
 from orderstate.streaming.live_rules import LiveRuleMatches
 
@@ -62,29 +61,6 @@ def _prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def _fold(stream: DataFrame, key: str, processor: OrderedFold, schema: str, event_time: bool = False):
-    # Python stateful grouping mishandles null keys, so a key is carried as a
-    # never-null pair (is null, value or a default); the step reads the real
-    # key from its rows.
-    dtype = stream.schema[key].dataType.simpleString()
-    default = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
-    stream = stream.withColumn("_key_null", F.col(key).isNull()).withColumn(
-        "_key_value", F.coalesce(F.col(key), default)
-    )
-    group = ["_key_null", "_key_value"]
-    processor.key_column = key
-    return stream.groupBy(*group).transformWithStateInPandas(
-        statefulProcessor=processor,
-        outputStructType=schema,
-        outputMode="Append",
-        timeMode="EventTime" if event_time else "None",
-    )
-
-
-def _appended(stream: DataFrame, replay: Replay):
-    return stream.writeStream.foreachBatch(write_batch(replay.output))
-
-
 # --- built-in streaming aggregations ------------------------------------------
 
 def category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -158,23 +134,6 @@ def latest_value_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_last_batch(spark, replay.output, "counter INT, last_seq BIGINT, value INT, emitted_at TIMESTAMP")
 
 
-# --- ordered folds over seq-ordered streams ------------------------------------
-
-def _seq_fold(spark, base, table_name, key, step, schema, columns, name):
-    """Replay a ``seq``-ordered table through a keyed ``OrderedFold``; rows of a key arrive in order."""
-    _prepare(spark)
-    table = read(spark, base, table_name)
-    input_schema = StructType([f for f in table.schema.fields if f.name in columns])
-
-    def build(stream: DataFrame, replay: Replay):
-        processor = OrderedFold(
-            step, input_schema, [f.split(" ")[0] for f in schema.split(", ")], ["seq"], dedup="seq"
-        )
-        return _appended(_fold(stream.select(*columns), key, processor, schema), replay)
-
-    return replay_table(spark, table, "seq", build, name, SLICES)
-
-
 def count_window_avg_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per counter, the truncated mean of each consecutive pair of records, over a stream.
 
@@ -258,17 +217,6 @@ def chunk_sink_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_chunks(spark, replay.output, schema)
 
 
-def _static_rules(spark: SparkSession, base: str, applies_to: str, below: int | None = None) -> list[dict]:
-    rules = read(spark, base, "pattern_rules").where(F.col("applies_to") == applies_to)
-    if below is not None:
-        rules = rules.where(F.col("rule_id") < below)
-    # The rule table is a small side input handed to every key's state machine.
-    rows = rules.limit(BROADCAST_RULE_ROWS + 1).collect()
-    if len(rows) > BROADCAST_RULE_ROWS:
-        raise ValueError("rule table too large to hand to every key")
-    return [r.asDict() for r in sorted(rows, key=lambda r: r.rule_id)]
-
-
 def _released(spark, table, order, name, schema, job_for, prepare=None, last_only=False):
     """Replay ``table`` in ``order`` slices through a carried micro-batch job; return what it wrote.
 
@@ -310,73 +258,6 @@ def shape_match_stream(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# --- ordered folds over event-time streams (late rows wait for the watermark) ---
-
-LATENESS = "3 days"
-
-
-def _time_fold(
-    spark, base, table_name, order, dedup, event_ms, key_expr, step, schema, columns, name,
-    prepare=None, rules_for=None, lateness=LATENESS, arrival=None,
-):
-    """Replay a table in arrival order through an event-time ordered fold.
-
-    Rows wait in state until the watermark (latest event time minus
-    ``lateness``) passes them, so late rows are folded in their place. When
-    the replay ends, rows still waiting are folded by ``finish_fold`` from
-    the saved state, in a batch job over all keys. ``rules_for(i)`` gives
-    the fold step for slice ``i`` (a rule table may grow between restarts).
-    """
-    _prepare(spark)
-    table = read(spark, base, table_name)
-    if prepare is not None:
-        table = prepare(table)
-    fields = {f.name: f for f in table.schema.fields}
-    input_schema = StructType(
-        [fields[c] for c in columns] + [StructField("fold_key", StringType()), StructField("event_ms", LongType())]
-    )
-    outputs = [f.split(" ")[0] for f in schema.split(", ")]
-
-    def processor_for(fold_step):
-        proc = OrderedFold(fold_step, input_schema, outputs, order, dedup=dedup, event_time="event_ms")
-        proc.key_column = "fold_key"
-        return proc
-
-    slice_no = {"i": 0}
-
-    def build(stream: DataFrame, replay: Replay):
-        rows = (
-            stream.withColumn("event_ms", event_ms)
-            .withColumn("event_time", F.timestamp_millis("event_ms"))
-            .withWatermark("event_time", lateness)
-            .withColumn("fold_key", key_expr)
-            .where(F.col("fold_key").isNotNull())
-            .select(*columns, "fold_key", "event_ms", "event_time")
-        )
-        fold_step = rules_for(slice_no["i"]) if rules_for is not None else step
-        slice_no["i"] += 1
-        out = rows.groupBy("fold_key").transformWithStateInPandas(
-            statefulProcessor=processor_for(fold_step), outputStructType=schema, outputMode="Append",
-            timeMode="EventTime",
-        )
-        return out.writeStream.foreachBatch(write_batch(replay.output))
-
-    replay = replay_table(spark, table, arrival or dedup, build, name, SLICES)
-    final_step = rules_for(SLICES) if rules_for is not None else step
-    rest = finish_fold(spark, replay.checkpoint, processor_for(final_step), schema)
-    return replay, read_batches(spark, replay.output, schema).unionByName(rest), processor_for(final_step)
-
-
-def _actions_fold(spark, base, key_expr, step, schema, columns, name, rules_for=None):
-    def prepare(table: DataFrame) -> DataFrame:
-        return table.withColumn("behavior", canonical_behavior(F.col("behavior")))
-
-    return _time_fold(
-        spark, base, "user_actions", ["ts", "action_id"], "action_id", F.col("ts") * 1000, key_expr,
-        step, schema, columns, name, prepare=prepare, rules_for=rules_for,
-    )
-
-
 def ttl_category_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Expiring (behaviour, category) counters over a stream with late rows; each action's count once.
 
@@ -491,16 +372,22 @@ def behavior_match_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_rule_process(spark: SparkSession, base: str) -> DataFrame:
-    """A generic keyed fold with a read-only rule side input: per user, rows folded in order against all rules.
+    """User code folds each user's actions against all rules, from the last action to the first.
 
-    The fold is ``OrderedFold`` with the rule-matching step, run by
-    ``transformWithStateInPandas``; it yields the behaviour-rule matches.
+    Going backwards, the state is one action per rule, so it stays small and a
+    crawler's actions can be folded in many ranges at once.
     """
-    cols = ["action_id", "user_id", "behavior", "ts"]
-    rules = _static_rules(spark, base, "behavior")
-    key = F.when(is_behavior(F.col("behavior")), F.col("user_id").cast("string"))
-    step = steps.match_rules(rules, "behavior", ["ts", "action_id"], "ts", ["action_id", "ts"])
-    _, out, _ = _actions_fold(spark, base, key, step, MATCH_SCHEMA, cols, "keyed-rule-process")
+    symbol = canonical_behavior(F.col("behavior"))
+    actions = read(spark, base, "user_actions").select("action_id", "user_id", "ts", symbol.alias("symbol"))
+    actions = actions.where(is_behavior(F.col("symbol")) & F.col("user_id").isNotNull())
+    rules = rule_symbols(read(spark, base, "pattern_rules").where("applies_to = 'behavior'"))
+    rule = F.struct("rule_id", "active_from", F.col("is_a").alias("is_first"), F.col("is_b").alias("is_second"))
+    known = rules.groupBy("symbol").agg(F.collect_list(rule).alias("rules"))
+    seen = actions.join(known, "symbol").withColumn("rules", F.filter("rules", lambda r: r.active_from <= F.col("ts")))
+    out, _ = fold_keys(
+        with_bucket(spark, seen, actions, F.col("ts")), "user_id", ["ts", "action_id"], BUCKET,
+        NextMatches(["action_id", "ts"]), MATCH_SCHEMA, descending=True,
+    )
     return _matches_out(out)
 
 
@@ -576,18 +463,51 @@ def live_rule_match_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:
-    """A generic keyed stateful fold: per counter, rows folded in seq order with user state.
+    """User code with state per counter over a stream: the mean of every two records, cut towards zero.
 
-    The user step here closes a window every two records and emits its
-    truncated mean; any ``step(key, state, rows)`` plugs in the same way.
-    Running it over a replay keeps each key's memory to one micro-batch.
+    Any ``KeyedFold`` plugs in the same way.
     """
+    _prepare(spark)
     schema = "counter INT, end_seq BIGINT, avg BIGINT"
-    replay = _seq_fold(
-        spark, base, "counter_values", "counter", steps.count_window_avg(2, "value", "seq"),
-        schema, ["seq", "counter", "value"], "keyed-process",
+    return _released(
+        spark, read(spark, base, "counter_values"), "seq", "keyed-process", schema,
+        lambda root, output: keyed_fold_batches(
+            spark, root, output, "seq BIGINT, counter INT, value INT", "counter", "seq", "seq", WindowMeans(2, "value", "seq"), schema
+        ),
+        lambda stream: stream.select("seq", "counter", "value"),
     )
-    return read_batches(spark, replay.output, schema)
+
+
+def latest_value_checkpoint_job(spark: SparkSession, base: str) -> DataFrame:
+    """The latest record under one constant key, kept by a job that saves its state at a fixed interval.
+
+    The job is stopped after each part of the records and goes on from its checkpoint.
+    """
+    _prepare(spark)
+    table = read(spark, base, "counter_values")
+    replay = Replay(spark, "latest-value")
+    for part in replay.slices(table, "seq", SLICES):
+        replay.append(part)
+        query = run_latest_value(replay.stream(table.schema), replay.checkpoint, write_batch(replay.output))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    last = read_last_batch(spark, replay.output, "last_seq BIGINT, counter INT, value INT")
+    return last.where("last_seq is not null")
+
+
+def run_latest_value(records: DataFrame, checkpoint: str, sink, interval: str = "1 second") -> StreamingQuery:
+    """Start the job that keeps the record with the largest ``seq``; every ``interval`` it saves its state and emits it."""
+    latest = records.agg(F.max_by(F.struct("seq", "counter", "value"), "seq").alias("_l"))
+    columns = [F.col("_l.seq").alias("last_seq"), F.col("_l.counter").alias("counter"), F.col("_l.value").alias("value")]
+    partitions = "spark.sql.shuffle.partitions"
+    spark, before = records.sparkSession, records.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(partitions, "1")  # one key has one state; tasks combine their records before it
+    try:
+        return run_job(latest.select(*columns), checkpoint, sink, output_mode="complete", processing_time=interval)
+    finally:
+        spark.conf.set(partitions, before)
 
 
 def custom_sink_delivery(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderstate.operators.keyed_fold import KeyedFold, fold_keys
 from orderstate.operators.scan import range_bucket, stage
 from orderstate.sources.sinks import batch_folder
 
@@ -743,3 +744,25 @@ def previous_value_batches(spark: SparkSession, root: str, output: str, ttl_us:
         last.save(newest.select("_l.*"), batch_id)
 
     return EventTimeBatches(spark, root, columns, "at_us", "seq", lateness_us, fold)
+
+
+def keyed_fold_batches(
+    spark: SparkSession, root: str, output: str, columns: str, key: str, time: str, record_key: str,
+    fold: KeyedFold, schema: str, lateness: int = 0,
+) -> EventTimeBatches:
+    """User state per key over a stream: each micro-batch is folded in ranges from the states carried so far.
+
+    ``schema`` names what the fold emits, its first column being ``key``.
+    """
+    dtype = StructType.fromDDL(columns)[key].dataType.simpleString()
+    states = CarriedState(spark, f"{root}/states", f"{key} {dtype}, _state STRING")
+
+    def step(ready: DataFrame, before, batch_id: int) -> None:
+        rows = bucketed(spark, ready, time)
+        out, after = fold_keys(rows, key, list(dict.fromkeys([time, record_key])), BUCKET, fold, schema, before(states))
+        out.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        same = F.struct(key)
+        others = before(states).withColumn("_k", same).join(after.select(same.alias("_k")), "_k", "left_anti").drop("_k")
+        states.save(after.unionByName(others), batch_id)
+
+    return EventTimeBatches(spark, root, columns, time, record_key, lateness, step, [key])

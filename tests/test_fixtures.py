@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderstate.operators.flush import count_window_avg, flush_every, fold_values
+from orderstate.operators.flush import accumulate, count_window_avg, flush_every, fold_values
 from orderstate.operators.ordering import chunk_rows, resume_offsets, running_count
 from orderstate.operators.patterns import match_rules
 from orderstate.operators.snapshot import snapshot_counts
@@ -125,9 +125,10 @@ def test_user_reducer_and_accumulator(spark):
         lambda acc, x: F.struct((acc.getField("s") + x).alias("s"), (acc.getField("n") + 1).alias("n")),
         lambda acc: F.when(acc.getField("n") > 0, acc.getField("s") / acc.getField("n")),
     )
-    aggs = {"largest": largest, "mean": mean, "check_max": (F.max, F.col("v")), "check_avg": (F.avg, F.col("v"))}
+    parts = accumulate(F.col("v"), {"s": F.sum, "n": F.count}, lambda p: F.when(p["n"] > 0, p["s"] / p["n"]))
+    aggs = {"largest": largest, "mean": mean, "combined": parts, "check_max": (F.max, F.col("v")), "check_avg": (F.avg, F.col("v"))}
     out = flush_every(df, "k", ["o"], "b", 3, aggs, whole_stream=True).collect()
-    assert out and all(r.largest == r.check_max and r.mean == r.check_avg for r in out)
+    assert out and all(r.largest == r.check_max and r.mean == r.combined == r.check_avg for r in out)
 
 
 def test_expiring_counter_continues_from_a_weighted_row(spark):
