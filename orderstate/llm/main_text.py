@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,7 +24,8 @@ from orderstate.llm.batches import small
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|iframe|button)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
+    # A tag that never ends takes the rest of the page, as in browsers, so no part is read twice.
+    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -44,6 +45,8 @@ CONTENT_TAGS = {"article", "main"}
 PAGE_TAGS = {"html", "head", "body"}
 CONTENT_NAMES = set("article body content entry main post story text".split())
 _BETWEEN_NAMES = re.compile(r"[^a-z]+")
+#: Boilerplate elements inside so many others count as part of the innermost of these.
+DEEPEST = 64
 #: Evidence is in units of about one sure sentence.
 INSIDE, AROUND, NEAR = 8.0, 2.0, 0.5
 #: Evidence of hidden and side elements, which no element inside raises again.
@@ -73,6 +76,7 @@ def blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
     """Text, evidence, number of the innermost element and those of the boilerplate elements around each block, in page order."""
     found, stack = [], [("", 0.0, 0, ())]
     text, links, linked, at, made = [], 0, 0, 0, 0
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal text, linked
@@ -99,13 +103,15 @@ def blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
                 links = 0 if m[2] else 1
         elif m[2]:
             close()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                gone = stack.pop()[0]
+                opened[gone] -= 1
+                if gone == tag:
+                    break
         else:
             close()
             if stack[-1][0] == tag and tag in ("p", "li", "td", "tr", "dt", "dd", "option"):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             if tag not in _VOID:
                 made += 1
                 names = " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else ""
@@ -114,7 +120,8 @@ def blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
                 score, boilerplate = (NEVER, False) if hidden else _evidence(tag, names, above)
                 # Blocks of one container share its number.
                 element = element if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else made
-                stack.append((tag, score, element, (*within, made) if boilerplate else within))
+                stack.append((tag, score, element, (*within, made) if boilerplate and len(within) < DEEPEST else within))
+                opened[tag] += 1
     if at < len(page):
         text.append(page[at:])
     close()

@@ -1,6 +1,7 @@
 """The operators on small made-up tables, odd and empty ones included."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -186,3 +187,14 @@ def test_pipeline_drops_bad_rows_alone(spark, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == sorted([good(i) for i in range(1, 200, 2)] + [good(502)])
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<a", "<!x ", "<div>", "<div></p>", "<form class=ad>", "<a '", '<b ">', "</div x", "<p \"' ", "<script> ", "&amp", "<td>x"]
+)
+def test_broken_pages_take_linear_time(part):
+    # Made-up pages of one megabyte that never close what they open.
+    start = time.process_time()
+    text = main_text.main_text("<p>A sentence that is long enough to count as a part of the article itself, as it goes on.</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+    assert text.startswith("A sentence") or part == "&amp"
