@@ -7,10 +7,12 @@ frequent shingles last, so passages that many documents share are rarely among
 the first.
 
 Groups of copies may hold thousands of documents, so candidates are compared in
-two steps. First each document meets a few chosen ones of its posting lists;
-that links a group of copies with a few comparisons per document. Then only
-pairs whose components still differ are left, and of these the ones that small
-bitmaps of the sets cannot rule out.
+three steps. First each document meets a few chosen ones of its posting lists;
+that links a group of copies with a few comparisons per document. Then any two
+components that share a list meet in their likeliest pair. Last come all pairs
+whose components still differ. In every step bitmaps of the sets, as wide as the
+sets are large, rule out nearly all that are less similar than asked for, so
+whole sets travel almost only for links.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ PERCENT = 80
 #: Counters of the frequency table; it orders shingles and decides nothing else.
 SLOTS = 1 << 19
 _BLOCKS = 32
-#: Bits of the bitmap in which every shingle of a set flips one.
-BITS = 2048
 #: 64-bit words of the folded bitmap that travels with every posting.
 _FEW = 8
+#: Pairs that a task gathers before it passes them on.
+_GATHERED = 1 << 20
 #: Members of a posting list that all others of about their size meet first.
 PIVOTS = 2
 _PREFIX = "doc_id long, n_shingles long, set_key binary, bits array<long>, few array<long>, first array<long>, other array<int>"
@@ -73,8 +75,13 @@ def _levels(docs: DataFrame) -> np.ndarray:
 
 
 def _bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Two sets differ in at least as many shingles as their bitmaps do in bits."""
-    flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS)
+    """A bitmap in which every shingle flips one bit; two sets differ in at least as many shingles as their bitmaps do in bits.
+
+    It has one or two bits a shingle. A power of two, its width can be halved by
+    laying one half over the other.
+    """
+    width = max(64 * _FEW, 1 << (len(hashes) - 1).bit_length())
+    flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % width, minlength=width)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -163,11 +170,20 @@ def _meet_pivots(percent: int) -> Callable:
     return run
 
 
-def _meet_others(percent: int) -> Callable:
+def _likeliest(component: np.ndarray, x: np.ndarray, y: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Of the pairs of each two components, the place of the one that differs least."""
+    low, high = np.minimum(component[x], component[y]), np.maximum(component[x], component[y])
+    order = np.lexsort((share, high, low))
+    low, high = low[order], high[order]
+    return order[np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(order)]]
+
+
+def _meet_others(percent: int, likeliest: bool) -> Callable:
     """Pairs of a posting list whose sizes and bitmaps allow a link and whose components differ.
 
-    Each set looks back at the shorter ones, one distance at a time, so memory
-    stays in proportion to the partition.
+    With ``likeliest``, one pair for any two components. Each set looks back at
+    the shorter ones, one distance at a time, so memory stays in proportion to
+    the partition.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,19 +195,27 @@ def _meet_others(percent: int) -> Callable:
         size = key & 0x7FFFFFFF
         least = _shortest(key, percent)
         here = np.flatnonzero(least < np.arange(len(doc)))
-        back, a, b = 1, [], []
+        back, found, gathered = 1, [], 0
         while len(here):
             there = here - back
             apart = component[here] != component[there]
             x, y = here[apart], there[apart]
             differ = np.bitwise_count(bits[x] ^ bits[y]).sum(1)
-            near = differ * (100 + percent) <= (100 - percent) * (size[x] + size[y])
-            a.append(doc[x[near]])
-            b.append(doc[y[near]])
+            both = size[x] + size[y]
+            near = differ * (100 + percent) <= (100 - percent) * both
+            found.append((x[near], y[near], differ[near] / both[near]))
+            gathered += len(found[-1][0])
             back += 1
             here = here[least[here] <= here - back]
-        a, b = np.concatenate([doc[:0], *a]), np.concatenate([doc[:0], *b])
-        yield _pairs(np.maximum(a, b), np.minimum(a, b))
+            if gathered > _GATHERED or not len(here):
+                x, y, share = (np.concatenate(part) for part in zip(*found, strict=True))
+                if likeliest:
+                    kept = _likeliest(component, x, y, share)
+                    x, y, share = x[kept], y[kept], share[kept]
+                found, gathered = [(x, y, share)], 0
+                if not likeliest or not len(here):
+                    yield _pairs(np.maximum(doc[x], doc[y]), np.minimum(doc[x], doc[y]))
+                    found = []
 
     return run
 
@@ -202,28 +226,48 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
+def _folded(bits: str, words: str) -> str:
+    """SQL for a bitmap laid over itself until it has so many words."""
+    return f"transform(sequence(0, {words} - 1), i -> aggregate(sequence(i, size({bits}) - 1, {words}), 0L, (a, j) -> a ^ {bits}[j]))"
+
+
 def _compare(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, percent: int, name: str) -> DataFrame:
-    """The pairs that share a prefix in the second order, whose bitmaps allow it, and that are similar enough."""
+    """The pairs whose bitmaps allow a link, that share a prefix in the second order, and that are similar enough."""
     spark = pairs.sparkSession
-    known = prefixes.select("doc_id", "n_shingles", "bits", "other")
-    second = known.toDF("with_id", "_n", "_bits", "_other")
-    bits = F.aggregate(F.zip_with("bits", "_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    known = prefixes.select("doc_id", "n_shingles", "bits")
+    words = "least(size(bits), size(_bits))"
+    differ = F.expr(f"aggregate(zip_with({_folded('bits', words)}, {_folded('_bits', words)}, (x, y) -> bit_count(x ^ y)), 0, (a, x) -> a + x)")
     allowed = (100 - percent) * (F.col("n_shingles") + F.col("_n"))
-    near = (
-        pairs.distinct().join(known, "doc_id").join(second, "with_id")
-        .where(F.arrays_overlap("other", "_other") & ((100 + percent) * bits <= allowed))
-    )
-    near = stage(near.select("doc_id", "with_id"), spark, f"{name}-candidates")
+    near = pairs.distinct().join(known, "doc_id").join(known.toDF("with_id", "_n", "_bits"), "with_id")
+    near = stage(near.where((100 + percent) * differ <= allowed).select("doc_id", "with_id"), spark, f"{name}-likely")
     wanted = near.select("doc_id").union(near.select("with_id")).distinct()
     bits = bit_filter(wanted.select(F.xxhash64("doc_id").alias("h")))
-    asked = docs.where(marked(bits, F.xxhash64("doc_id")))
-    sets = stage(asked.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), spark, f"{name}-sets")
+    asked = marked(bits, F.xxhash64("doc_id"))
+    second = prefixes.where(asked).select("doc_id", "other")
+    near = near.join(second, "doc_id").join(second.toDF("with_id", "_other"), "with_id").where(F.arrays_overlap("other", "_other"))
+    near = stage(near.select("doc_id", "with_id").distinct(), spark, f"{name}-candidates")
+    sets = stage(docs.where(asked).join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), spark, f"{name}-sets")
     both = near.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("with_id"), F.col("shingles").alias("_with")), "with_id")
     shared = F.size(F.array_intersect("shingles", "_with"))
     union = F.size("shingles") + F.size("_with") - shared
     return stage(both.where(100 * shared >= percent * union).select(F.col("doc_id").alias("u"), F.col("with_id").alias("v")), spark, f"{name}-links")
 
 
+def _open_lists(shared: DataFrame, links: DataFrame, single: DataFrame) -> DataFrame:
+    """The postings of lists that hold several components, sorted by term and size, with component and small bitmap."""
+    term = F.shiftright("key", 31)
+    known = components(links).withColumnRenamed("node", "doc_id")
+    placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    # Lists of the same documents, as a group of copies has many, give the same pairs; one of them is enough.
+    # Half a hash each, so that the sums of long lists stay in range.
+    posting = [F.xxhash64("doc_id", F.col("key").bitwiseAND(0x7FFFFFFF), F.lit(i)).bitwiseAND(0xFFFFFFFF) for i in range(3)]
+    members_of = [F.count(F.lit(1)).alias("n"), *[F.sum(h).alias(f"s{i}") for i, h in enumerate(posting)]]
+    torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b"), *members_of)
+    torn = torn.where("a != b").groupBy("n", "s0", "s1", "s2").agg(F.min("term").alias("term"))
+    found = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "few"), "doc_id")
+    return found.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
+
+
 def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -250,18 +294,10 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = stage(postings.repartition(term).mapInArrow(_keep_shared, "key long, doc_id long"), spark, "postings")
     by_term = shared.repartition(term).sortWithinPartitions("key", "doc_id")
     links = _compare(by_term.mapInArrow(_meet_pivots(percent), _PAIR), single, docs, percent, "near")
-    known = components(links).withColumnRenamed("node", "doc_id")
-    placed = shared.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    # Lists of the same documents, as a group of copies has many, give the same pairs; one of them is enough.
-    # Half a hash each, so that the sums of long lists stay in range.
-    posting = [F.xxhash64("doc_id", F.col("key").bitwiseAND(0x7FFFFFFF), F.lit(i)).bitwiseAND(0xFFFFFFFF) for i in range(3)]
-    members_of = [F.count(F.lit(1)).alias("n"), *[F.sum(h).alias(f"s{i}") for i, h in enumerate(posting)]]
-    torn = placed.groupBy(term.alias("term")).agg(F.min("component").alias("a"), F.max("component").alias("b"), *members_of)
-    torn = torn.where("a != b").groupBy("n", "s0", "s1", "s2").agg(F.min("term").alias("term"))
-    open_lists = placed.withColumn("term", term).join(torn.select("term"), "term", "left_semi").join(single.select("doc_id", "few"), "doc_id")
-    by_term = open_lists.repartition("term").sortWithinPartitions("key", "doc_id").drop("term")
-    rest = _compare(by_term.mapInArrow(_meet_others(percent), _PAIR), single, docs, percent, "rest")
-    found = components(links.union(rest).union(members.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
+    for name, likeliest in (("next", True), ("rest", False)):
+        others = _open_lists(shared, links, single).mapInArrow(_meet_others(percent, likeliest), _PAIR)
+        links = links.union(_compare(others, single, docs, percent, name))
+    found = components(links.union(members.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
     return (
         prefixes.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
