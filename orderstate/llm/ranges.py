@@ -14,8 +14,9 @@ RANGE = "_range"
 KEY = "_range_key"
 _CELL = "_cell"
 _LOWEST = -(2**63)
-#: Cells that the key's span is cut into before cells are merged to ranges.
-#: It bounds what the driver sees and what is broadcast.
+#: Cells that the rows are cut into before cells are merged to ranges; a cell
+#: that is far heavier than the others is cut again. It bounds what the driver
+#: sees and what is broadcast.
 CELLS = 65_536
 
 
@@ -28,17 +29,30 @@ def with_ranges(df: DataFrame, key: str, weight: Column, target: int) -> tuple[D
     range before it (before the first: the last); it has at most ``CELLS`` rows.
     """
     spark = df.sparkSession
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
-    width = max(1, -(-(hi - lo + 1) // CELLS))
-    cell = F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.floor((F.col(key) - F.lit(lo)) / F.lit(width))).cast("int")
-    keyed = df.withColumn(_CELL, cell).withColumn(KEY, F.coalesce(F.col(key).cast("long"), F.lit(_LOWEST)))
-    found = (
-        keyed.groupBy(_CELL)
-        .agg(F.sum(weight.cast("double")).alias("w"), F.min(KEY).alias("first_key"))
-        .orderBy(_CELL)
-        .collect()
-    )
+    keyed = df.withColumn(_CELL, F.lit(0)).withColumn(KEY, F.coalesce(F.col(key).cast("long"), F.lit(_LOWEST)))
+    while True:
+        found = (
+            keyed.groupBy(_CELL)
+            .agg(F.sum(weight.cast("double")).alias("w"), F.min(KEY).alias("first_key"), F.min(key).alias("lo"), F.max(key).alias("hi"))
+            .orderBy(_CELL)
+            .collect()
+        )
+        whole = sum(row["w"] or 0.0 for row in found)
+        most = max(target, 4 * whole / CELLS)
+        cuts, parts = [], 0
+        for row in found:
+            span, wanted = 1, 1
+            if (row["w"] or 0.0) > most and row["lo"] is not None:
+                span = int(row["hi"]) - int(row["lo"]) + 1
+                wanted = min(span, max(2, int(CELLS * row["w"] / whole)))
+            # A cell that stays whole has no lowest key to count from.
+            cuts.append((row[_CELL], parts, int(row["lo"]) if span > 1 else None, -(-span // wanted)))
+            parts += wanted
+        if parts == len(found):
+            break
+        place = F.coalesce(F.floor((F.col(key) - F.col("_lo")) / F.col("_width")), F.lit(0))
+        cut = F.broadcast(spark.createDataFrame(cuts, f"{_CELL} int, _first int, _lo long, _width long"))
+        keyed = keyed.join(cut, _CELL).withColumn(_CELL, (F.col("_first") + place).cast("int")).drop("_first", "_lo", "_width")
     cells, ranges, total = [], [], 0.0
     for row in found:
         if not ranges or total >= target:

@@ -5,9 +5,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderstate.llm import grammar, main_text, packing, substring_dedup, suffixes
 from orderstate.llm.batches import small
+from orderstate.llm.ranges import KEY, RANGE, with_ranges
 from orderstate.llm.shingles import shingle_sets
 from orderstate.llm.tokens import WordTokenizer
 
@@ -109,3 +111,12 @@ def test_main_text_inside_wrappers(around):
 
 def test_minimum_cut_keeps_weak_nodes_with_their_neighbours():
     assert main_text.minimum_cut([5, -1, 5, -9], {(0, 1): 2, (1, 2): 2, (2, 3): 0.5}) == [True, True, True, False]
+
+
+def test_ranges_stay_even_beside_a_far_off_id(spark):
+    ids = [(i,) for i in range(1000)] + [(None,), (2**60,), (-(2**60),)]
+    rows, table = with_ranges(spark.createDataFrame(ids, "doc_id long"), "doc_id", F.lit(1), 30)
+    found = rows.groupBy(RANGE).agg(F.count(F.lit(1)).alias("n"), F.min(KEY).alias("first"), F.max(KEY).alias("last")).orderBy(RANGE).collect()
+    assert sum(r.n for r in found) == 1003 and max(r.n for r in found) <= 60
+    assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
+    assert [r.first for r in found] == [r.first_key for r in table.orderBy(RANGE).collect()]
