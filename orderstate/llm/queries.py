@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(toxicity.fold(F.col("doc_id")) == 1, F.lit(False))
     model = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     )
 
 

@@ -3,7 +3,9 @@
 Two Zstandard dictionaries are built from labelled text: one of the word stems
 that mark toxic documents, one of ordinary words. A word compresses shorter
 with the dictionary of the text it belongs to; the share of words that are
-clearly shorter with the toxic one is calibrated to a probability.
+clearly shorter with the toxic one is weighed into a score. The score is set so
+that ``THRESHOLD`` is where precision and recall on the training documents are best
+together (their F1).
 
 Zstandard is built for long inputs, and one word hardly pays for its frame.
 So every window is widened (two bytes a character, which makes the shortest
@@ -37,8 +39,11 @@ STEM_DOCS, STEM_Z = 5, 5.0
 COMMON_SHARE = 0.04
 #: Shorter words are no stems of others and count as a whole.
 STEM_LENGTHS = (4, 10)
-#: Bytes by which a window must be shorter with the toxic dictionary to count.
-MARGINS = (6, 8)
+#: Documents with this score or more count as toxic.
+THRESHOLD = 0.7
+#: Words are counted whose windows are shorter with the toxic dictionary by so many bytes;
+#: several steps tell a whole match from one that ordinary words share in part.
+MARGINS = (5, 7, 9, 11, 13, 15)
 _CACHE_WORDS = 500_000
 _BETWEEN = re.compile(r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _CODES = np.random.default_rng(7).integers(0, 256, (256, 2), dtype=np.uint8)
@@ -62,7 +67,7 @@ def _form(word: str) -> bytes:
 
 @dataclass
 class Model:
-    """Dictionary contents and the calibration from word shares to a probability."""
+    """Dictionary contents and the calibration from word shares to a score."""
 
     toxic: list[str]
     ordinary: list[str]
@@ -75,8 +80,10 @@ class Model:
 
     def _open(self) -> None:
         content = [b"".join(map(_form, words)) or _wide(" ") for words in (self.ordinary, self.toxic)]
+        # The window must reach over a whole dictionary.
+        window = max(12, max(len(c) + 4 * len(_MARKER) for c in content).bit_length())
         params = zstandard.ZstdCompressionParameters(
-            window_log=12, hash_log=11, chain_log=11, search_log=5, min_match=7, strategy=zstandard.STRATEGY_DFAST,
+            window_log=window, hash_log=window - 1, chain_log=window - 1, search_log=5, min_match=7, strategy=zstandard.STRATEGY_DFAST,
             write_content_size=False, write_dict_id=False, write_checksum=False, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         )
         self.compressors = [
@@ -134,16 +141,16 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
-def _choose(rows: list, size: int) -> list[str]:
-    """The most telling stems, none of which starts another; short words stand beside any."""
-    chosen: list[str] = []
+def _choose(rows: list) -> list[str]:
+    """The most telling stems first, none of which starts another; short words stand beside any."""
+    chosen: dict[str, None] = {}
+    starts: set[str] = set()
     for row in rows:
-        others = [c for c in chosen if len(c) >= STEM_LENGTHS[0]] if len(row.stem) >= STEM_LENGTHS[0] else []
-        if not any(row.stem.startswith(c) or c.startswith(row.stem) for c in others):
-            chosen.append(row.stem)
-        if len(chosen) == size:
-            break
-    return chosen
+        own = [row.stem[:k] for k in range(STEM_LENGTHS[0], len(row.stem) + 1)]
+        if row.stem not in starts and not any(start in chosen for start in own):
+            chosen[row.stem] = None
+            starts.update(own)
+    return list(chosen)
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2, steps: int = 25) -> list[float]:
@@ -158,6 +165,23 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float =
     return w.tolist()
 
 
+def best_cut(values: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
+    """The value from which on rows are best called toxic, by F1; midway to the next lower value."""
+    levels, place = np.unique(values, return_inverse=True)
+    found, flagged = (np.cumsum(np.bincount(place, w, len(levels))[::-1])[::-1] for w in (weight * toxic, weight))
+    cut = int(np.argmax(2 * found / (flagged + found[0])))
+    return float(levels[max(cut - 1, 0)] + levels[cut]) / 2
+
+
+def _passage(text: Column) -> Column:
+    """A passage of five words drawn by its hash; near copies mostly have the same one, other texts don't."""
+    def hashes(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, 5)])))
+
+    # Within an array of one, the words are split once and not for each of them.
+    return F.get(F.transform(F.array(F.split(F.lower(text), r"\s+")), hashes), F.lit(0))
+
+
 def _deviation(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Column:
     """Signed root of the likelihood ratio of two shares; unlike standard errors it also holds for a few documents."""
     share = (toxic + ordinary) / F.lit(n_toxic + n_ordinary)
@@ -170,14 +194,16 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     """Fit on at most ``per_class`` labelled documents of each class.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are left out).
-    The documents with the lowest id hashes are taken; copies count once.
+    The documents with the lowest id hashes are taken; copies and near
+    copies count once, else the words of a copied text would pass for signs of its class.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     some = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
     sample = (
         docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), "doc_id")
-        .select("text", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["text"]).persist()
+        .select("text", F.col("toxic").cast("int").alias("toxic"), _passage(F.col("text")).alias("passage"))
+        .dropDuplicates(["passage", "toxic"]).persist()
     )
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     ordinary, toxic = max(n.get(0, 0), 1), max(n.get(1, 0), 1)
@@ -191,8 +217,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     found = counts.where(known | usual).collect()
     telling = sorted((r for r in found if r.z >= STEM_Z and r.toxic >= STEM_DOCS), key=lambda r: (-r.z, -len(r.stem), r.stem))
     common = sorted((r for r in found if r.z < STEM_Z / 4), key=lambda r: (-r.ordinary, r.stem))
-    model = Model(_choose(telling, 200), [])
-    model.ordinary = _choose(common, max(len(model.toxic), 1))
+    model = Model(_choose(telling), [])
+    model.ordinary = _choose(common)[: max(len(model.toxic), 1)]
     rows = sample.mapInArrow(_features(model), "toxic int, x array<double>").collect()
     sample.unpersist()
     if len({r["toxic"] for r in rows}) < 2:
@@ -202,7 +228,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     y = np.array([r["toxic"] for r in rows], float)
     # The sample is balanced; the weights restore the shares of the labels.
     weight = np.where(y == 1, sizes[1] / toxic, sizes[0] / ordinary)
-    model.weights = fit_weights(np.array([r["x"] for r in rows]), y, weight / weight.mean())
+    x = np.array([r["x"] for r in rows])
+    model.weights = fit_weights(x, y, weight / weight.mean())
+    cut = best_cut(np.column_stack([np.ones(len(x)), x]) @ np.array(model.weights), y, weight)
+    model.weights[0] += float(np.log(THRESHOLD / (1 - THRESHOLD))) - cut
     return model
 
 

@@ -131,6 +131,26 @@ def test_toxicity_learns_the_wording_of_small_groups(spark):
     assert min(least[i] for i in ("blargh", "zonkhead", "zq")) >= 0.7 > least["friend"]
 
 
+def test_toxicity_cut_parts_the_classes():
+    values, toxic = np.array([0.0, 1.0, 1.0, 2.0, 4.0, 4.0, 5.0]), np.array([0, 0, 1, 0, 1, 1, 1])
+    assert toxicity.best_cut(values, toxic, np.ones(7)) == 3.0
+    assert toxicity.best_cut(np.zeros(2), np.array([0, 1]), np.ones(2)) == 0.0
+
+
+def test_toxicity_learns_any_number_of_words(spark):
+    # Made-up texts; each "vile" word stands for an insult of its own.
+    names = ["".join(chr(97 + i // 17**k % 17) for k in range(3)) + "vile" for i in range(300)]
+    draw = np.random.default_rng(4)
+    order = np.concatenate([draw.permutation(300) for _ in range(30)])
+    text = lambda i: " ".join(str((i + 7) * (k + 3) ** 3) for k in range(20))
+    toxic = [(2 * i, " ".join([text(i)] + [names[n] for n in order[10 * i : 10 * i + 10]]), 1) for i in range(900)]
+    docs = spark.createDataFrame(toxic + [(2 * i + 1, text(i + 900) + " good friend", 0) for i in range(900)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    assert len(model.toxic) >= 300
+    wrong = toxicity.score(docs, model).join(docs, "doc_id").where("(score >= 0.7) != (toxic = 1)")
+    assert wrong.count() == 0
+
+
 def test_preference_pairs(spark):
     # Made-up conversations.
     kind = "conv_id long, turn long, role string, text string"
