@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderstate.operators.scan import RANGE, split_hot_lanes, stage
+from orderstate.operators.scan import RANGE, WHOLE, split_hot_lanes, stage
 from orderstate.session import ship_package
 
 Rows = list[dict[str, Any]]
@@ -52,51 +54,133 @@ def fold_keys(
     ``bucket`` never decreases along the order. ``states`` has ``key`` and the
     ``_state`` to start from. Returns what the fold emits, with ``schema``, and
     the states after all rows, of the keys in ``df`` alone.
+
+    A task takes its keys one after the other from sorted batches. Only hot keys
+    are summarised first.
     """
     spark = df.sparkSession
     ship_package(spark)
-    rows, _ = split_hot_lanes(df, [key], bucket)
+    rows, split = split_hot_lanes(df, [key], bucket)
     rows = rows.withColumn("_key", F.struct(key))
-    in_order = _in_order(list(order), descending)
+    if states is None:
+        rows = rows.withColumn("_before", F.lit(None).cast("string"))
+    else:
+        rows = rows.join(states.select(F.struct(key).alias("_key"), F.col(_STATE).alias("_before")), "_key", "left")
+    group = f"_key STRUCT<{key}: {df.schema[key].dataType.simpleString()}>, {RANGE} BIGINT"
+    stretches = _Stretches(fold, key, list(order))
+
+    def in_order(part: DataFrame) -> DataFrame:
+        way = [F.desc_nulls_last(c) if descending else F.asc_nulls_last(c) for c in order]
+        return part.repartition("_key", RANGE).sortWithinPartitions("_key", RANGE, *way)
 
-    def summarise(_: tuple, table: pa.Table) -> pa.Table:
-        state = json.dumps(fold.summarise(in_order(table)))
-        return table.select(["_key", RANGE]).slice(0, 1).append_column(_STATE, pa.array([state]))
+    def summarise(part: DataFrame) -> DataFrame:
+        out = f"{group}, {_STATE} STRING"
+        arrow = to_arrow_schema(StructType.fromDDL(out))
+        return in_order(part).mapInArrow(lambda batches: stretches.states(batches, arrow), out)
 
     def merge(_: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([(RANGE, "descending" if descending else "ascending")])
-        before, now = [], json.loads(table["_start"][0].as_py() or "null")
+        before, now = [], table["_start"][0].as_py() or "null"
         for text in table[_STATE].to_pylist():
-            before.append(json.dumps(now))
-            now = json.loads(text) if now is None else fold.merge(now, json.loads(text))
-        after = pa.array([json.dumps(now)] * len(before))
+            before.append(now)
+            now = _merged(fold, now, json.loads(text))
+        after = pa.array([now] * len(before))
         return table.select(["_key", RANGE]).append_column("_before", pa.array(before)).append_column("_after", after)
 
-    columns = to_arrow_schema(StructType.fromDDL(schema))
+    after = summarise(rows.where(F.col(RANGE) == WHOLE)).select("_key", F.col(_STATE).alias("_after"))
+    if split:
+        hot = rows.where(F.col(RANGE) != WHOLE)
+        parts = summarise(hot.withColumn("_before", F.lit(None).cast("string")))
+        start = hot.groupBy("_key").agg(F.max("_before").alias("_start"))
+        parts = parts.join(start, "_key").groupBy("_key").applyInArrow(merge, f"{group}, _before STRING, _after STRING")
+        parts = stage(parts, spark, "fold-states")
+        known = parts.select("_key", RANGE, F.col("_before").alias("_earlier"))
+        rows = rows.join(known, ["_key", RANGE], "left").withColumn("_before", F.coalesce("_earlier", "_before")).drop("_earlier")
+        after = after.unionByName(parts.select("_key", "_after").distinct())
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    out = in_order(rows).mapInArrow(lambda batches: stretches.emitted(batches, arrow), schema)
+    return out, after.select(F.col(f"_key.{key}").alias(key), F.col("_after").alias(_STATE))
 
-    def emit(_: tuple, table: pa.Table) -> pa.Table:
-        found = in_order(table)
-        out = fold.emit(found[0][key], json.loads(found[0]["_before"]), found)
-        return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in out], columns)
 
-    key_type = f"_key STRUCT<{key}: {df.schema[key].dataType.simpleString()}>, {RANGE} BIGINT"
-    parts = rows.groupBy("_key", RANGE).applyInArrow(summarise, f"{key_type}, {_STATE} STRING")
-    if states is None:
-        parts = parts.withColumn("_start", F.lit(None).cast("string"))
-    else:
-        parts = parts.join(states.select(F.struct(key).alias("_key"), F.col(_STATE).alias("_start")), "_key", "left")
-    parts = stage(parts.groupBy("_key").applyInArrow(merge, f"{key_type}, _before STRING, _after STRING"), spark, "fold-states")
-    out = rows.join(parts.drop("_after"), ["_key", RANGE]).groupBy("_key", RANGE).applyInArrow(emit, schema)
-    return out, parts.select(F.col(f"_key.{key}").alias(key), F.col("_after").alias(_STATE)).distinct()
+def _merged(fold: KeyedFold, before: str, after: Any) -> str:
+    state = json.loads(before)
+    return json.dumps(after if state is None else fold.merge(state, after))
 
 
-def _in_order(order: list[str], descending: bool) -> Callable[[pa.Table], Rows]:
-    def run(table: pa.Table) -> Rows:
-        way = "descending" if descending else "ascending"
-        rows = table.sort_by([(c, way) for c in order]).to_pylist()
-        return [r for i, r in enumerate(rows) if not i or any(r[c] != rows[i - 1][c] for c in order)]
+class _Stretches:
+    """Folds the rows of a task, which come in batches sorted by key, range and order.
+
+    Where a batch ends within a key's rows, the fold goes on from the state there.
+    """
 
-    return run
+    def __init__(self, fold: KeyedFold, key: str, order: list[str]):
+        self.fold, self.key, self.order = fold, key, order
+
+    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[tuple, str, Rows]]]:
+        """Of each batch, the stretches of one key and range: which, the state before it, and its rows without copies."""
+        place = itemgetter(*self.order)
+        last, before, rows = None, "null", []
+        for batch in batches:
+            found = []
+            for group, new in groupby(_rows(batch), key=lambda r: (str(r[self.key]), r[self.key] is None, r[RANGE])):
+                new = list(new)
+                if group == last:
+                    before = _merged(self.fold, before, self.fold.summarise(rows)) if rows else before
+                    at = place(rows[-1]) if rows else at
+                else:
+                    before, at = new[0]["_before"] or "null", None
+                last, rows = group, []
+                for r in new:
+                    if at is None or place(r) != at:
+                        rows.append(r)
+                        at = place(r)
+                if rows:
+                    found.append((group, before, rows))
+            yield found
+
+    def emitted(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for found in self._cut(batches):
+            out = [row for _, before, rows in found for row in self.fold.emit(rows[0][self.key], json.loads(before), rows)]
+            if out:
+                columns = zip(zip(*out, strict=True), schema.types, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], schema=schema)
+
+    def states(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """The state after each key and range."""
+        last, waiting = None, None
+        for found in self._cut(batches):
+            done = []
+            for group, before, rows in found:
+                if waiting is not None and group != last:
+                    done.append(waiting)
+                state = _merged(self.fold, before, self.fold.summarise(rows))
+                last, waiting = group, {"_key": {self.key: rows[0][self.key]}, RANGE: rows[0][RANGE], _STATE: state}
+            if done:
+                yield pa.RecordBatch.from_pylist(done, schema)
+        if waiting is not None:
+            yield pa.RecordBatch.from_pylist([waiting], schema)
+
+
+def _rows(batch: pa.RecordBatch) -> Rows:
+    names = [n for n in batch.schema.names if n != "_key"]
+    return [dict(zip(names, values)) for values in zip(*[_values(batch[n]) for n in names])]
+
+
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, which is slow, by way of NumPy where no value is null."""
+    kind = column.type
+    if column.null_count == len(column):
+        return [None] * len(column)
+    if column.null_count == 0:
+        if pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_boolean(kind):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        if pa.types.is_struct(kind):
+            return [dict(zip(kind.names, values)) for values in zip(*[_values(c) for c in column.flatten()])]
+        if pa.types.is_list(kind):
+            items, ends = _values(column.flatten()), column.offsets.to_numpy()
+            ends = (ends - ends[0]).tolist()
+            return [items[a:b] for a, b in zip(ends, ends[1:])]
+    return column.to_pylist()
 
 
 class WindowMeans(KeyedFold):

@@ -383,7 +383,9 @@ def keyed_rule_process(spark: SparkSession, base: str) -> DataFrame:
     rules = rule_symbols(read(spark, base, "pattern_rules").where("applies_to = 'behavior'"))
     rule = F.struct("rule_id", "active_from", F.col("is_a").alias("is_first"), F.col("is_b").alias("is_second"))
     known = rules.groupBy("symbol").agg(F.collect_list(rule).alias("rules"))
-    seen = actions.join(known, "symbol").withColumn("rules", F.filter("rules", lambda r: r.active_from <= F.col("ts")))
+    active = F.filter("rules", lambda r: r.active_from <= F.col("ts"))
+    roles = F.transform(active, lambda r: F.struct(r.rule_id, r.is_first, r.is_second))
+    seen = actions.join(known, "symbol").select("action_id", "user_id", "ts", roles.alias("rules")).where(F.size("rules") > 0)
     out, _ = fold_keys(
         with_bucket(spark, seen, actions, F.col("ts")), "user_id", ["ts", "action_id"], BUCKET,
         NextMatches(["action_id", "ts"]), MATCH_SCHEMA, descending=True,

@@ -43,6 +43,30 @@ def test_a_hot_key_is_folded_in_many_ranges(spark, small_ranges):
     assert spark_rows(first.unionByName(second)) == spark_rows(out)
 
 
+def test_a_small_key_is_folded_in_one_pass(spark):
+    class OnePass(WindowMeans):
+        def summarise(self, rows):
+            raise AssertionError("a small key needs no summary")
+
+    rows = spark.range(40).select((F.col("id") % 4).alias("k"), F.col("id").alias("o"), F.lit(3).alias("v"), F.lit(0).alias("b"))
+    out, _ = fold_keys(rows, "k", ["o"], "b", OnePass(5, "v", "o"), "k BIGINT, end BIGINT, mean BIGINT")
+    assert sorted(map(tuple, out.collect())) == [(k, o + k, 3) for k in range(4) for o in (16, 36)]
+
+
+def test_a_key_goes_on_where_a_batch_ends(spark):
+    rows = spark.range(300).select((F.col("id") % 3).alias("k"), F.col("id").alias("o"), F.col("id").alias("v"), F.lit(0).alias("b"))
+    rows = rows.unionByName(rows.where("o % 2 = 0"))
+    run = lambda: [spark_rows(found) for found in fold_keys(rows, "k", ["o"], "b", WindowMeans(7, "v", "o"), "k BIGINT, end BIGINT, mean BIGINT")]
+    whole = run()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")
+    try:
+        assert run() == whole and len(whole[0][1]) == 42
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_rules_fold_equals_reference_sql_with_small_ranges(spark, small_ranges):
     base = data_dir("sf0.001")
     _, expected = duck_rows(reference_sql()["keyed_rule_process"], base)
