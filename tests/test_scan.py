@@ -116,3 +116,20 @@ def test_many_lanes_split_only_hot_lanes(spark, rows_per_bucket):
         spark.conf.unset("orderstate.scan.rowsPerBucket")
     assert got == model(rows)
     assert "_scan_range" not in out.columns
+
+
+def test_hot_and_small_lanes_in_one_scan(spark):
+    key = "orderstate.scan.rowsPerBucket"
+    rows = spark.range(600).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 50).alias("user"), F.col("id").alias("seq"))
+    rows = rows.unionByName(rows.where("seq % 3 = 0")).withColumn("b", F.floor(F.col("seq") / 40))
+    spark.conf.set(key, "100")
+    try:
+        out = scan(rows, ["user"], ["seq"], "b", [Rank("r"), LaneSize("n"), Next("next", F.col("seq"))], dedup_key="seq", many_lanes=True)
+        found = sorted((r.seq, r.r, r.n, r.next) for r in out.collect())
+    finally:
+        spark.conf.unset(key)
+    lanes = {}
+    for i in range(600):
+        lanes.setdefault(-1 if i % 2 == 0 else i % 50, []).append(i)
+    expected = sorted((s, k + 1, len(lane), lane[k + 1] if k + 1 < len(lane) else None) for lane in lanes.values() for k, s in enumerate(lane))
+    assert found == expected
