@@ -1,6 +1,7 @@
 """The two-level ordered scan equals a row-by-row model, whatever the bucket layout."""
 
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,16 @@ def test_many_lanes_split_only_hot_lanes(spark, rows_per_bucket):
     assert "_scan_range" not in out.columns
 
 
+def test_large_inputs_are_dealt_to_tasks_by_rows(spark, monkeypatch):
+    from orderstate.operators.scan import lane_window, range_bucket
+
+    monkeypatch.setattr(sys.modules["orderstate.operators.scan"], "ROWS_PER_TASK", 100)
+    rows = spark.range(10_000).select((F.col("id") % 500).alias("user"), F.col("id").alias("seq"))
+    rows = rows.withColumn("b", range_bucket(spark, rows, F.col("seq")))
+    data, _ = lane_window(rows.where("seq >= 0"), ["user"], ["seq"], "b")
+    assert data.rdd.getNumPartitions() == 100
+
+
 def test_hot_and_small_lanes_in_one_scan(spark):
     key = "orderstate.scan.rowsPerBucket"
     rows = spark.range(600).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 50).alias("user"), F.col("id").alias("seq"))
