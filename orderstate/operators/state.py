@@ -37,6 +37,7 @@ def ttl_counts(
     name: str = "count",
     dedup_key: str | None = None,
     weight: str | None = None,
+    ends: Sequence[str] | None = None,
 ) -> DataFrame:
     """Expiring counter per key, renewed by every row: each row's count after it is applied.
 
@@ -56,6 +57,11 @@ def ttl_counts(
     ``weight`` (a column, default 1 per row) lets a row stand for several:
     a carried counter enters as one row weighing its count, so a stream can
     continue counters from an earlier micro-batch.
+
+    With ``ends`` a column ``_ends`` marks the rows that are followed, in their
+    key and range, by another value of these columns or by no row. The last row
+    of every key and value is among them, so whoever looks for it need not sort
+    all rows again.
     """
     order = list(order)
     ordering = F.struct(*[F.col(c) for c in order])
@@ -70,6 +76,11 @@ def ttl_counts(
         .withColumn("_inner", F.coalesce(gap >= F.lit(ttl), F.lit(False)))
         .withColumn("_lr", F.last(F.when(F.col("_inner"), F.col("_i") - F.col("_wt")), ignorenulls=True).over(upto_row))
     )
+    if ends is not None:
+        end = F.lead(F.lit(True)).over(w).isNull()
+        for c in ends:
+            end = end | ~F.lead(c).over(w).eqNullSafe(F.col(c))
+        data = data.withColumn("_ends", end)
     per_range = data.groupBy(LANE, bucket).agg(
         F.sum("_wt").alias("_n"),
         F.min_by(F.col(time), ordering).alias("_first_t"),
@@ -101,7 +112,7 @@ def ttl_counts(
         .when(F.col("_head"), F.col("_i"))
         .otherwise(F.col("_before") + F.col("_i"))
     )
-    keep = [c for c in df.columns if c not in (LANE, name)]
+    keep = [c for c in df.columns if c not in (LANE, name)] + (["_ends"] if ends is not None else [])
     return joined.select(*keep, count.cast("long").alias(name))
 
 

@@ -96,11 +96,13 @@ def snapshot_counts_short_ttl(spark: SparkSession, base: str) -> DataFrame:
     return snaps.select("behavior", "trigger_pos", "trigger_action_id", "category_id", "count")
 
 
-def _ttl_category_counts(spark: SparkSession, base: str, ttl: int) -> DataFrame:
+def _ttl_category_counts(spark: SparkSession, base: str, ttl: int, last_only: bool = False) -> DataFrame:
     rows = _bucketed(spark, base, _counter_rows)
     counted = ttl_counts(
-        rows, ["behavior", "category_id"], ORDER, BUCKET, "ts", ttl, dedup_key="action_id"
+        rows, ["behavior", "category_id"], ORDER, BUCKET, "ts", ttl, dedup_key="action_id", ends=[] if last_only else None
     )
+    if last_only:  # the last row of each range, and so the last of each counter
+        counted = counted.where("_ends")
     return counted.select("action_id", "behavior", "category_id", "ts", "count")
 
 
@@ -120,7 +122,7 @@ def final_live_counts(spark: SparkSession, base: str) -> DataFrame:
     # do not change a maximum, so one partially aggregated pass over the raw
     # table gives it as a single number.
     end = _counter_rows(_actions(spark, base)).agg(F.max("ts")).first()[0]
-    counts = _ttl_category_counts(spark, base, WEEK)
+    counts = _ttl_category_counts(spark, base, WEEK, last_only=True)
     if end is None:
         return counts.select("behavior", "category_id", "count", F.col("ts").alias("last_ts"))
     return live_at_end(counts, ["behavior", "category_id"], ORDER, "ts", "count", WEEK, int(end))

@@ -144,3 +144,13 @@ def test_hot_and_small_lanes_in_one_scan(spark):
         lanes.setdefault(-1 if i % 2 == 0 else i % 50, []).append(i)
     expected = sorted((s, k + 1, len(lane), lane[k + 1] if k + 1 < len(lane) else None) for lane in lanes.values() for k, s in enumerate(lane))
     assert found == expected
+
+
+def test_ttl_counts_marks_last_row_of_each_key_and_value(spark):
+    from orderstate.operators.state import ttl_counts
+
+    rows = [("a", i, i // 4, i // 5) for i in range(20)]
+    df = spark.createDataFrame(rows, "k STRING, t LONG, epoch LONG, b LONG")
+    ends = ttl_counts(df, ["k"], ["t"], "b", "t", 5, ends=["epoch"]).where("_ends").collect()
+    # Ends of epochs (3, 7, ...) and of ranges (4, 9, ...); every other row is left out.
+    assert sorted((r.t, r["count"]) for r in ends) == [(t, t + 1) for t in (3, 4, 7, 9, 11, 14, 15, 19)]
