@@ -62,7 +62,7 @@ def snapshot_counts(
         key, "_epoch", F.col("_pos").alias("trigger_pos"), F.col(time).alias("_trigger_time"),
         *[F.col(c).alias(f"trigger_{c}") for c in order],
     )
-    counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count")
+    counted = ttl_counts(rows, [key, category], order, bucket, time, ttl, name="_count", ends=["_epoch"]).where("_ends")
     return report_live(counted, triggers, key, category, order, bucket, time, ttl)
 
 
@@ -78,7 +78,8 @@ def report_live(
 ) -> DataFrame:
     """Join each trigger to the live counters of its key.
 
-    ``counted`` holds rows with ``_epoch`` and their counter value ``_count``;
+    ``counted`` holds rows with ``_epoch`` and their counter value ``_count``,
+    at least the last row of each category and epoch;
     ``triggers`` holds key, ``_epoch``, ``trigger_pos``, ``_trigger_time`` and
     ``trigger_<c>`` columns. A category's last row in an epoch stays its
     latest row for the following epochs until its next row, so each state is
@@ -90,7 +91,9 @@ def report_live(
         F.struct(F.col("_count").alias("count"), F.col(time).alias("t")),
         F.struct(*[F.col(c) for c in order]),
     )
-    states = counted.groupBy(key, category, "_epoch").agg(last.alias("_last"), F.max(bucket).alias(bucket))
+    # The range column keeps its metadata, by which the scan deals large inputs to tasks.
+    ranges = F.max(bucket).alias(bucket, metadata=counted.schema[bucket].metadata)
+    states = counted.groupBy(key, category, "_epoch").agg(last.alias("_last"), ranges)
     states = scan(states, [key, category], ["_epoch"], bucket, [Next("_next", F.col("_epoch"))])
 
     # Last trigger epoch of each key: one row per key of the trigger table.

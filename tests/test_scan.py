@@ -154,3 +154,13 @@ def test_ttl_counts_marks_last_row_of_each_key_and_value(spark):
     ends = ttl_counts(df, ["k"], ["t"], "b", "t", 5, ends=["epoch"]).where("_ends").collect()
     # Ends of epochs (3, 7, ...) and of ranges (4, 9, ...); every other row is left out.
     assert sorted((r.t, r["count"]) for r in ends) == [(t, t + 1) for t in (3, 4, 7, 9, 11, 14, 15, 19)]
+
+
+def test_a_single_lane_is_dealt_to_tasks_by_rows(spark, monkeypatch):
+    from orderstate.operators.scan import lane_window, range_bucket
+
+    monkeypatch.setattr(sys.modules["orderstate.operators.scan"], "ROWS_PER_TASK", 100)
+    rows = spark.range(10_000).select(F.col("id").alias("seq"))
+    rows = rows.withColumn("b", range_bucket(spark, rows, F.col("seq")))
+    data, w = lane_window(rows, [], ["seq"], "b")
+    assert data.withColumn("r", F.row_number().over(w)).rdd.getNumPartitions() == 100
