@@ -394,7 +394,7 @@ def snapshot_batches(
         )
         ranked = stage(ranked.drop("_rank", "_start"), spark, f"snapshot-ranked-{batch_id}")
 
-        counted = _continue_counters(spark, ranked, before(counters), start, n, ttl, order)
+        counted = _continue_counters(spark, ranked, before(counters), start, n, ttl, order).where("_ends")
         counted = stage(counted, spark, f"snapshot-counted-{batch_id}")
         triggers = ranked.where("_trig").select(
             "behavior", "_epoch", F.col("_pos").alias("trigger_pos"), F.col("ts").alias("_trigger_time"),
@@ -418,7 +418,8 @@ def _continue_counters(spark, rows, carried, start, n, ttl, order, dedup_key=Non
     """Expiring (behaviour, category) counts of ``rows`` continuing from ``carried`` counters.
 
     A carried counter joins its pair's lane as one row (its last position,
-    weighing its count) in the lowest range, before every new row.
+    weighing its count) in the lowest range, before every new row. ``_ends``
+    marks the rows among which the last one of every pair and epoch is.
     """
     from orderstate.operators.state import ttl_counts
 
@@ -435,13 +436,14 @@ def _continue_counters(spark, rows, carried, start, n, ttl, order, dedup_key=Non
     new = rows.select(*columns, F.lit(1).cast("long").alias("_weight"), *extra, BUCKET)
     both = new.unionByName(seeds.select(*columns, "_weight", *extra, BUCKET))
     return ttl_counts(
-        both, ["behavior", "category_id"], order, BUCKET, "ts", ttl, name="_count", weight="_weight", dedup_key=dedup_key
+        both, ["behavior", "category_id"], order, BUCKET, "ts", ttl, name="_count", weight="_weight", dedup_key=dedup_key,
+        ends=extra,
     )
 
 
 def _last_counters(counted: DataFrame, order: list[str]) -> DataFrame:
     last = F.max_by(F.struct(F.col("_count").alias("count"), "ts", "action_id"), F.struct(*order))
-    return counted.groupBy("behavior", "category_id").agg(last.alias("_l")).select(
+    return counted.where("_ends").groupBy("behavior", "category_id").agg(last.alias("_l")).select(
         "behavior", "category_id", F.col("_l.count").alias("count"), F.col("_l.ts").alias("ts"),
         F.col("_l.action_id").alias("action_id"),
     )
