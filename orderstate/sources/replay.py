@@ -61,7 +61,12 @@ class Replay:
         return int(value) if value else self.spark.sparkContext.defaultParallelism
 
     def run(self, writer: DataStreamWriter, checkpoint: str | None = None) -> None:
-        """Start from the checkpoint, drain what is available, stop."""
+        """Start from the checkpoint, drain what is available, stop.
+
+        The number of state partitions holds for the query itself, which takes
+        it over when it starts. The batch jobs that its micro-batches run keep
+        the session's setting, else their tasks would grow with the input.
+        """
         key = "spark.sql.shuffle.partitions"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, str(self.state_partitions()))
@@ -71,12 +76,12 @@ class Replay:
                 .trigger(availableNow=True)
                 .start()
             )
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
         finally:
             self.spark.conf.set(key, previous)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def replay_table(
