@@ -528,7 +528,7 @@ def match_batches(
 
     ``rules()`` returns the rule table to use now (it may grow between
     restarts). Pending first-symbol rows are carried per (rule, user) as a
-    table and re-enter before the released rows; the carried table of the
+    table and meet the first released row with their second symbol; the carried table of the
     last batch is the readable pending state. ``added()``, when given, returns
     the rules that are new in this batch, which are matched with all rows
     released so far.
@@ -539,11 +539,9 @@ def match_batches(
 
     def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "ts")
-        low = ready.agg(F.min(BUCKET)).first()[0]
-        seeds = before(waiting).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
         m = match_rules(
             ready.select("action_id", "user_id", "behavior", "ts", BUCKET), rules(), "user_id", order, BUCKET,
-            "behavior", "ts", dedup_key="action_id", waiting=seeds,
+            "behavior", "ts", dedup_key="action_id", waiting=before(waiting),
         )
         new = added() if added is not None else None
         first = new.agg(F.min("active_from")).first()[0] if new is not None else None
@@ -582,7 +580,7 @@ def shape_match_batches(spark: SparkSession, root: str, output: str, rules) -> E
 
     Items arrive in ``item_seq`` order, so every new item is ready at once
     (no lateness); pending first-shape items are carried per (rule, colour)
-    and re-enter before the new items, and the colour lanes are split into
+    and meet the first new item with their second shape, and the colour lanes are split into
     ranges by the batch scan instead of one task per colour.
     """
     from orderstate.functions.scalar import shape_match_text
@@ -591,11 +589,9 @@ def shape_match_batches(spark: SparkSession, root: str, output: str, rules) -> E
 
     def fold(ready: DataFrame, before, batch_id: int) -> None:
         ready = bucketed(spark, ready, "item_seq")
-        low = ready.agg(F.min(BUCKET)).first()[0]
-        seeds = before(waiting).withColumn(BUCKET, F.lit(low if low is not None else 0).cast("long"))
         m = match_rules(
             ready.select("item_seq", "shape", "color", BUCKET), rules(), "color", ["item_seq"], BUCKET,
-            "shape", "item_seq", dedup_key="item_seq", waiting=seeds,
+            "shape", "item_seq", dedup_key="item_seq", waiting=before(waiting),
         )
         m = stage(m, spark, f"shape-match-{batch_id}")
         m.where(F.col("second").isNotNull()).select(
