@@ -223,9 +223,9 @@ class EventTimeBatches:
     Carried per batch id: the clock (largest event time seen and the last
     processed position ``(time, record key)``) and the rows still waiting
     for the watermark (largest time minus ``lateness``). Each batch hands
-    the released rows, copies and already processed positions removed, to
-    ``fold(ready, before, batch_id)``. ``before(table)`` gives a carried table
-    as it was before these rows; the fold writes its output and saves its
+    the released rows, already processed ones removed, to
+    ``fold(ready, before, batch_id)``, which drops copies among them. ``before(table)``
+    gives a carried table as it was before these rows; the fold writes its output and saves its
     tables under the batch id. ``final=True`` releases every waiting row (the
     end of a bounded replay).
 
@@ -263,21 +263,20 @@ class EventTimeBatches:
         rows = self.returns.read_all().where(F.col("batch_id") < before)
         return rows.select(self._lane().alias("_lane"), "after_batch", F.col("batch_id").alias("at_batch"))
 
-    def _late(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    def _late(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None] | None:
         """Of ``rows`` behind the clock: those not processed yet, what their lanes fold again, and from which batch's state."""
         t, k = self.time, self.key
         parts = [r[0] for r in rows.select(self._part()).distinct().collect()]  # at most LOG_PARTS
         if not parts:
             return None
         log = self.log.read_all().where(F.col("_part").isin(parts) & (F.col("batch_id") < batch_id))
-        missed = stage(rows.join(log.select(k), k, "left_anti").dropDuplicates([k]).select(*self.columns), self.spark, f"late-{batch_id}")
+        missed = stage(rows.join(log.select(k), k, "left_anti").select(*self.columns), self.spark, f"late-{batch_id}")
         if missed.isEmpty():
             return None
-        position = F.struct(t, k)
-        first = missed.groupBy(self._lane().alias("_lane")).agg(F.min(position).alias("_first"))
-        theirs = log.withColumn("_lane", self._lane()).join(first, "_lane")
-        beyond = theirs.groupBy("_lane").agg((F.min(F.when(position > F.col("_first"), F.col("batch_id"))) - 1).alias("_after"))
-        after = first.join(beyond, "_lane", "left").select("_lane", F.coalesce("_after", F.lit(batch_id - 1)).alias("_after"))
+        first = missed.groupBy(self._lane().alias("_lane")).agg(F.min(t).alias("_first"))
+        reached = log.groupBy(self._lane().alias("_lane"), "batch_id").agg(F.max(t).alias("_last"))
+        # Lanes that no batch has taken as far as the late rows just go on.
+        after = first.join(reached, "_lane").where("_last >= _first").groupBy("_lane").agg((F.min("batch_id") - 1).alias("_after"))
         # A state from before an earlier return lacks the late rows folded in then.
         stale = (F.col("after_batch") < F.col("_after")) & (F.col("_after") < F.col("at_batch"))
         after = after.join(self._returned(batch_id), "_lane", "left").groupBy("_lane").agg(
@@ -286,7 +285,9 @@ class EventTimeBatches:
         if self.from_start:
             after = after.withColumn("after_batch", F.lit(-1).cast("long"))
         after = stage(after, self.spark, f"after-{batch_id}")
-        again = theirs.join(after, "_lane").where(F.col("batch_id") > F.col("after_batch")).select(*self.columns)
+        if after.isEmpty():
+            return missed, None, None
+        again = log.withColumn("_lane", self._lane()).join(after, "_lane").where(F.col("batch_id") > F.col("after_batch")).select(*self.columns)
         return missed, again, after
 
     def _before(self, prev: int | None, after: DataFrame | None):
@@ -323,7 +324,7 @@ class EventTimeBatches:
         else:
             mark = F.lit(max_t - self.lateness)
             ready, later = rows.where(F.col(t) <= mark), rows.where(F.col(t) > mark)
-        self.waiting.save(later.dropDuplicates([k]), batch_id)
+        self.waiting.save(later, batch_id)
         missed, again, after = late or (None, None, None)
         ready = stage(ready if missed is None else ready.unionByName(missed), spark, f"ready-{batch_id}")
         self.fold(ready if again is None else ready.unionByName(again), self._before(prev, after), batch_id)
