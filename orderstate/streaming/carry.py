@@ -58,8 +58,8 @@ class CarriedState:
         state.select(*self.schema.names).write.mode("overwrite").partitionBy(*parts).parquet(batch_folder(self.root, batch_id))
 
 
-def bucketed(spark: SparkSession, batch: DataFrame, order: str) -> DataFrame:
-    return batch.withColumn(BUCKET, range_bucket(spark, batch, F.col(order)))
+def bucketed(spark: SparkSession, batch: DataFrame, order: str, within: str | None = None) -> DataFrame:
+    return batch.withColumn(BUCKET, range_bucket(spark, batch, F.col(order), within=F.col(within) if within else None))
 
 
 def scalar_state(state: DataFrame | None, defaults: dict) -> dict:
@@ -384,7 +384,8 @@ def snapshot_batches(
     columns = ["action_id", "behavior", "category_id", "ts"]
 
     def fold(ready: DataFrame, before, batch_id: int) -> None:
-        ready = bucketed(spark, ready, "ts")
+        # Rows that are aged by the processing clock share its time with their whole batch.
+        ready = bucketed(spark, ready, release_by, within=None if release_by == "ts" else "ts")
         start = before(lanes).withColumnRenamed("pos", "_start")
         ranked = scan(ready, ["behavior"], order, BUCKET, [Rank("_rank")], dedup_key="action_id")
         ranked = (
