@@ -119,8 +119,8 @@ def running_count_batches(spark: SparkSession, root: str, output: str, start: in
 def chunk_batches(spark: SparkSession, root: str, output: str, size: int = 500, release=None):
     """``foreachBatch`` function: release whole-stream chunks of ``size`` rows by ``seq``.
 
-    Complete chunks are written once per chunk id (a retry overwrites the
-    same chunk folders), or handed to ``release(rows, batch_id)`` when given; the rows
+    Complete chunks are written once per chunk id (a retry starts from the
+    same chunk and replaces what it wrote), or handed to ``release(rows, batch_id)`` when given; the rows
     of the unfinished chunk are carried to the next batch and never released.
     """
     from orderstate.operators.ordering import chunk_rows
@@ -139,7 +139,7 @@ def chunk_batches(spark: SparkSession, root: str, output: str, size: int = 500,
             "seq", "letter", "number", (F.col("chunk_id") + F.lit(chunks_done)).alias("chunk_id")
         )
         if release is None:
-            write_chunks(out, output)
+            write_chunks(out, output, chunks_done)
         else:
             release(out, batch_id)
         held.save(ranked.where(~F.col("complete")), batch_id)
