@@ -304,6 +304,7 @@ def _released_actions(
     table = read(spark, base, "user_actions")
     holder = {"slice": 0}
     columns = columns or ["action_id", "behavior", "category_id", "ts"]
+    table = table.select(*[c for c in table.columns if c in {"ts", *[c for c in columns if isinstance(c, str)]}])
 
     def build(stream: DataFrame, replay: Replay):
         if before_slice is not None:

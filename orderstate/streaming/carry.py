@@ -326,9 +326,11 @@ class EventTimeBatches:
             ready, later = rows.where(F.col(t) <= mark), rows.where(F.col(t) > mark)
         self.waiting.save(later, batch_id)
         missed, again, after = late or (None, None, None)
-        ready = stage(ready if missed is None else ready.unionByName(missed), spark, f"ready-{batch_id}")
-        self.fold(ready if again is None else ready.unionByName(again), self._before(prev, after), batch_id)
+        ready = ready if missed is None else ready.unionByName(missed)
+        # The log of the batch is also what it folds, so the rows are written once.
         self.log.save(ready.withColumn("_part", self._part()), batch_id, "_part")
+        ready = self.log.read(batch_id).select(*self.columns)
+        self.fold(ready if again is None else ready.unionByName(again), self._before(prev, after), batch_id)
         if after is not None:
             self.returns.save(after.select(*[F.col(f"_lane.{c}").alias(c) for c in self.lane], "after_batch"), batch_id)
         done = [(clk["done_t"], clk["done_key"])] if clk["done_t"] is not None else []
